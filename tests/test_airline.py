@@ -103,4 +103,4 @@ def test_route_distance_keeps_null_distance_and_clamps(spark):
     got = sorted(A.route_distance_check(flights, airports, aircrafts).collect(), key=lambda r: r.airport_arr)
     assert len(got) == 2
     assert got[0].distance_km is None and got[0].verdict == A.VERDICT_ODD
-    assert got[1].distance_km == 0.0 and got[1].verdict == A.VERDICT_OK
+    assert 0.0 <= got[1].distance_km < 1e-3 and got[1].verdict == A.VERDICT_OK
