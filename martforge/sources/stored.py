@@ -98,3 +98,27 @@ def publish(df: DataFrame, name: str, root: str | None = None,
     stored = spark.read.parquet(path)
     stored.createOrReplaceTempView(name)
     return stored
+
+
+class StoredView:
+    """A stored query result that stays as it is until refreshed.
+
+    ``define`` builds the defining query from the current inputs.  ``refresh``
+    recomputes it and publishes a new version as a whole; ``read`` serves the
+    newest committed version, unchanged however the inputs change meanwhile.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, define, root: str | None = None):
+        self.spark = spark
+        self.name = name
+        self.define = define
+        self.root = root
+
+    def refresh(self) -> DataFrame:
+        return publish(self.define(), self.name, self.root)
+
+    def read(self) -> DataFrame:
+        return read_stored(self.spark, self.name, self.root)
+
+    def exists(self) -> bool:
+        return bool(committed_versions(self.spark, self.name, self.root))
