@@ -159,13 +159,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
 
     The folder is the cluster's ``spark.checkpoint.dir`` (shared storage), so
-    the rows survive the loss of the executors that computed them.
+    the rows survive the loss of the executors that computed them.  A session
+    without one uses ``checkpoints`` under the library's storage root, which
+    is shared storage as well (see :mod:`martforge.sources.stored`).
     """
-    sc = df.sparkSession.sparkContext
+    spark = df.sparkSession
+    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ordered scans")
+            from martforge.sources.stored import storage_root
+            configured = storage_root(spark) + "/checkpoints"
         sc.setCheckpointDir(configured)
     return df.checkpoint(eager=True)
 
