@@ -27,6 +27,27 @@ def fail_if_any(violations: DataFrame, message: str) -> None:
         raise RuleViolation(message)
 
 
+def check_all(checks: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Count the violations of several checks in one Spark job.
+
+    Every check is reduced to one ``(check, n_violations)`` row before the
+    union, so the driver receives one row per check.
+    """
+    rows = None
+    for name, violations in checks:
+        counted = violations.agg(F.count(F.lit(1)).alias("n_violations")).select(
+            F.lit(name).alias("check"), "n_violations")
+        rows = counted if rows is None else rows.unionByName(counted)
+    return rows
+
+
+def fail_on_checks(checks: list[tuple[str, DataFrame]]) -> None:
+    """Raise :class:`RuleViolation` naming every check that found violations."""
+    failed = [(r.check, r.n_violations) for r in check_all(checks).collect() if r.n_violations]
+    if failed:
+        raise RuleViolation("; ".join(f"{name}: {n} violating rows" for name, n in failed))
+
+
 def null_violations(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows with a NULL in any of ``columns`` (NOT NULL)."""
     cond = None

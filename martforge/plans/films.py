@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from martforge.functions import array_position_or_null, initcap_words, ratio_round_half_up
 from martforge.operators.changes import assign_surrogate_keys, delete_rows, earliest_per_key, insert_rows, \
     latest_per_key, update_rows
-from martforge.operators.quality import duplicate_keys, fail_if_any, orphans, rule_violations
+from martforge.operators.quality import duplicate_keys, fail_if_any, fail_on_checks, orphans, rule_violations
 from martforge.plans.payments import film_copies
 from martforge.sources import read_table
 from martforge.sources.stored import StoredView, publish
@@ -259,17 +259,16 @@ def geography_lookup_bridge(renters: DataFrame, root: str | None = None, store:
         countries = publish(countries, "country_lookup", root)
         cities = publish(cities, "city_lookup", root)
         bridge = publish(bridge, "city_country_bridge", root)
-        problems = [
-            (duplicate_keys(countries, ["country"]), "repeated country names"),
-            (duplicate_keys(cities, ["city"]), "repeated city names"),
-            (duplicate_keys(bridge, ["city_id", "country_id"]), "repeated bridge keys"),
-            (orphans(bridge, ["city_id"], cities, ["city_id"]), "bridge city ids missing from the city lookup"),
-            (orphans(bridge, ["country_id"], countries, ["country_id"]),
-             "bridge country ids missing from the country lookup"),
+        checks = [
+            ("repeated country names", duplicate_keys(countries, ["country"])),
+            ("repeated city names", duplicate_keys(cities, ["city"])),
+            ("repeated bridge keys", duplicate_keys(bridge, ["city_id", "country_id"])),
+            ("bridge city ids missing from the city lookup", orphans(bridge, ["city_id"], cities, ["city_id"])),
+            ("bridge country ids missing from the country lookup",
+             orphans(bridge, ["country_id"], countries, ["country_id"])),
         ]
         if strict:
-            for rows, message in problems:
-                fail_if_any(rows, message)
+            fail_on_checks(checks)
     return (bridge.join(cities, "city_id").join(countries, "country_id")
             .select("city_id", "city", "country_id", "country"))
 

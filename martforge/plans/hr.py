@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions import like_column
 from martforge.operators.changes import assign_surrogate_keys, latest_per_key
-from martforge.operators.quality import fail_if_any, orphans, primary_key_violations
+from martforge.operators.quality import fail_on_checks, orphans, primary_key_violations
 from martforge.sources import read_table
 from martforge.sources.landed import parse_staff_sheet, staff_sheet_lines
 from martforge.sources.stored import publish
@@ -298,10 +298,11 @@ def staff_sheet_normalize(landed: DataFrame, root: str | None = None, store: boo
     tables = normalize(parse(landed))
     if store:
         tables = {name: publish(df, f"hr_{name}", root) for name, df in tables.items()}
-    for name, key in PRIMARY_KEYS.items():
-        fail_if_any(primary_key_violations(tables[name], key), f"{name}: primary key {key} is broken")
-    for child, col, parent, pcol in REFERENCES:
-        fail_if_any(orphans(tables[child], [col], tables[parent], [pcol]), f"{child}.{col} has orphans")
+    checks = [(f"{name} primary key {key}", primary_key_violations(tables[name], key))
+              for name, key in PRIMARY_KEYS.items()]
+    checks += [(f"{child}.{col} -> {parent}.{pcol}", orphans(tables[child], [col], tables[parent], [pcol]))
+               for child, col, parent, pcol in REFERENCES]
+    fail_on_checks(checks)
     counts = None
     for name, df in tables.items():
         row = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
