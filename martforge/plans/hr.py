@@ -169,6 +169,8 @@ def people(parsed: DataFrame) -> DataFrame:
                         F.lit(None).cast("string").alias("email"),
                         *[F.lit(None).cast("string").alias(c) for c in ("home_city", "home_building",
                                                                          "home_street")]))
+    # A manager splitting to an employee's key is that employee, so keys stay unique.
+    managers = join_on_key(managers, employees.select(*PERSON_KEY), PERSON_KEY, "left_anti")
     everyone = employees.unionByName(managers)
     ids = assign_surrogate_keys(everyone, PERSON_KEY, "person_id")
     return (join_on_key(everyone, ids, PERSON_KEY)
