@@ -94,6 +94,33 @@ def assign_surrogate_keys(names: DataFrame, natural_key: list[str], id_col: str,
     return numbered.select(*natural_key, (F.col("_start") + F.col("_rn")).alias(id_col))
 
 
+def rows_from_arrays(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Zip parallel arrays into rows: ``unnest(a), unnest(b), ...``.
+
+    ``columns`` maps each output column to an array column of ``df``.  Arrays
+    are zipped by position; a shorter array is padded with NULLs.
+    """
+    zipped = F.arrays_zip(*[F.col(src).alias(out) for out, src in columns.items()])
+    return df.select(F.inline(zipped))
+
+
+def apply_change_batch(table: DataFrame, changes: DataFrame, keys: list[str], seq: str, op: str,
+                       up_to=None) -> DataFrame:
+    """Net effect of ordered inserts, updates and deletes up to a cut-off.
+
+    ``changes`` carries the table's columns plus ``seq`` (commit order) and
+    ``op`` (INSERT, UPDATE or DELETE, the row image being the new one).
+    Changes after ``up_to`` are ignored, as if rolled back.  The last change of
+    every key decides: a DELETE removes the row, any other op replaces it.
+    Keys without changes keep their rows.
+    """
+    scope = changes if up_to is None else changes.where(F.col(seq) <= F.lit(up_to))
+    last = latest_per_key(scope, keys, [F.col(seq)], [op, *[c for c in table.columns if c not in keys]])
+    kept = table.join(last.select(*keys), keys, "left_anti")
+    upserts = last.where(F.col(op) != "DELETE").select(*table.columns)
+    return kept.unionByName(upserts)
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column], columns: list[str]) -> DataFrame:
     """One row per key: ``columns`` of the row that is largest by ``order``.
 
@@ -116,11 +143,13 @@ def earliest_per_key(df: DataFrame, keys: list[str], order: list[Column], column
 
 __all__ = [
     "add_column",
+    "apply_change_batch",
     "assign_surrogate_keys",
     "delete_rows",
     "earliest_per_key",
     "insert_rows",
     "latest_per_key",
+    "rows_from_arrays",
     "update_from",
     "update_rows",
 ]

@@ -348,10 +348,19 @@ def _city_pairs(airports: DataFrame) -> DataFrame:
     return c1.join(c2, F.col("city_1") > F.col("city_2"))
 
 
-def unconnected_cities(airports: DataFrame, flights: DataFrame) -> DataFrame:
-    """City pairs (city_1 > city_2) with no flight from city_1 to city_2."""
+def unconnected_cities(airports: DataFrame, flights: DataFrame, method: str = "anti_join") -> DataFrame:
+    """City pairs (city_1 > city_2) with no flight from city_1 to city_2.
+
+    ``method`` picks one of two equivalent forms: ``anti_join`` removes the
+    routes with a left anti-join, ``except`` with ``EXCEPT DISTINCT``
+    (``subtract``).  Both compare the cities as text in binary order.
+    """
     routes = city_routes(flights, airports).select(F.col("dep_city").alias("city_1"),
                                                    F.col("arr_city").alias("city_2"))
+    if method == "except":
+        return _city_pairs(airports).subtract(routes)
+    if method != "anti_join":
+        raise ValueError(f"unknown method {method!r}")
     return _city_pairs(airports).join(routes, ["city_1", "city_2"], "left_anti")
 
 

@@ -100,15 +100,19 @@ FROM payments
 # ---------------------------------------------------------------------------
 
 
-def previous_payment(payments: DataFrame) -> DataFrame:
+def previous_payment(payments: DataFrame, fill_nulls: bool = False) -> DataFrame:
     """Each payment with the customer's previous amount, 0.00 for the first.
 
     A previous NULL amount stays NULL; the default applies only when there is
-    no previous payment.
+    no previous payment.  ``fill_nulls`` gives the CASE form instead, where a
+    previous NULL amount also reads 0.00.
     """
     base = payments.select("customer_id", "payment_id", "payment_date", "amount")
     zero = F.lit(Decimal("0.00")).cast("decimal(5,2)")
-    return ordered_scan(base, ["customer_id"], payment_order(), ScanSpec(lags=[("last_amount", "amount", zero)]))
+    out = ordered_scan(base, ["customer_id"], payment_order(), ScanSpec(lags=[("last_amount", "amount", zero)]))
+    if fill_nulls:
+        out = out.withColumn("last_amount", F.coalesce(F.col("last_amount"), zero))
+    return out
 
 
 def previous_payment_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ Three kinds of file are understood:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ CLIENT_COLUMNS = ["client_id", "client_firstname", "client_lastname", "client_em
 STAFF_SHEET_COLUMNS = ["full_name", "dob", "email", "home_address", "position", "department",
                        "department_address", "manager_name", "period", "salary"]
 
-# A comma outside double quotes: followed by an even number of quote characters.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Outside double quotes: followed by an even number of quote characters.
+_OUTSIDE_QUOTES = r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _WHOLE_NUMBER = r"^[0-9]+$"
 _STRICT_DATE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
 DATE_FORMAT = "dd.MM.yyyy"
@@ -48,9 +50,20 @@ def _unquote(field: Column) -> Column:
     return F.when(value != "", value)
 
 
+def split_delimited(line: Column, sep: str = ",") -> Column:
+    """Fields of a delimited line, honouring double quotes; empty fields are NULL.
+
+    The line is split at every separator followed by an even number of quote
+    characters, i.e. one outside quotes; quoted fields lose their quotes and a
+    doubled quote inside them stands for one quote.
+    """
+    pattern = re.escape(sep) + _OUTSIDE_QUOTES
+    return F.transform(F.split(line, pattern, -1), _unquote)
+
+
 def split_csv(line: Column) -> Column:
-    """Fields of a comma-separated line, honouring double quotes; empty fields are NULL."""
-    return F.transform(F.split(line, _COMMA_OUTSIDE_QUOTES, -1), _unquote)
+    """Fields of a comma-separated line (see :func:`split_delimited`)."""
+    return split_delimited(line, ",")
 
 
 def client_lines(landed: DataFrame) -> DataFrame:
@@ -62,12 +75,12 @@ def client_lines(landed: DataFrame) -> DataFrame:
     lines = data_lines(landed, "clients-").select("source", "line_no", "line",
                                                   split_csv(F.col("line")).alias("fields"))
     return lines.select("source", "line_no", "line", "fields", F.size("fields").alias("n_fields"),
-                        whole_number(F.col("fields")[0]).alias("client_id"))
+                        whole_number(F.get(F.col("fields"), 0)).alias("client_id"))
 
 
 def client_rows(lines: DataFrame) -> DataFrame:
     """Typed client columns of parsed client lines (values kept as written)."""
-    cols = [F.col("client_id")] + [F.col("fields")[i].alias(c) for i, c in enumerate(CLIENT_COLUMNS) if i > 0]
+    cols = [F.col("client_id")] + [F.get(F.col("fields"), i).alias(c) for i, c in enumerate(CLIENT_COLUMNS) if i > 0]
     return lines.select("source", "line_no", *cols)
 
 
