@@ -21,10 +21,13 @@ is then an aggregate (the last applied change), and the history rows need one
 more scan over the applied changes.
 
 The history row of an INSERT compares the new salary with the employee's
-order in effect before the new effective date.  That is a range join of the
-employee's inserts with the employee's order versions (valid from the seq that
-wrote them until the seq that replaced or deleted them).  Its size is the
-number of inserts times the number of order versions per employee.
+order in effect before the new effective date: among the employee's order
+versions live at the insert's seq (valid from the seq that wrote them until
+the seq that replaced or deleted them), the one with the latest effective date
+before the new date.  Written as a range join this pairs every insert with
+every version of its employee, which is quadratic for a busy employee; it is
+answered instead with :func:`martforge.operators.intervals.best_covering_below`,
+whose work grows as (inserts + versions) x log(seq span).
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators.changes import latest_per_key
+from martforge.operators.intervals import best_covering_below
 from martforge.operators.ordered import ScanSpec, ordered_scan
 from martforge.sources import read_table
 from martforge.sources.stored import publish
@@ -112,13 +116,32 @@ def previous_in_effect(inserts: DataFrame, versions: DataFrame) -> DataFrame:
     the one with the latest effective date strictly before the new date, ties
     going to the largest order id.  Returns (seq, prior_salary); inserts with
     no such order get no row.
+
+    A version written at ``v_from`` and replaced at ``v_to`` is live for the
+    inserts with ``v_from < seq < v_to``: the interval ``[v_from + 1, v_to - 1]``
+    of seq positions, open-ended versions reaching the last insert.  Positions
+    are shifted so that the first insert is at 1.
     """
-    cond = ((F.col("emp_id") == F.col("v_emp")) & (F.col("v_from") < F.col("seq"))
-            & (F.col("v_to").isNull() | (F.col("v_to") > F.col("seq")))
-            & (F.col("v_date") < F.col("effective_date")))
-    pairs = inserts.select("seq", "emp_id", "effective_date").join(versions, cond)
-    best = pairs.groupBy("seq").agg(F.max(F.struct("v_date", "v_order", "v_salary")).alias("_b"))
-    return best.select("seq", F.col("_b.v_salary").alias("prior_salary"), F.lit(True).alias("_has_prior"))
+    span = inserts.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    if span is None or span["lo"] is None:
+        return inserts.sparkSession.createDataFrame(
+            [], "seq bigint, prior_salary decimal(12,2), _has_prior boolean")
+    first, last = span["lo"], span["hi"]
+
+    def pos(c: F.Column) -> F.Column:
+        return (c - F.lit(first) + 1).cast("long")
+
+    points = inserts.select(F.col("seq").alias("point_id"), F.col("emp_id").alias("key"),
+                            pos(F.col("seq")).alias("pos"), F.col("effective_date").alias("value"))
+    lo = F.greatest(F.col("v_from") + 1, F.lit(first))
+    hi = F.least(F.coalesce(F.col("v_to") - 1, F.lit(last)), F.lit(last))
+    intervals = (versions.where(lo <= hi)
+                 .select(F.col("v_emp").alias("key"), pos(lo).alias("lo"), pos(hi).alias("hi"),
+                         F.col("v_date").alias("value"), F.col("v_order").alias("tie"),
+                         F.col("v_salary").alias("payload")))
+    best = best_covering_below(points, intervals, "key", "value", "tie", "payload")
+    return best.select(F.col("point_id").alias("seq"), F.col("payload").alias("prior_salary"),
+                       F.lit(True).alias("_has_prior"))
 
 
 def audit_rows(result: FeedResult) -> DataFrame:
