@@ -476,3 +476,56 @@ SELECT ticket_no, flight_id, CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_dis
 FROM w GROUP BY ticket_no, flight_id
 HAVING sum(c) > 1 OR ticket_no IS NULL OR flight_id IS NULL
 """
+
+# ---------------------------------------------------------------------------
+# Delay profile per route and departure hour
+
+# Delay thresholds of the profile, in minutes.
+DELAY_THRESHOLDS_MIN = (15, 60, 180)
+
+
+def route_delay_profile(flights: DataFrame) -> DataFrame:
+    """Per route and scheduled departure hour, how often departed flights leave late.
+
+    A route is the (departure airport, arrival airport) pair; the hour is the
+    hour of the scheduled departure (0-23).  For each group: the number of
+    departed flights and, for each threshold t in 15, 60 and 180 minutes, the
+    number and share (four decimals, halves away from zero) of flights whose
+    departure delay exceeds t minutes.  Shows where heavy-tailed delays
+    concentrate.  One aggregate, combined in every task before the shuffle,
+    so hub routes cost one partial row per task.
+    """
+    delay = seconds_between(F.col("scheduled_departure"), F.col("actual_departure"))
+    departed = flights.where(F.col("actual_departure").isNotNull()).select(
+        "departure_airport", "arrival_airport", F.hour("scheduled_departure").alias("dep_hour"),
+        delay.alias("_delay"))
+    counts = [F.count(F.lit(1)).alias("flights")]
+    for t in DELAY_THRESHOLDS_MIN:
+        counts.append(F.count(F.when(F.col("_delay") > t * 60, F.lit(1))).alias(f"over_{t}"))
+    grouped = departed.groupBy("departure_airport", "arrival_airport", "dep_hour").agg(*counts)
+    shares = [ratio_round_half_up(F.col(f"over_{t}"), F.col("flights"), 4, 5).alias(f"share_over_{t}")
+              for t in DELAY_THRESHOLDS_MIN]
+    return grouped.select("departure_airport", "arrival_airport", "dep_hour", "flights",
+                          *[f"over_{t}" for t in DELAY_THRESHOLDS_MIN], *shares)
+
+
+def route_delay_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return route_delay_profile(read_table(spark, data_dir, "flights"))
+
+
+ROUTE_DELAY_PROFILE_SQL = """
+WITH d AS (
+  SELECT departure_airport, arrival_airport, CAST(hour(scheduled_departure) AS INTEGER) AS dep_hour,
+         date_diff('second', scheduled_departure, actual_departure) AS delay
+  FROM flights WHERE actual_departure IS NOT NULL),
+g AS (
+  SELECT departure_airport, arrival_airport, dep_hour, count(*) AS flights,
+         count(*) FILTER (WHERE delay > 900) AS over_15,
+         count(*) FILTER (WHERE delay > 3600) AS over_60,
+         count(*) FILTER (WHERE delay > 10800) AS over_180
+  FROM d GROUP BY ALL)
+SELECT *, CAST(((2 * over_15 * 10000 + flights) // (2 * flights)) / 10000.0 AS DECIMAL(5,4)) AS share_over_15,
+       CAST(((2 * over_60 * 10000 + flights) // (2 * flights)) / 10000.0 AS DECIMAL(5,4)) AS share_over_60,
+       CAST(((2 * over_180 * 10000 + flights) // (2 * flights)) / 10000.0 AS DECIMAL(5,4)) AS share_over_180
+FROM g
+"""

@@ -19,9 +19,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.functions import array_position_or_null, initcap_words, ratio_round_half_up
+from martforge.functions import array_position_or_null, initcap_words, ratio_round_half_up, seconds_between
 from martforge.operators.changes import assign_surrogate_keys, delete_rows, earliest_per_key, insert_rows, \
     latest_per_key, update_rows
+from martforge.operators.ordered import ScanSpec, ordered_scan
 from martforge.operators.quality import duplicate_keys, fail_if_any, fail_on_checks, orphans, rule_violations
 from martforge.plans.payments import film_copies
 from martforge.sources import read_table
@@ -426,3 +427,71 @@ SELECT film_id, CAST(generate_subscripts(special_features, 1) AS INTEGER) AS pos
        unnest(special_features) AS feature
 FROM films WHERE len(special_features) > 0
 """
+
+# ---------------------------------------------------------------------------
+# Time between rentals
+
+SECONDS_PER_DAY = 86400
+
+
+def _days(seconds):
+    """Whole seconds as days, two decimals, halves away from zero."""
+    return ratio_round_half_up(seconds, F.lit(SECONDS_PER_DAY), 2, 12)
+
+
+def renter_churn_days(rentals: DataFrame) -> DataFrame:
+    """Per renter, the days between consecutive rentals and whether the renter has lapsed.
+
+    Rentals are ordered by (rental_date, rental_id); rows without a renter or
+    a date are left out.  Columns: number of rentals, first and last rental,
+    the longest gap and the mean gap in days (two decimals, halves away from
+    zero), the days from the last rental to the latest rental of the whole
+    table, and ``lapsed``: that idle time is longer than the renter's mean
+    gap (NULL for renters with a single rental).
+
+    The mean gap telescopes to (last - first) / (rentals - 1), so only the
+    longest gap needs neighbouring rows; it comes from the skew-safe ordered
+    scan, so a renter holding a large share of the rentals spreads over many
+    tasks.  The table's latest rental is a one-row aggregate.
+    """
+    rows = rentals.where(F.col("customer_id").isNotNull() & F.col("rental_date").isNotNull()).select(
+        "customer_id", "rental_id", "rental_date")
+    scanned = ordered_scan(rows, ["customer_id"], [F.col("rental_date").asc(), F.col("rental_id").asc()],
+                           ScanSpec(lags=[("_prev", "rental_date", None)]))
+    gap = seconds_between(F.col("_prev"), F.col("rental_date"))
+    per = scanned.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("rentals"), F.min("rental_date").alias("first_rental"),
+        F.max("rental_date").alias("last_rental"), F.max(gap).alias("_max_gap"))
+    latest = rows.agg(F.max("rental_date").alias("_as_of"))
+    span = seconds_between(F.col("first_rental"), F.col("last_rental"))
+    idle = seconds_between(F.col("last_rental"), F.col("_as_of"))
+    n_gaps = F.col("rentals") - 1
+    return per.crossJoin(F.broadcast(latest)).select(
+        "customer_id", "rentals", "first_rental", "last_rental",
+        _days(F.col("_max_gap")).alias("longest_gap_days"),
+        ratio_round_half_up(span, n_gaps * SECONDS_PER_DAY, 2, 12).alias("mean_gap_days"),
+        _days(idle).alias("days_since_last"),
+        F.when(n_gaps > 0, idle * n_gaps > span).alias("lapsed"))
+
+
+def renter_churn_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return renter_churn_days(read_table(spark, data_dir, "rentals"))
+
+
+RENTER_CHURN_DAYS_SQL = """
+WITH r AS (SELECT customer_id, rental_id, rental_date FROM rentals
+           WHERE customer_id IS NOT NULL AND rental_date IS NOT NULL),
+g AS (SELECT *, date_diff('second', lag(rental_date) OVER (PARTITION BY customer_id ORDER BY rental_date, rental_id),
+                          rental_date) AS gap FROM r),
+p AS (SELECT customer_id, count(*) AS rentals, min(rental_date) AS first_rental, max(rental_date) AS last_rental,
+             max(gap) AS max_gap FROM g GROUP BY customer_id),
+q AS (SELECT p.*, date_diff('second', first_rental, last_rental) AS span,
+             date_diff('second', last_rental, (SELECT max(rental_date) FROM r)) AS idle FROM p)
+SELECT customer_id, rentals, first_rental, last_rental,
+       CAST(((2 * max_gap * 100 + 86400) // (2 * 86400)) / 100.0 AS DECIMAL(12,2)) AS longest_gap_days,
+       CASE WHEN rentals > 1 THEN CAST(((2 * span * 100 + (rentals - 1) * 86400) // (2 * (rentals - 1) * 86400))
+                                       / 100.0 AS DECIMAL(12,2)) END AS mean_gap_days,
+       CAST(((2 * idle * 100 + 86400) // (2 * 86400)) / 100.0 AS DECIMAL(12,2)) AS days_since_last,
+       CASE WHEN rentals > 1 THEN idle * (rentals - 1) > span END AS lapsed
+FROM q
+"""

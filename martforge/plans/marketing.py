@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martforge.functions import age_band
+from martforge.functions import age_band, ratio_round_half_up
 from martforge.operators.changes import add_column, earliest_per_key, update_from
 from martforge.operators.quality import fail_if_any, length_violations
 from martforge.sources import read_table
@@ -281,3 +281,74 @@ def spend_by_age_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = [read_table(spark, data_dir, t) for t in ("user_attributes", "activity_log", "landed_lines")]
     return spend_by_age_band(build_customer_mart(*tables))
 
+
+
+# ---------------------------------------------------------------------------
+# Campaign funnel
+
+# Funnel steps in order; each is an action of the activity log.
+FUNNEL_STEPS = ["visit", "search", "add_to_cart", "registration", "payment"]
+
+
+def campaign_funnel(attributes: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per campaign, how many clients reach each funnel step, with the conversion between steps.
+
+    Campaign names are compared trimmed and in lower case; a NULL campaign is
+    a group of its own.  A client listed under several campaigns counts in
+    each.  Actions are compared trimmed and in lower case.  A client reaches
+    step k when it has hit step k and every earlier step (at any time).
+    ``conv_<step>`` is reached(step) / reached(previous step), four decimals,
+    halves away from zero, NULL when no client reached the previous step.
+
+    Hits are reduced to one row of step flags per client before any join
+    (a partial aggregate in every task, so a hot client is one row per task),
+    and the campaign totals are a second aggregate over those rows.
+    """
+    action = F.lower(F.trim(F.col("action")))
+    hits = activity.where(F.col("client_id").isNotNull() & action.isin(*FUNNEL_STEPS))
+    flags = hits.groupBy("client_id").agg(
+        *[F.max(F.when(action == step, F.lit(1)).otherwise(F.lit(0))).alias(f"_hit_{step}") for step in FUNNEL_STEPS])
+    campaigns = (attributes.where(F.col("client_id").isNotNull())
+                 .select("client_id", F.lower(F.trim(F.col("utm_campaign"))).alias("utm_campaign")).distinct())
+    rows = campaigns.join(flags, "client_id", "left")
+    reached, so_far = [], F.lit(True)
+    for step in FUNNEL_STEPS:
+        so_far = so_far & F.coalesce(F.col(f"_hit_{step}") == 1, F.lit(False))
+        reached.append(F.count(F.when(so_far, F.lit(1))).alias(f"reached_{step}"))
+    totals = rows.groupBy("utm_campaign").agg(F.count(F.lit(1)).alias("clients"), *reached)
+    conversions = [ratio_round_half_up(F.col(f"reached_{b}"), F.col(f"reached_{a}"), 4, 5).alias(f"conv_{b}")
+                   for a, b in zip(FUNNEL_STEPS, FUNNEL_STEPS[1:])]
+    return totals.select("utm_campaign", "clients", *[f"reached_{s}" for s in FUNNEL_STEPS], *conversions)
+
+
+def campaign_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign_funnel(read_table(spark, data_dir, "user_attributes"), read_table(spark, data_dir, "activity_log"))
+
+
+CAMPAIGN_FUNNEL_SQL = """
+WITH c AS (SELECT DISTINCT client_id, lower(trim(utm_campaign)) AS utm_campaign FROM user_attributes
+           WHERE client_id IS NOT NULL),
+h AS (SELECT client_id,
+             bool_or(lower(trim(action)) = 'visit') AS v, bool_or(lower(trim(action)) = 'search') AS s,
+             bool_or(lower(trim(action)) = 'add_to_cart') AS a, bool_or(lower(trim(action)) = 'registration') AS r,
+             bool_or(lower(trim(action)) = 'payment') AS p
+      FROM activity_log WHERE client_id IS NOT NULL GROUP BY client_id),
+j AS (SELECT c.utm_campaign, coalesce(v, false) AS v1, coalesce(v AND s, false) AS v2,
+             coalesce(v AND s AND a, false) AS v3, coalesce(v AND s AND a AND r, false) AS v4,
+             coalesce(v AND s AND a AND r AND p, false) AS v5
+      FROM c LEFT JOIN h USING (client_id)),
+t AS (SELECT utm_campaign, count(*) AS clients, count(*) FILTER (WHERE v1) AS reached_visit,
+             count(*) FILTER (WHERE v2) AS reached_search, count(*) FILTER (WHERE v3) AS reached_add_to_cart,
+             count(*) FILTER (WHERE v4) AS reached_registration, count(*) FILTER (WHERE v5) AS reached_payment
+      FROM j GROUP BY utm_campaign)
+SELECT *,
+  CASE WHEN reached_visit > 0 THEN CAST(((2 * reached_search * 10000 + reached_visit) // (2 * reached_visit))
+       / 10000.0 AS DECIMAL(5,4)) END AS conv_search,
+  CASE WHEN reached_search > 0 THEN CAST(((2 * reached_add_to_cart * 10000 + reached_search) // (2 * reached_search))
+       / 10000.0 AS DECIMAL(5,4)) END AS conv_add_to_cart,
+  CASE WHEN reached_add_to_cart > 0 THEN CAST(((2 * reached_registration * 10000 + reached_add_to_cart)
+       // (2 * reached_add_to_cart)) / 10000.0 AS DECIMAL(5,4)) END AS conv_registration,
+  CASE WHEN reached_registration > 0 THEN CAST(((2 * reached_payment * 10000 + reached_registration)
+       // (2 * reached_registration)) / 10000.0 AS DECIMAL(5,4)) END AS conv_payment
+FROM t
+"""

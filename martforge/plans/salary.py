@@ -32,6 +32,7 @@ whose work grows as (inserts + versions) x log(seq span).
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -189,6 +190,37 @@ def salary_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary_current(read_table(spark, data_dir, "salary_changes"))
 
 
+def salary_as_of(feed: DataFrame, on: dt.date) -> DataFrame:
+    """The salary each employee was paid on a past day, as the records stood that day.
+
+    Only changes committed by the end of ``on`` (``changed_at`` before the
+    next midnight) are applied; of the orders then live, those already in
+    effect on ``on`` count, and each employee's order with the latest
+    effective date (ties to the largest order id) gives the salary.  For
+    audits of past payroll: later back-dated inserts and corrections do not
+    rewrite what was known on the day.  Returns one row per employee with
+    ``as_of``, ``order_id``, ``salary``, ``effective_date`` and ``last_seq``.
+    """
+    end = F.lit(on + dt.timedelta(days=1)).cast("timestamp_ntz")
+    known = feed.where(F.col("changed_at").cast("timestamp_ntz") < end)
+    orders = apply_feed(known).orders.where(F.col("effective_date") <= F.lit(on))
+    return current_salaries(orders).select("emp_id", F.lit(on).alias("as_of"), "order_id", "salary",
+                                           "effective_date", "last_seq")
+
+
+def feed_midpoint(feed: DataFrame) -> dt.date:
+    """The day halfway between a feed's first and last commit, a default audit date."""
+    row = feed.agg(F.min("changed_at").alias("lo"), F.max("changed_at").alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return dt.date(1970, 1, 1)
+    return (row["lo"] + (row["hi"] - row["lo"]) / 2).date()
+
+
+def salary_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_table(spark, data_dir, "salary_changes")
+    return salary_as_of(feed, feed_midpoint(feed))
+
+
 def publish_history_pair(feed: DataFrame, root: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Write the current table and the history table of a feed as stored tables."""
     result = apply_feed(feed)

@@ -26,6 +26,7 @@ CASES = [
     ("unconnected_cities_undirected", A.unconnected_cities_undirected_job, A.UNCONNECTED_CITIES_UNDIRECTED_SQL),
     ("route_distance_check", A.route_distance_check_job, A.ROUTE_DISTANCE_CHECK_SQL),
     ("ticket_flight_key_check", A.ticket_flight_key_check_job, A.TICKET_FLIGHT_KEY_CHECK_SQL),
+    ("route_delay_profile", A.route_delay_profile_job, A.ROUTE_DELAY_PROFILE_SQL),
 ]
 
 

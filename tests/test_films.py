@@ -24,6 +24,7 @@ CASES = [
     ("film_catalog_maintenance", M.film_catalog_maintenance_job, M.FILM_CATALOG_MAINTENANCE_SQL),
     ("renter_store_guard", M.renter_store_guard_job, M.RENTER_STORE_GUARD_SQL),
     ("film_feature_rows", M.film_feature_rows_job, M.FILM_FEATURE_ROWS_SQL),
+    ("renter_churn_days", M.renter_churn_days_job, M.RENTER_CHURN_DAYS_SQL),
 ]
 
 

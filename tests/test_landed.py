@@ -142,6 +142,27 @@ def test_payment_totals_sql(spark, duck, duck_odd):
         K.CLIENT_PAYMENT_TOTALS_SQL).fetchall())
 
 
+def test_campaign_funnel_sql(spark, duck, duck_odd):
+    assert_same_rows(K.campaign_funnel_job(spark, data_dir()), duck.execute(K.CAMPAIGN_FUNNEL_SQL).fetchall())
+    assert_same_rows(K.campaign_funnel_job(spark, odd_dir()), duck_odd.execute(K.CAMPAIGN_FUNNEL_SQL).fetchall())
+
+
+def test_campaign_funnel_needs_every_earlier_step(spark):
+    # Made-up clients: 1 walks the whole funnel, 2 skips search, 3 has no hits, 4 has no campaign row.
+    attributes = spark.createDataFrame([(1, " Spring "), (2, "spring"), (3, "SPRING"), (1, None), (None, "x")],
+                                       "client_id long, utm_campaign string")
+    hits = [(1, a) for a in ["Visit ", "search", "add_to_cart", "registration", "payment"]] + \
+        [(2, "visit"), (2, "add_to_cart"), (2, "payment"), (4, "visit"), (None, "visit")]
+    activity = spark.createDataFrame(hits, "client_id long, action string")
+    got = {r.utm_campaign: r for r in K.campaign_funnel(attributes, activity).collect()}
+    assert sorted(got, key=str) == [None, "spring"]
+    spring = got["spring"]
+    assert (spring.clients, spring.reached_visit, spring.reached_search, spring.reached_add_to_cart,
+            spring.reached_registration, spring.reached_payment) == (3, 2, 1, 1, 1, 1)
+    assert spring.conv_search == Decimal("0.5000") and spring.conv_payment == Decimal("1.0000")
+    assert got[None].clients == 1 and got[None].reached_payment == 1
+
+
 def _band(age):
     if age is None:
         return None

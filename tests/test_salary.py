@@ -168,3 +168,27 @@ def test_cut_off_keeps_orders_deleted_later(spark):
                                        "effective_date date, changed_at timestamp_ntz")
     assert [r.order_id for r in S.salary_orders_up_to(feed, 1).collect()] == [129]
     assert S.salary_orders_up_to(feed, 2).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_salary_as_of(spark, folder):
+    feed = read_table(spark, folder, "salary_changes")
+    rows = [r.asDict() for r in feed.collect()]
+    on = S.feed_midpoint(feed)
+    end = dt.datetime.combine(on + dt.timedelta(days=1), dt.time())
+    live, _, _ = simulate([r for r in rows if r["changed_at"] is not None and r["changed_at"] < end])
+    effective = {k: o for k, o in live.items() if o["effective_date"] is not None and o["effective_date"] <= on}
+    expected = [(emp, on, oid, sal, eff, seq) for emp, oid, sal, eff, seq in _current(effective)]
+    assert_same_rows(S.salary_as_of_job(spark, folder), expected)
+
+
+def test_salary_as_of_ignores_later_commits_and_future_dates(spark):
+    # Made-up feed: order 2 is committed after the audit day, order 3 takes effect after it.
+    rows = [(1, "INSERT", 1, 7, Decimal("100.00"), dt.date(2025, 1, 1), dt.datetime(2025, 1, 1, 9)),
+            (2, "INSERT", 3, 7, Decimal("300.00"), dt.date(2025, 3, 1), dt.datetime(2025, 1, 5, 9)),
+            (3, "UPDATE", 1, 7, Decimal("150.00"), dt.date(2025, 1, 2), dt.datetime(2025, 1, 9, 23, 59)),
+            (4, "INSERT", 2, 7, Decimal("200.00"), dt.date(2025, 1, 3), dt.datetime(2025, 1, 10, 0, 0))]
+    feed = spark.createDataFrame(rows, "seq long, op string, order_id long, emp_id long, salary decimal(12,2), "
+                                       "effective_date date, changed_at timestamp_ntz")
+    got = S.salary_as_of(feed, dt.date(2025, 1, 9)).collect()
+    assert [(r.emp_id, r.order_id, r.salary, r.last_seq) for r in got] == [(7, 1, Decimal("150.00"), 3)]
