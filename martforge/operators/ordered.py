@@ -21,6 +21,11 @@ task is bounded by the bucket size rather than by the largest key:
    the next bucket's first value, running totals.
 5. Join the carried values back on ``(bucket, key)`` and combine.
 
+The bucketed scan costs a range sample, a checkpoint and a join.  So one
+aggregate first finds the largest key; when it fits one task
+(:data:`WINDOW_ROWS` rows) the plain window gives the same columns, and the
+bucketed scan runs only when some key is larger.
+
 Spark seeds its range sampling per plan branch, so the range-partitioned rows
 are checkpointed once (a reliable checkpoint in the cluster's
 ``spark.checkpoint.dir``) and every branch reads the same bucket ids.  The
@@ -36,6 +41,9 @@ from pyspark.sql import functions as F
 
 from martforge.session import shuffle_partitions
 
+# Largest number of rows of one key that a single task scans with a plain window.
+WINDOW_ROWS = 2_000_000
+
 _B = "_scan_bucket"
 _RN = "_scan_local_rn"
 _CNT = "_scan_local_cnt"
@@ -69,12 +77,25 @@ def _lit(value) -> Column:
 
 
 def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], spec: ScanSpec,
-                 buckets: int | None = None) -> DataFrame:
+                 buckets: int | None = None, window_rows: int | None = None) -> DataFrame:
     """Add the columns of ``spec`` to ``df``; see the module docstring.
 
     ``keys`` may be empty for a scan over the whole table.  ``order`` must be a
     total order within each key (for example ``payment_date, payment_id``).
+
+    One aggregate first counts the rows of the largest key (of the table when
+    ``keys`` is empty).  When that is at most ``window_rows`` (default
+    :data:`WINDOW_ROWS`) every key fits one task, and a plain window
+    partitioned by the keys gives the same columns without the range
+    partitioning; otherwise the bucketed scan runs.  ``window_rows=0`` always
+    takes the bucketed scan.
     """
+    limit = WINDOW_ROWS if window_rows is None else window_rows
+    if limit > 0:
+        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")) if keys else df.select(F.lit(1).alias("_n"))
+        largest = sizes.agg(F.max("_n") if keys else F.count(F.lit(1))).first()[0]
+        if largest is None or largest <= limit:
+            return _window_scan(df, keys, order, spec)
     spark = df.sparkSession
     n_buckets = buckets or shuffle_partitions(spark)
     key_cols = [F.col(k) for k in keys]
@@ -145,16 +166,46 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], spec: Scan
     for out, _, default in spec.leads:
         carry = F.when(F.col("_has_next"), F.col(f"_cd_{out}")).otherwise(_lit(default))
         out_cols.append(F.when(last_in_slice, carry).otherwise(F.col(f"_d_{out}")).alias(out))
-    for out, _ in spec.running_sums:
+    for out, col in spec.running_sums:
         local_sum, prior = F.col(f"_s_{out}"), F.col(f"_cs_{out}")
-        out_cols.append(
-            F.when(local_sum.isNull(), prior).when(prior.isNull(), local_sum).otherwise(local_sum + prior).alias(out)
-        )
+        total = F.when(local_sum.isNull(), prior).when(prior.isNull(), local_sum).otherwise(local_sum + prior)
+        out_cols.append(total.cast(_sum_type(df, col)).alias(out))
     for out, _ in spec.last_before:
         out_cols.append(F.coalesce(F.col(f"_p_{out}"), F.col(f"_cp_{out}")).alias(out))
     return joined.select(*out_cols)
 
 
+def _sum_type(df: DataFrame, col: str):
+    """The type of ``sum(col)``; a running total never exceeds the key's total."""
+    return df.select(F.sum(col).alias("_t")).schema["_t"].dataType
+
+
+def _window_scan(df: DataFrame, keys: list[str], order: list[Column], spec: ScanSpec) -> DataFrame:
+    """The columns of ``spec`` from one window per key; only used when every key is known to be small."""
+    # Without keys the window holds the whole table, which the caller has
+    # counted and found to fit one task.
+    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+    whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    rn = F.row_number().over(w)
+    out = [F.col(c) for c in df.columns]
+    # Output types equal those of the bucketed scan: long row numbers, and
+    # running sums typed as a plain sum of the column.
+    if spec.row_number:
+        out.append(rn.cast("long").alias(spec.row_number))
+    for name, col, default in spec.lags:
+        out.append(F.when(rn == 1, _lit(default)).otherwise(F.lag(col, 1).over(w)).alias(name))
+    for name, col, default in spec.leads:
+        last = rn == F.count(F.lit(1)).over(whole)
+        out.append(F.when(last, _lit(default)).otherwise(F.lead(col, 1).over(w)).alias(name))
+    for name, col in spec.running_sums:
+        summed = _sum_type(df, col)
+        frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out.append(F.sum(col).over(frame).cast(summed).alias(name))
+    for name, col in spec.last_before:
+        out.append(F.last(col, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias(name))
+    return df.select(*out)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
 
@@ -188,6 +239,6 @@ def _placeholder(dtype: str) -> Column:
 
 
 def number_rows(df: DataFrame, keys: list[str], order: list[Column], name: str,
-                buckets: int | None = None) -> DataFrame:
+                buckets: int | None = None, window_rows: int | None = None) -> DataFrame:
     """``row_number() OVER (PARTITION BY keys ORDER BY order)`` without a hot task."""
-    return ordered_scan(df, keys, order, ScanSpec(row_number=name), buckets)
+    return ordered_scan(df, keys, order, ScanSpec(row_number=name), buckets, window_rows)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions import like_column
 from martforge.operators.changes import assign_surrogate_keys, latest_per_key
+from martforge.operators.ordered import checkpoint
 from martforge.operators.quality import fail_on_checks, orphans, primary_key_violations
 from martforge.sources import read_table
 from martforge.sources.landed import parse_staff_sheet, staff_sheet_lines
@@ -297,7 +298,9 @@ def staff_sheet_normalize(landed: DataFrame, root: str | None = None, store: boo
     row per table: ``table_name``, ``n_rows``.
     """
     spark = landed.sparkSession
-    tables = normalize(parse(landed))
+    # All eight tables derive from the parsed sheet; parse it once and keep
+    # the rows in the checkpoint folder instead of re-parsing per table.
+    tables = normalize(checkpoint(parse(landed)))
     if store:
         tables = {name: publish(df, f"hr_{name}", root) for name, df in tables.items()}
     checks = [(f"{name} primary key {key}", primary_key_violations(tables[name], key))

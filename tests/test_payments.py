@@ -6,10 +6,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, odd_dir
 from martforge.operators.ordered import ScanSpec, ordered_scan
 from martforge.plans import payments as P
+from martforge.sources import read_table
 
 CASES = [
     ("payment_numbering", P.payment_numbering_job, P.PAYMENT_NUMBERING_SQL),
@@ -81,12 +83,26 @@ def test_ordered_scan_splits_a_hot_key(spark):
     rows = [(i, 1 if i % 10 else 2, "1.00", t + dt.timedelta(minutes=i // 3)) for i in range(3000)]
     df = _payments(spark, rows)
     got = ordered_scan(df, ["customer_id"], P.payment_order(), ScanSpec(row_number="rn", lags=[("p", "payment_id",
-                                                                                                -1)]), buckets=16)
+                                                                                                -1)]), buckets=16,
+                       window_rows=0)
     rows = sorted(got.where("customer_id = 1").collect(), key=lambda r: r.payment_id)
     assert [r.rn for r in rows] == list(range(1, len(rows) + 1))
     assert [r.p for r in rows] == [-1] + [r.payment_id for r in rows[:-1]]
 
 
+@pytest.mark.parametrize("folder", [data_dir(), odd_dir()])
+@pytest.mark.parametrize("keys", [["customer_id"], []])
+def test_bucketed_scan_equals_window_scan(spark, folder, keys):
+    df = read_table(spark, folder, "payments")
+    spec = ScanSpec(row_number="rn", lags=[("prev_amount", "amount", Decimal("0.00"))],
+                    leads=[("next_id", "payment_id", F.col("payment_id") * -1)],
+                    running_sums=[("running", "amount")], last_before=[("last_rental", "rental_id")])
+    by_window = ordered_scan(df, keys, P.payment_order(), spec)
+    bucketed = ordered_scan(df, keys, P.payment_order(), spec, buckets=16, window_rows=0)
+    assert by_window.schema == bucketed.schema
+    assert sorted(map(tuple, by_window.collect())) == sorted(map(tuple, bucketed.collect()))
+
+
 def test_every_nth_payment_empty_when_too_few(spark):
     t = dt.datetime(2025, 8, 20, 10)
     df = _payments(spark, [(i, 1, "1.00", t) for i in range(5)])

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, odd_dir
 from martforge.plans import salary as S
@@ -192,3 +193,19 @@ def test_salary_as_of_ignores_later_commits_and_future_dates(spark):
                                        "effective_date date, changed_at timestamp_ntz")
     got = S.salary_as_of(feed, dt.date(2025, 1, 9)).collect()
     assert [(r.emp_id, r.order_id, r.salary, r.last_seq) for r in got] == [(7, 1, Decimal("150.00"), 3)]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_order_in_effect_is_the_same_by_join_and_by_stabbing(spark, folder):
+    result = S.apply_feed(read_table(spark, folder, "salary_changes"))
+    inserts = result.applied.where(F.col("op") == "INSERT")
+    versions = S._versions(result.applied)
+
+    def answer(limit):
+        return sorted(tuple(r) for r in S.previous_in_effect(inserts, versions, pair_limit=limit).collect())
+
+    by_join = answer(10 ** 12)
+    assert by_join
+    # 0 sends every employee to the stabbing query; 20 splits them between the two.
+    assert answer(0) == by_join
+    assert answer(20) == by_join
