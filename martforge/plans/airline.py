@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import div_trunc, great_circle_km, ratio_round_half_up, seconds_between
+from martforge.operators.ordered import ScanSpec, ordered_scan
 from martforge.sources import read_table
 
 # ---------------------------------------------------------------------------
@@ -190,14 +191,24 @@ def _seat_load(flights: DataFrame, ticket_flights: DataFrame, aircrafts: DataFra
         rows = departed.join(taken, "flight_id", "inner")
     rows = rows.join(seats, "aircraft_code", "left")
     free = F.col("total_seats") - F.col("taken")
-    # Simultaneous departures share one running value (RANGE frame, no tie-break).
-    day = Window.partitionBy("departure_airport", F.to_date("actual_departure")).orderBy("actual_departure")
-    return rows.select(
+    # Running passengers per airport and day.  Simultaneous departures share
+    # one value, so the sum runs over departure times: passengers are totalled
+    # per (airport, day, time) and the skew-safe ordered scan sums the times in
+    # order, so a hub's busiest day is not one task.  Each time joins back to
+    # its flights.
+    rows = rows.withColumn("_day", F.to_date("actual_departure"))
+    times = rows.groupBy("departure_airport", "_day", "actual_departure").agg(F.sum("taken").alias("_at_time"))
+    running = ordered_scan(times, ["departure_airport", "_day"], [F.col("actual_departure").asc()],
+                           ScanSpec(running_sums=[("running", "_at_time")]))
+    running = running.select(F.col("departure_airport").alias("_airport"), F.col("_day").alias("_r_day"),
+                             F.col("actual_departure").alias("_time"), "running")
+    joined = rows.join(running, F.col("departure_airport").eqNullSafe(F.col("_airport"))
+                       & (F.col("_day") == F.col("_r_day")) & (F.col("actual_departure") == F.col("_time")))
+    return joined.select(
         "flight_id", "aircraft_code", "total_seats", "taken",
         free.alias("free"),
         div_trunc(free * 100, F.col("total_seats")).alias("free_pct"),
-        "departure_airport", "actual_departure",
-        F.sum("taken").over(day).alias("running"),
+        "departure_airport", "actual_departure", "running",
     )
 
 

@@ -66,11 +66,12 @@ def payment_numbering(payments: DataFrame) -> DataFrame:
     running = running.select(F.col("customer_id").alias("r_customer"), F.col("day").alias("r_day"),
                              F.col("amount").alias("r_amount"), F.col("running").cast("decimal(15,2)"))
 
+    # The dense rank is the row number over the customer's distinct amounts.
     amounts = base.select("customer_id", "amount").distinct()
-    ranks = amounts.select(
-        F.col("customer_id").alias("k_customer"), F.col("amount").alias("k_amount"),
-        F.row_number().over(Window.partitionBy("customer_id").orderBy(F.col("amount").desc_nulls_first()))
-        .cast("int").alias("amount_rank"))
+    ranked = ordered_scan(amounts, ["customer_id"], [F.col("amount").desc_nulls_first()],
+                          ScanSpec(row_number="_rank"))
+    ranks = ranked.select(F.col("customer_id").alias("k_customer"), F.col("amount").alias("k_amount"),
+                          F.col("_rank").cast("int").alias("amount_rank"))
 
     out = (numbered
            .join(running, (F.col("customer_id") == F.col("r_customer"))
@@ -192,6 +193,8 @@ def staff_running_sales(payments: DataFrame, period_start: dt.date = dt.date(202
     daily = (_on_days(payments, period_start, period_end)
              .groupBy("staff_id", F.to_date("payment_date").alias("day"))
              .agg(F.sum("amount").cast("decimal(15,2)").alias("total")))
+    # One row per staff member and day of the period, so a window partition
+    # holds at most the period's days however large the payments table is.
     w = Window.partitionBy("staff_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select("staff_id", "day", F.date_format("day", "dd.MM.yyyy").alias("day_text"), "total",
                         F.sum("total").over(w).cast("decimal(25,2)").alias("running"))
