@@ -24,8 +24,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martforge.functions import age_band, ratio_round_half_up
+from martforge.functions import age_band, ratio_round_half_up, seconds_between
 from martforge.operators.changes import add_column, earliest_per_key, update_from
+from martforge.operators.ordered import ScanSpec, ordered_scan
 from martforge.operators.quality import fail_if_any, length_violations
 from martforge.sources import read_table
 from martforge.sources.landed import CLIENT_COLUMNS, client_lines, client_rows, staging_ages
@@ -352,3 +353,69 @@ SELECT *,
        // (2 * reached_registration)) / 10000.0 AS DECIMAL(5,4)) END AS conv_payment
 FROM t
 """
+
+
+# ---------------------------------------------------------------------------
+# Sessions
+
+# A gap of more than this many seconds between two hits of a client starts a new session.
+SESSION_GAP_SECONDS = 30 * 60
+
+
+def client_sessions(activity: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Split each client's hits into sessions and summarise every session.
+
+    Hits without a client or a time are left out.  Hits are ordered by time;
+    a hit more than ``gap_seconds`` after the client's previous hit starts a
+    new session.  One row per (client, session number from 1): first and last
+    hit time, duration in seconds, hits, payment hits (actions compared
+    trimmed and in lower case) and the amount paid in the session.
+
+    Hits are first folded to one row per (client, time), which makes the
+    order total and shrinks repeats.  The previous time and the running count
+    of session starts come from the skew-safe ordered scan, so client 17-like
+    accounts spread over many tasks; sessions are then a plain aggregate.
+    """
+    is_payment = F.lower(F.trim(F.col("action"))) == "payment"
+    times = (activity.where(F.col("client_id").isNotNull() & F.col("hitdatetime").isNotNull())
+             .groupBy("client_id", "hitdatetime")
+             .agg(F.count(F.lit(1)).alias("_hits"), F.count(F.when(is_payment, F.lit(1))).alias("_payments"),
+                  F.sum(F.when(is_payment, F.col("payment_amount"))).alias("_paid")))
+    order = [F.col("hitdatetime").asc()]
+    with_prev = ordered_scan(times, ["client_id"], order, ScanSpec(lags=[("_prev", "hitdatetime", None)]))
+    starts = with_prev.withColumn(
+        "_start", F.when(F.col("_prev").isNull()
+                         | (F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("hitdatetime"))
+                            > gap_seconds * 1_000_000), 1).otherwise(0))
+    numbered = ordered_scan(starts, ["client_id"], order, ScanSpec(running_sums=[("session_no", "_start")]))
+    sessions = numbered.groupBy("client_id", "session_no").agg(
+        F.min("hitdatetime").alias("session_start"), F.max("hitdatetime").alias("session_end"),
+        F.sum("_hits").alias("hits"), F.sum("_payments").alias("payments"),
+        F.sum("_paid").cast("decimal(22,2)").alias("paid"))
+    return sessions.select(
+        "client_id", "session_no", "session_start", "session_end",
+        seconds_between(F.col("session_start"), F.col("session_end")).alias("duration_seconds"),
+        "hits", "payments", "paid")
+
+
+def client_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return client_sessions(read_table(spark, data_dir, "activity_log"))
+
+
+CLIENT_SESSIONS_SQL = """
+WITH h AS (
+  SELECT client_id, hitdatetime, count(*) AS hits,
+         count(*) FILTER (WHERE lower(trim(action)) = 'payment') AS payments,
+         sum(CASE WHEN lower(trim(action)) = 'payment' THEN payment_amount END) AS paid
+  FROM activity_log WHERE client_id IS NOT NULL AND hitdatetime IS NOT NULL GROUP BY client_id, hitdatetime),
+g AS (
+  SELECT *, CASE WHEN lag(hitdatetime) OVER w IS NULL
+                   OR epoch_us(hitdatetime) - epoch_us(lag(hitdatetime) OVER w) > 1800000000 THEN 1 ELSE 0 END AS s
+  FROM h WINDOW w AS (PARTITION BY client_id ORDER BY hitdatetime)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY client_id ORDER BY hitdatetime ROWS UNBOUNDED PRECEDING) AS session_no
+      FROM g)
+SELECT client_id, session_no, min(hitdatetime) AS session_start, max(hitdatetime) AS session_end,
+       (epoch_us(max(hitdatetime)) - epoch_us(min(hitdatetime))) // 1000000 AS duration_seconds,
+       sum(hits) AS hits, sum(payments) AS payments, CAST(sum(paid) AS DECIMAL(22,2)) AS paid
+FROM n GROUP BY client_id, session_no
+"""

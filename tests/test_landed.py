@@ -147,6 +147,25 @@ def test_campaign_funnel_sql(spark, duck, duck_odd):
     assert_same_rows(K.campaign_funnel_job(spark, odd_dir()), duck_odd.execute(K.CAMPAIGN_FUNNEL_SQL).fetchall())
 
 
+def test_client_sessions_sql(spark, duck, duck_odd):
+    assert_same_rows(K.client_sessions_job(spark, data_dir()), duck.execute(K.CLIENT_SESSIONS_SQL).fetchall())
+    assert_same_rows(K.client_sessions_job(spark, odd_dir()), duck_odd.execute(K.CLIENT_SESSIONS_SQL).fetchall())
+
+
+def test_client_sessions_split_on_gaps_longer_than_the_limit(spark):
+    # Made-up hits: exactly 30 minutes apart stays in one session, 30 minutes and a second starts a new one.
+    t = dt.datetime(2025, 3, 1, 10)
+    hits = [(5, "visit", t, None), (5, "visit", t, None), (5, "Payment ", t + dt.timedelta(minutes=30), Decimal("2.50")),
+            (5, "search", t + dt.timedelta(minutes=60, seconds=1), None), (None, "visit", t, None),
+            (5, "visit", None, None)]
+    activity = spark.createDataFrame(hits, "client_id long, action string, hitdatetime timestamp_ntz, "
+                                           "payment_amount decimal(12,2)")
+    got = [tuple(r) for r in K.client_sessions(activity).orderBy("session_no").collect()]
+    assert got == [(5, 1, t, t + dt.timedelta(minutes=30), 1800, 3, 1, Decimal("2.50")),
+                   (5, 2, t + dt.timedelta(minutes=60, seconds=1), t + dt.timedelta(minutes=60, seconds=1), 0, 1, 0,
+                    None)]
+
+
 def test_campaign_funnel_needs_every_earlier_step(spark):
     # Made-up clients: 1 walks the whole funnel, 2 skips search, 3 has no hits, 4 has no campaign row.
     attributes = spark.createDataFrame([(1, " Spring "), (2, "spring"), (3, "SPRING"), (1, None), (None, "x")],
