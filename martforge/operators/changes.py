@@ -82,16 +82,12 @@ def assign_surrogate_keys(names: DataFrame, natural_key: list[str], id_col: str,
     (natural key, id) rows; union them with ``existing`` for the full lookup.
     """
     fresh = names.select(*natural_key).distinct()
-    start = F.lit(0).cast("long").alias("_start")
+    start = F.lit(0).cast("long")
     if existing is not None:
         fresh = fresh.join(existing.select(*natural_key), natural_key, "left_anti")
-        start = F.broadcast(existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("_start")))
+        start = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
     numbered = number_rows(fresh, [], [F.col(k).asc_nulls_first() for k in natural_key], "_rn")
-    if existing is not None:
-        numbered = numbered.crossJoin(start)
-    else:
-        numbered = numbered.withColumn("_start", start)
-    return numbered.select(*natural_key, (F.col("_start") + F.col("_rn")).alias(id_col))
+    return numbered.select(*natural_key, (start + F.col("_rn")).alias(id_col))
 
 
 def rows_from_arrays(df: DataFrame, columns: dict[str, str]) -> DataFrame:

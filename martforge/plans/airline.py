@@ -119,9 +119,9 @@ def top_delays_with_ties(flights: DataFrame, k: int = 10) -> DataFrame:
     (broadcast) instead of over the qualifying flights, however many tie.
     """
     delays = _departed_delays(flights)
-    cutoff = (delays.orderBy(F.desc("delay_seconds"), F.asc("flight_id")).limit(k)
-              .agg(F.min("delay_seconds").alias("cutoff")))
-    kept = delays.join(F.broadcast(cutoff), F.col("delay_seconds") >= F.col("cutoff")).drop("cutoff")
+    cutoff = delays.orderBy(F.desc("delay_seconds"), F.asc("flight_id")).limit(k).agg(
+        F.min("delay_seconds")).scalar()
+    kept = delays.where(F.col("delay_seconds") >= cutoff)
     per_value = kept.groupBy("delay_seconds").agg(F.count(F.lit(1)).alias("n"))
     ranked = per_value.select(
         "delay_seconds",
@@ -161,7 +161,7 @@ def tickets_without_boarding(ticket_flights: DataFrame) -> DataFrame:
     n_tickets = per_ticket.agg(F.count(F.lit(1)).alias("n_tickets"))
     n_bookings = (ticket_flights.select("ticket_no", "book_ref").join(per_ticket, "ticket_no", "left_semi")
                   .agg(F.count_distinct("book_ref").alias("n_bookings")))
-    return n_tickets.crossJoin(n_bookings)
+    return n_tickets.select("n_tickets", n_bookings.scalar().alias("n_bookings"))
 
 
 def tickets_without_boarding_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,16 +263,14 @@ SEAT_LOAD_BOARDED_SQL = _SEAT_LOAD_TEMPLATE.format(join="JOIN")
 def flight_share(aircrafts: DataFrame, flights: DataFrame) -> DataFrame:
     """Flights per aircraft type and their share of all flights, exactly rounded.
 
-    The total counts every flight, including those of unknown types; it is one
-    row and is broadcast.  The share is formed in integer arithmetic and
+    The total counts every flight, including those of unknown types; it is a
+    scalar subquery, computed once.  The share is formed in integer arithmetic and
     rounded half away from zero to two decimals.
     """
-    total = flights.agg(F.count(F.lit(1)).alias("total"))
+    total = flights.agg(F.count(F.lit(1))).scalar()
     per_type = flights.groupBy("aircraft_code").agg(F.count(F.lit(1)).alias("n"))
     return (per_type.join(aircrafts.select("aircraft_code", "model"), "aircraft_code")
-            .crossJoin(F.broadcast(total))
-            .select("aircraft_code", "model", "n",
-                    ratio_round_half_up(F.col("n") * 100, F.col("total"), 2, 5).alias("pct")))
+            .select("aircraft_code", "model", "n", ratio_round_half_up(F.col("n") * 100, total, 2, 5).alias("pct")))
 
 
 def flight_share_job(spark: SparkSession, data_dir: str) -> DataFrame:

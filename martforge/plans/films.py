@@ -370,18 +370,17 @@ def renter_store_guard(renters: DataFrame, films: DataFrame) -> DataFrame:
 
     Three-valued logic: a renter is rejected when its store id is known,
     matches no store of the lookup and the lookup holds no NULL, or when the
-    lookup is empty.  The lookup's distinct stores and a one-row summary
-    (size, has a NULL) are derived from the fixed-size catalog.
+    lookup is empty.  The lookup's distinct stores and two scalar subqueries
+    (its size, whether it holds a NULL) are derived from the fixed-size catalog.
     """
     stores = film_copies(films).select("store_id")
-    summary = stores.agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("store_id").isNull()).alias("_has_null"))
+    n_stores = stores.agg(F.count(F.lit(1))).scalar()
+    has_null = stores.agg(F.max(F.col("store_id").isNull())).scalar()
     known = stores.where(F.col("store_id").isNotNull()).distinct().select(
         F.col("store_id").alias("_store"), F.lit(True).alias("_hit"))
-    rows = (renters.select("customer_id", "store_id")
-            .join(known, F.col("store_id") == F.col("_store"), "left")
-            .crossJoin(F.broadcast(summary)))
-    rejected = (F.col("_n") == 0) | (F.col("store_id").isNotNull() & F.col("_hit").isNull()
-                                     & ~F.coalesce(F.col("_has_null"), F.lit(False)))
+    rows = renters.select("customer_id", "store_id").join(known, F.col("store_id") == F.col("_store"), "left")
+    rejected = (n_stores == 0) | (F.col("store_id").isNotNull() & F.col("_hit").isNull()
+                                  & ~F.coalesce(has_null, F.lit(False)))
     return rows.select("customer_id", "store_id", (~rejected).alias("accepted"))
 
 
@@ -452,7 +451,7 @@ def renter_churn_days(rentals: DataFrame) -> DataFrame:
     The mean gap telescopes to (last - first) / (rentals - 1), so only the
     longest gap needs neighbouring rows; it comes from the skew-safe ordered
     scan, so a renter holding a large share of the rentals spreads over many
-    tasks.  The table's latest rental is a one-row aggregate.
+    tasks.  The table's latest rental is a scalar subquery.
     """
     rows = rentals.where(F.col("customer_id").isNotNull() & F.col("rental_date").isNotNull()).select(
         "customer_id", "rental_id", "rental_date")
@@ -462,11 +461,11 @@ def renter_churn_days(rentals: DataFrame) -> DataFrame:
     per = scanned.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("rentals"), F.min("rental_date").alias("first_rental"),
         F.max("rental_date").alias("last_rental"), F.max(gap).alias("_max_gap"))
-    latest = rows.agg(F.max("rental_date").alias("_as_of"))
+    as_of = rows.agg(F.max("rental_date")).scalar()
     span = seconds_between(F.col("first_rental"), F.col("last_rental"))
-    idle = seconds_between(F.col("last_rental"), F.col("_as_of"))
+    idle = seconds_between(F.col("last_rental"), as_of)
     n_gaps = F.col("rentals") - 1
-    return per.crossJoin(F.broadcast(latest)).select(
+    return per.select(
         "customer_id", "rentals", "first_rental", "last_rental",
         _days(F.col("_max_gap")).alias("longest_gap_days"),
         ratio_round_half_up(span, n_gaps * SECONDS_PER_DAY, 2, 12).alias("mean_gap_days"),
