@@ -538,3 +538,55 @@ SELECT *, CAST(((2 * over_15 * 10000 + flights) // (2 * flights)) / 10000.0 AS D
        CAST(((2 * over_180 * 10000 + flights) // (2 * flights)) / 10000.0 AS DECIMAL(5,4)) AS share_over_180
 FROM g
 """
+
+
+# ---------------------------------------------------------------------------
+# Fare classes per route
+
+
+def route_fare_classes(ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
+    """Per route and fare class: segments sold, revenue and the class's share of the route's revenue.
+
+    Exact repeats of ticket segments are folded first.  A route is the
+    (departure airport, arrival airport) pair of the segment's flight;
+    segments of unknown flights are left out.  ``revenue_share`` is the class
+    revenue over the route revenue, four decimals, halves away from zero, NULL
+    when the route took no money.  Segments are aggregated per flight and
+    class before the join to flights, so the join has one row per flight and
+    class; route totals are a second aggregate of the route-class rows.
+    """
+    segments = ticket_flights.dropDuplicates().groupBy("flight_id", "fare_conditions").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_rev"))
+    routed = segments.join(flights.select("flight_id", "departure_airport", "arrival_airport"), "flight_id")
+    per_class = routed.groupBy("departure_airport", "arrival_airport", "fare_conditions").agg(
+        F.sum("_n").alias("segments"), F.sum("_rev").cast("decimal(20,2)").alias("revenue"))
+    per_route = (per_class.groupBy(F.col("departure_airport").alias("_dep"), F.col("arrival_airport").alias("_arr"))
+                 .agg(F.sum("revenue").alias("_route_rev")))
+    rows = per_class.join(per_route, F.col("departure_airport").eqNullSafe(F.col("_dep"))
+                          & F.col("arrival_airport").eqNullSafe(F.col("_arr")))
+    # Amounts are exact cents, so the share is a ratio of whole numbers of cents.
+    share = ratio_round_half_up((F.col("revenue") * 100).cast("decimal(38,0)"),
+                                (F.col("_route_rev") * 100).cast("decimal(38,0)"), 4, 5)
+    return rows.select("departure_airport", "arrival_airport", "fare_conditions", "segments", "revenue",
+                       share.alias("revenue_share"))
+
+
+def route_fare_classes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return route_fare_classes(read_table(spark, data_dir, "ticket_flights"), read_table(spark, data_dir, "flights"))
+
+
+ROUTE_FARE_CLASSES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM ticket_flights),
+c AS (
+  SELECT f.departure_airport, f.arrival_airport, s.fare_conditions, count(*) AS segments,
+         CAST(sum(s.amount) AS DECIMAL(20,2)) AS revenue
+  FROM s JOIN flights f ON f.flight_id = s.flight_id GROUP BY ALL),
+r AS (SELECT departure_airport, arrival_airport, sum(revenue) AS route_rev FROM c GROUP BY ALL)
+SELECT c.*,
+  CASE WHEN r.route_rev <> 0 THEN
+    CAST((CASE WHEN (c.revenue < 0) <> (r.route_rev < 0) THEN -1 ELSE 1 END)
+         * ((2 * abs(CAST(c.revenue * 100 AS HUGEINT)) * 10000 + abs(CAST(r.route_rev * 100 AS HUGEINT)))
+            // (2 * abs(CAST(r.route_rev * 100 AS HUGEINT)))) / 10000.0 AS DECIMAL(5,4)) END AS revenue_share
+FROM c JOIN r ON r.departure_airport IS NOT DISTINCT FROM c.departure_airport
+             AND r.arrival_airport IS NOT DISTINCT FROM c.arrival_airport
+"""

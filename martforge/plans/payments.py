@@ -313,3 +313,55 @@ FROM a a1 JOIN a a2 ON a2.country IS NOT DISTINCT FROM a1.country AND a2.r2 = 1
 JOIN a a3 ON a3.country IS NOT DISTINCT FROM a1.country AND a3.r3 = 1
 WHERE a1.r1 = 1
 """
+
+
+# ---------------------------------------------------------------------------
+# Monthly staff ranking
+
+
+def staff_monthly_ranking(payments: DataFrame) -> DataFrame:
+    """Per store and month, each staff member's takings, rank and change from the previous month.
+
+    Takings are the sum of the amounts the staff member took at the store in
+    the calendar month (NULL amounts add nothing).  ``takings_rank`` ranks the
+    store's staff in that month, largest first, ties sharing a rank and NULL
+    takings last.  ``change`` is the difference from the same staff member's
+    takings at the same store in the previous calendar month, NULL when there
+    were none.
+
+    Payments are aggregated per (store, month, staff) first; the rank window
+    then holds one store's staff for one month, a partition bounded by the
+    staff size, and the previous month is an equi-join on the unique key.
+    """
+    month = F.trunc(F.col("payment_date"), "month")
+    monthly = (payments.where(F.col("payment_date").isNotNull())
+               .groupBy("store_id", month.alias("month"), "staff_id")
+               .agg(F.sum("amount").cast("decimal(15,2)").alias("takings"),
+                    F.count(F.lit(1)).alias("n_payments")))
+    rank_w = Window.partitionBy("store_id", "month").orderBy(F.col("takings").desc_nulls_last())
+    previous = monthly.select(F.col("store_id").alias("_store"), F.col("staff_id").alias("_staff"),
+                              F.add_months(F.col("month"), 1).alias("_month"), F.col("takings").alias("_prev"))
+    joined = monthly.join(previous, F.col("store_id").eqNullSafe(F.col("_store"))
+                          & F.col("staff_id").eqNullSafe(F.col("_staff")) & (F.col("month") == F.col("_month")),
+                          "left")
+    return joined.select("store_id", "month", "staff_id", "takings", "n_payments",
+                         F.rank().over(rank_w).cast("int").alias("takings_rank"),
+                         (F.col("takings") - F.col("_prev")).cast("decimal(16,2)").alias("change"))
+
+
+def staff_monthly_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff_monthly_ranking(read_table(spark, data_dir, "payments"))
+
+
+STAFF_MONTHLY_RANKING_SQL = """
+WITH m AS (
+  SELECT store_id, CAST(date_trunc('month', payment_date) AS DATE) AS month, staff_id,
+         CAST(sum(amount) AS DECIMAL(15,2)) AS takings, count(*) AS n_payments
+  FROM payments WHERE payment_date IS NOT NULL GROUP BY ALL)
+SELECT m.store_id, m.month, m.staff_id, m.takings, m.n_payments,
+       CAST(rank() OVER (PARTITION BY m.store_id, m.month ORDER BY m.takings DESC NULLS LAST) AS INTEGER)
+         AS takings_rank,
+       CAST(m.takings - p.takings AS DECIMAL(16,2)) AS change
+FROM m LEFT JOIN m p ON p.store_id IS NOT DISTINCT FROM m.store_id AND p.staff_id IS NOT DISTINCT FROM m.staff_id
+                    AND p.month + INTERVAL 1 MONTH = m.month
+"""

@@ -27,6 +27,7 @@ CASES = [
     ("route_distance_check", A.route_distance_check_job, A.ROUTE_DISTANCE_CHECK_SQL),
     ("ticket_flight_key_check", A.ticket_flight_key_check_job, A.TICKET_FLIGHT_KEY_CHECK_SQL),
     ("route_delay_profile", A.route_delay_profile_job, A.ROUTE_DELAY_PROFILE_SQL),
+    ("route_fare_classes", A.route_fare_classes_job, A.ROUTE_FARE_CLASSES_SQL),
 ]
 
 

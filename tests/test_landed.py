@@ -155,7 +155,8 @@ def test_client_sessions_sql(spark, duck, duck_odd):
 def test_client_sessions_split_on_gaps_longer_than_the_limit(spark):
     # Made-up hits: exactly 30 minutes apart stays in one session, 30 minutes and a second starts a new one.
     t = dt.datetime(2025, 3, 1, 10)
-    hits = [(5, "visit", t, None), (5, "visit", t, None), (5, "Payment ", t + dt.timedelta(minutes=30), Decimal("2.50")),
+    hits = [(5, "visit", t, None), (5, "visit", t, None),
+            (5, "Payment ", t + dt.timedelta(minutes=30), Decimal("2.50")),
             (5, "search", t + dt.timedelta(minutes=60, seconds=1), None), (None, "visit", t, None),
             (5, "visit", None, None)]
     activity = spark.createDataFrame(hits, "client_id long, action string, hitdatetime timestamp_ntz, "

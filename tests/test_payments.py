@@ -21,6 +21,7 @@ CASES = [
     ("staff_running_sales", P.staff_running_sales_job, P.STAFF_RUNNING_SALES_SQL),
     ("every_nth_payment", P.every_nth_payment_job, P.EVERY_NTH_PAYMENT_SQL),
     ("country_top_customers", P.country_top_customers_job, P.COUNTRY_TOP_CUSTOMERS_SQL),
+    ("staff_monthly_ranking", P.staff_monthly_ranking_job, P.STAFF_MONTHLY_RANKING_SQL),
 ]
 
 
