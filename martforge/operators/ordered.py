@@ -61,6 +61,8 @@ class ScanSpec:
     * ``running_sums``: ``(output, column)``; sum of ``column`` over the key's
       rows up to and including this one (ROWS frame).  NULLs add nothing; the
       sum is NULL while only NULLs have been seen.
+    * ``max_before``: ``(output, column)``; the largest value of ``column``
+      on an earlier row of the key, NULL when there is none.
     * ``last_before``: ``(output, column)``; the last non-NULL value of
       ``column`` on an earlier row of the key, NULL when there is none.
     """
@@ -70,6 +72,7 @@ class ScanSpec:
     leads: list[tuple[str, str, object]] = field(default_factory=list)
     running_sums: list[tuple[str, str]] = field(default_factory=list)
     last_before: list[tuple[str, str]] = field(default_factory=list)
+    max_before: list[tuple[str, str]] = field(default_factory=list)
 
 
 def _lit(value) -> Column:
@@ -127,6 +130,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], spec: Scan
         local = local.withColumn(f"_s_{out}", F.sum(col).over(upto))
     for out, col in spec.last_before:
         local = local.withColumn(f"_p_{out}", F.last(col, ignorenulls=True).over(before))
+    for out, col in spec.max_before:
+        local = local.withColumn(f"_mb_{out}", F.max(col).over(before))
 
     # One summary row per (bucket, key) slice.
     aggs = [F.count(F.lit(1)).alias("_cnt")]
@@ -136,6 +141,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], spec: Scan
         aggs.append(F.min_by(F.col(col), F.col(_RN)).alias(f"_first_{out}"))
     for out, col in spec.running_sums:
         aggs.append(F.sum(col).alias(f"_tot_{out}"))
+    for out, col in spec.max_before:
+        aggs.append(F.max(col).alias(f"_mx_{out}"))
     for out, col in spec.last_before:
         aggs.append(F.max_by(F.col(col), F.when(F.col(col).isNotNull(), F.col(_RN))).alias(f"_lnn_{out}"))
     summary = local.groupBy(_B, *keys).agg(*aggs)
@@ -151,6 +158,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], spec: Scan
         *[F.lead(f"_first_{o}", 1).over(across).alias(f"_cd_{o}") for o, _, _ in spec.leads],
         *[F.sum(f"_tot_{o}").over(earlier).alias(f"_cs_{o}") for o, _ in spec.running_sums],
         *[F.last(f"_lnn_{o}", ignorenulls=True).over(earlier).alias(f"_cp_{o}") for o, _ in spec.last_before],
+        *[F.max(f"_mx_{o}").over(earlier).alias(f"_cm_{o}") for o, _ in spec.max_before],
     )
 
     joined = local.join(carried, [_B, *keys], "inner")
@@ -172,6 +180,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], spec: Scan
         out_cols.append(total.cast(_sum_type(df, col)).alias(out))
     for out, _ in spec.last_before:
         out_cols.append(F.coalesce(F.col(f"_p_{out}"), F.col(f"_cp_{out}")).alias(out))
+    for out, _ in spec.max_before:
+        out_cols.append(F.greatest(F.col(f"_mb_{out}"), F.col(f"_cm_{out}")).alias(out))
     return joined.select(*out_cols)
 
 
@@ -203,6 +213,8 @@ def _window_scan(df: DataFrame, keys: list[str], order: list[Column], spec: Scan
         out.append(F.sum(col).over(frame).cast(summed).alias(name))
     for name, col in spec.last_before:
         out.append(F.last(col, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias(name))
+    for name, col in spec.max_before:
+        out.append(F.max(col).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias(name))
     return df.select(*out)
 
 

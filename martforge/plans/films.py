@@ -494,3 +494,83 @@ SELECT customer_id, rentals, first_rental, last_rental,
        CASE WHEN rentals > 1 THEN idle * (rentals - 1) > span END AS lapsed
 FROM q
 """
+
+
+# ---------------------------------------------------------------------------
+# Copy utilization
+
+
+def film_copy_utilization(films: DataFrame, rentals: DataFrame) -> DataFrame:
+    """Per film, how much of the rental period its copies spent out on rent.
+
+    The period runs from the first to the last rental date of the table.  A
+    rental of a catalog copy is out from its rental date to its return date,
+    or to the period end while it is still out, clipped to the period.
+    Overlapping rentals of one copy (repeats, returns recorded late) count
+    once: each copy's rentals, ordered by start, are merged into busy spans,
+    a new span starting when a rental begins after every earlier one ended.
+    Columns: copies in the catalog, rentals, busy days over all copies (two
+    decimals) and ``utilization``, busy time over copies x period (four
+    decimals, halves away from zero; NULL for an empty period).
+
+    The running "latest end so far" per copy comes from the skew-safe ordered
+    scan, so a copy rented very often still spreads over tasks; spans and
+    films are plain aggregates, and the period bounds are scalar subqueries.
+    """
+    copies = film_copies(films).select("inventory_id", "film_id").distinct()
+    dated = rentals.where(F.col("rental_date").isNotNull())
+    start_of, end_of = dated.agg(F.min("rental_date")).scalar(), dated.agg(F.max("rental_date")).scalar()
+    out = (dated.join(copies, "inventory_id")
+           .select("film_id", "inventory_id", "rental_id", F.col("rental_date").alias("_start"),
+                   F.least(F.coalesce(F.col("return_date"), end_of), end_of).alias("_end")))
+    out = out.withColumn("_end", F.greatest(F.col("_end"), F.col("_start")))
+    order = [F.col("_start").asc(), F.col("rental_id").asc()]
+    scanned = ordered_scan(out, ["inventory_id"], order, ScanSpec(max_before=[("_ended", "_end")]))
+    flagged = scanned.withColumn(
+        "_new", F.when(F.col("_ended").isNull() | (F.col("_start") > F.col("_ended")), 1).otherwise(0))
+    numbered = ordered_scan(flagged, ["inventory_id"], order, ScanSpec(running_sums=[("_span", "_new")]))
+    spans = numbered.groupBy("film_id", "inventory_id", "_span").agg(
+        F.min("_start").alias("_s"), F.max("_end").alias("_e"), F.count(F.lit(1)).alias("_n"))
+    busy = spans.groupBy("film_id").agg(F.sum(seconds_between(F.col("_s"), F.col("_e"))).alias("_busy"),
+                                        F.sum("_n").alias("rentals"))
+    n_copies = copies.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
+    period = seconds_between(start_of, end_of)
+    rows = n_copies.join(busy, "film_id", "left").select(
+        "film_id", "copies", F.coalesce(F.col("rentals"), F.lit(0)).alias("rentals"),
+        F.coalesce(F.col("_busy"), F.lit(0)).alias("_busy"))
+    return rows.select(
+        "film_id", "copies", "rentals", _days(F.col("_busy")).alias("busy_days"),
+        ratio_round_half_up(F.col("_busy"), F.col("copies") * period, 4, 12).alias("utilization"))
+
+
+def film_copy_utilization_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return film_copy_utilization(read_table(spark, data_dir, "films"), read_table(spark, data_dir, "rentals"))
+
+
+FILM_COPY_UTILIZATION_SQL = """
+WITH c AS (SELECT DISTINCT x.inventory_id, film_id FROM (SELECT film_id, unnest(copies) AS x FROM films)),
+p AS (SELECT min(rental_date) AS ps, max(rental_date) AS pe FROM rentals WHERE rental_date IS NOT NULL),
+r AS (
+  SELECT c.film_id, r.inventory_id, r.rental_id, r.rental_date AS s,
+         greatest(least(coalesce(r.return_date, p.pe), p.pe), r.rental_date) AS e
+  FROM rentals r JOIN c ON c.inventory_id = r.inventory_id, p WHERE r.rental_date IS NOT NULL),
+f AS (
+  SELECT *, CASE WHEN max(e) OVER (PARTITION BY inventory_id ORDER BY s, rental_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) IS NULL
+                   OR s > max(e) OVER (PARTITION BY inventory_id ORDER BY s, rental_id
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 1 ELSE 0 END AS n
+  FROM r),
+g AS (SELECT *, sum(n) OVER (PARTITION BY inventory_id ORDER BY s, rental_id ROWS UNBOUNDED PRECEDING) AS span FROM f),
+sp AS (SELECT film_id, inventory_id, span, date_diff('second', min(s), max(e)) AS secs, count(*) AS k
+       FROM g GROUP BY ALL),
+b AS (SELECT film_id, sum(secs) AS busy, sum(k) AS rentals FROM sp GROUP BY film_id),
+nc AS (SELECT film_id, count(*) AS copies FROM c GROUP BY film_id),
+t AS (SELECT nc.film_id, nc.copies, coalesce(b.rentals, 0) AS rentals, coalesce(b.busy, 0) AS busy,
+             date_diff('second', p.ps, p.pe) AS period
+      FROM nc LEFT JOIN b USING (film_id), p)
+SELECT film_id, copies, rentals,
+       CAST(((2 * busy * 100 + 86400) // (2 * 86400)) / 100.0 AS DECIMAL(12,2)) AS busy_days,
+       CASE WHEN copies * period > 0 THEN CAST(((2 * busy * 10000 + copies * period) // (2 * copies * period))
+            / 10000.0 AS DECIMAL(12,4)) END AS utilization
+FROM t
+"""

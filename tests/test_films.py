@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from decimal import Decimal
 
@@ -25,6 +26,7 @@ CASES = [
     ("renter_store_guard", M.renter_store_guard_job, M.RENTER_STORE_GUARD_SQL),
     ("film_feature_rows", M.film_feature_rows_job, M.FILM_FEATURE_ROWS_SQL),
     ("renter_churn_days", M.renter_churn_days_job, M.RENTER_CHURN_DAYS_SQL),
+    ("film_copy_utilization", M.film_copy_utilization_job, M.FILM_COPY_UTILIZATION_SQL),
 ]
 
 
@@ -120,3 +122,25 @@ def test_geography_ids_are_consistent(spark, scratch_dir):
         assert city_ids.setdefault(r.city, r.city_id) == r.city_id
         assert country_ids.setdefault(r.country, r.country_id) == r.country_id
     assert len(set(city_ids.values())) == len(city_ids) and len(set(country_ids.values())) == len(country_ids)
+
+
+def test_film_copy_utilization_merges_overlapping_rentals(spark):
+    # Made-up catalog: film 1 has copies 10 and 11, film 2 has copy 20 that is never rented.
+    films = spark.createDataFrame(
+        [(1, [(10, 1), (11, 1)]), (2, [(20, 1)])],
+        "film_id long, copies array<struct<inventory_id:long, store_id:int>>")
+
+    def d(n):
+        return dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
+
+    rentals = spark.createDataFrame(
+        [(1, d(0), 10, d(4)), (2, d(2), 10, d(6)), (3, d(3), 10, d(5)),  # one span: days 0-6
+         (4, d(8), 10, None),  # open until the period end, day 10
+         (5, d(1), 11, d(2)), (6, d(10), 99, d(11))],  # copy 99 is not in the catalog
+        "rental_id long, rental_date timestamp_ntz, inventory_id long, return_date timestamp_ntz")
+    got = {r.film_id: r for r in M.film_copy_utilization(films, rentals).collect()}
+    # Film 1: copy 10 busy 6 + 2 days, copy 11 busy 1 day, over 2 copies x 10 days.
+    assert (got[1].copies, got[1].rentals, got[1].busy_days, got[1].utilization) == (2, 5, Decimal("9.00"),
+                                                                                      Decimal("0.4500"))
+    assert (got[2].copies, got[2].rentals, got[2].busy_days, got[2].utilization) == (1, 0, Decimal("0.00"),
+                                                                                      Decimal("0.0000"))

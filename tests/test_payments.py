@@ -97,7 +97,8 @@ def test_bucketed_scan_equals_window_scan(spark, folder, keys):
     df = read_table(spark, folder, "payments")
     spec = ScanSpec(row_number="rn", lags=[("prev_amount", "amount", Decimal("0.00"))],
                     leads=[("next_id", "payment_id", F.col("payment_id") * -1)],
-                    running_sums=[("running", "amount")], last_before=[("last_rental", "rental_id")])
+                    running_sums=[("running", "amount")], last_before=[("last_rental", "rental_id")],
+                    max_before=[("max_amount_before", "amount")])
     by_window = ordered_scan(df, keys, P.payment_order(), spec)
     bucketed = ordered_scan(df, keys, P.payment_order(), spec, buckets=16, window_rows=0)
     assert by_window.schema == bucketed.schema
