@@ -81,7 +81,7 @@ def sketcher(bands: int, band_rows: int) -> Callable[[Iterator[pa.RecordBatch]],
         for batch in batches:
             for first, end, data, offsets in chunks(batch.column("text")):
                 starts, ends, word_offsets = words(data, offsets)
-                shingle, row = shingles(word_hashes(data, starts, ends), word_offsets)
+                shingle, row, _ = shingles(word_hashes(data, starts, ends), word_offsets)
                 times = signatures(*multisets(row, shingle), end - first, bands * band_rows)
                 keys = band_keys(times, bands, band_rows)
                 lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.ravel())
@@ -99,7 +99,7 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(len(batch))
         for first, end, data, offsets in chunks(batch.column("text")):
             starts, ends, word_offsets = words(data, offsets)
-            shingle, row = shingles(word_hashes(data, starts, ends), word_offsets)
+            shingle, row, _ = shingles(word_hashes(data, starts, ends), word_offsets)
             bounds = np.searchsorted(row, np.arange(end - first + 1))
             for k in range(end - first):
                 own = np.unique(shingle[bounds[k]:bounds[k + 1]], return_counts=True)

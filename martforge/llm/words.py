@@ -42,9 +42,14 @@ def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int
         first = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the number of words before each row (with the total at the end)."""
-    inner = ~((data == 32) | ((data >= 9) & (data <= 13)))
+def words(data: np.ndarray, offsets: np.ndarray,
+          inner: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the number of words before each row (with the total at the end).
+
+    ``inner`` marks the bytes that belong to words; by default all but ASCII white space.
+    """
+    if inner is None:
+        inner = ~((data == 32) | ((data >= 9) & (data <= 13)))
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     begins, ends = inner.copy(), inner.copy()
@@ -66,8 +71,9 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
                + lengths.astype(np.uint64))
 
 
-def shingles(hashes: np.ndarray, word_offsets: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of ``size`` consecutive words, and the row of each.
+def shingles(hashes: np.ndarray, word_offsets: np.ndarray,
+             size: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of ``size`` consecutive words, the row of each and the number of its first word.
 
     A row with fewer words has one shingle of all its words; a row without
     words has none.
@@ -80,4 +86,4 @@ def shingles(hashes: np.ndarray, word_offsets: np.ndarray, size: int = 5) -> tup
     for k in range(size):
         total += np.where(place + k < counts[row], padded[k:k + len(hashes)], _U(0)) * _PLACES[k + 1]
     full = place <= np.maximum(counts[row] - size, 0)
-    return mix(total[full]), row[full]
+    return mix(total[full]), row[full], np.flatnonzero(full)
