@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 600_000
 _U = np.uint64
 _PLACES = np.random.default_rng(7).integers(0, 2**63, 4096, dtype=np.uint64) * _U(2) + _U(1)
 
