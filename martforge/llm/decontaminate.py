@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.shared import FILTER_BITS, with_location, without_rows
+from martforge.llm.shared import FILTER_BITS, stored, with_location, without_rows
 from martforge.llm.words import chunks, mix, shingles, word_hashes, words
 from martforge.sources.tables import read_tables
 
@@ -151,6 +151,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
+    docs = stored(docs)
     return without_rows(docs, contaminated(docs, benchmark).select("location").distinct())
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.shared import id_order, key_filter, maybe_in, shared_folder, with_location, without_rows
+from martforge.llm.shared import id_order, key_filter, maybe_in, shared_folder, stored, with_location, without_rows
 from martforge.sources.tables import read_table
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -86,6 +86,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without exact copies: of equal texts, the row with the smallest id stays."""
+    docs = stored(docs)
     copies = exact_copies(docs, id_col, text_col).filter("not kept")
     return without_rows(docs, copies.select("location"))
 

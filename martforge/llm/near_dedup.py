@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm.components import components
-from martforge.llm.shared import id_order, key_filter, maybe_in, with_location, without_rows, written
+from martforge.llm.shared import id_order, key_filter, maybe_in, stored, with_location, without_rows, written
 from martforge.llm.words import chunks, mix, shingles, word_hashes, words
 from martforge.sources.tables import read_table
 
@@ -215,6 +215,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near duplicates: of each class, the row with the smallest id stays."""
+    docs = stored(docs)
     dropped = near_duplicates(docs, id_col, text_col).filter("not kept")
     return without_rows(docs, dropped.select("location"))
 

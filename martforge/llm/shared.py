@@ -32,18 +32,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored(docs: DataFrame) -> DataFrame:
+    """``docs`` itself if its rows come straight from Parquet files, else a copy written to the shared folder."""
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return written(docs, "documents")
+    return docs
+
+
 def with_location(docs: DataFrame, column: str) -> DataFrame:
     """Add ``column``: the file and row number where each row is stored.
 
-    The location tells apart rows that repeat each other in every column. Rows
-    that do not come straight from Parquet files are written to the shared
-    folder first.
+    The location tells apart rows that repeat each other in every column. To
+    find the same locations twice, pass rows that are :func:`stored`.
     """
     location = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    try:
-        return docs.select("*", location.alias(column))
-    except AnalysisException:
-        return written(docs, "documents").select("*", location.alias(column))
+    return stored(docs).select("*", location.alias(column))
 
 
 def _bit(key: Column) -> Column:
@@ -78,11 +83,11 @@ def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
     Only rows that may have to go are shuffled; the rest stay where they are read.
     """
-    located = with_location(docs, "row_location")
-    marked = maybe_in(located, F.col("row_location"), key_filter(dropped, F.col("location")), "may_go")
-    stay = marked.filter(~F.col("may_go"))
-    checked = marked.filter("may_go").join(dropped, F.col("row_location") == F.col("location"), "left_anti")
-    return stay.unionByName(checked).drop("row_location", "may_go")
+    place, may_go = "_row_location", "_may_go"
+    gone = dropped.select(F.col("location").alias("_gone"))
+    marked = maybe_in(with_location(docs, place), F.col(place), key_filter(gone, F.col("_gone")), may_go)
+    checked = marked.filter(F.col(may_go)).join(gone, F.col(place) == F.col("_gone"), "left_anti")
+    return marked.filter(~F.col(may_go)).unionByName(checked).drop(place, may_go)
 
 
 def id_order(id_col: str, location: str) -> Column:
