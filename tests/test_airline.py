@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, odd_dir
+from table_checks import assert_same_rows, data_dir, odd_dir
 from martforge.plans import airline as A
 
 CASES = [

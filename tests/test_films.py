@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, odd_dir
+from table_checks import assert_same_rows, data_dir, odd_dir
 from martforge.functions import initcap_words
 from martforge.operators.quality import RuleViolation
 from martforge.plans import films as M

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, odd_dir
+from table_checks import assert_same_rows, data_dir, odd_dir
 from martforge.operators.quality import RuleViolation, check_violations, duplicate_keys, orphans, \
     primary_key_violations
 from martforge.plans import integrity as I

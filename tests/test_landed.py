@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, odd_dir
+from table_checks import assert_same_rows, data_dir, odd_dir
 from martforge.functions import AGE_BANDS
 from martforge.plans import hr as H
 from martforge.plans import marketing as K

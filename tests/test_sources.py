@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck_for, odd_dir
+from table_checks import assert_same_rows, data_dir, duck_for, odd_dir
 from martforge.operators.changes import apply_change_batch, rows_from_arrays
 from martforge.plans import airline as A
 from martforge.plans import payments as P

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, odd_dir
+from table_checks import assert_same_rows, data_dir, odd_dir
 from martforge.plans import marketing as K
 from martforge.plans import salary as S
 from martforge.sources import read_table
