@@ -117,5 +117,6 @@ def like_column(value: Column, pattern: Column) -> Column:
     """``value LIKE pattern`` where the pattern comes from each row.
 
     ``%`` matches any run and ``_`` one character; matching is case-sensitive.
+    A backslash stands for itself.
     """
-    return F.like(value, pattern)
+    return F.like(value, F.replace(pattern, F.lit("\\"), F.lit("\\\\")))

@@ -250,7 +250,8 @@ def normalize(parsed: DataFrame) -> dict[str, DataFrame]:
     emp = employees(parsed)
     emp_ids = assign_surrogate_keys(emp, PERSON_KEY, "emp_id")
     by_person = person.select("person_id", *PERSON_KEY)
-    managers = person.select(F.col("person_id").alias("manager_person_id"), _full_name().alias("_mgr"))
+    # the sheet names managers only; of namesakes the person with the smallest id is taken
+    managers = person.groupBy(_full_name().alias("_mgr")).agg(F.min("person_id").alias("manager_person_id"))
     pos_keys = pos.select("position_id", F.col("title").alias("position"), "department")
     employee = (join_on_key(join_on_key(join_on_key(emp, emp_ids, PERSON_KEY), by_person, PERSON_KEY),
                             pos_keys, POSITION_KEY, "left")

@@ -33,10 +33,9 @@ def payment_order() -> list:
 
 def _on_days(payments: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Payments whose calendar date lies in [start, end], as a pushed timestamp range."""
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-    return payments.where((F.col("payment_date") >= F.lit(lo).cast("timestamp_ntz"))
-                          & (F.col("payment_date") < F.lit(hi).cast("timestamp_ntz")))
+    # as text, since a Python datetime would be read in the local time zone
+    lo, hi = (F.lit(str(day)).cast("timestamp_ntz") for day in (start, end + dt.timedelta(days=1)))
+    return payments.where((F.col("payment_date") >= lo) & (F.col("payment_date") < hi))
 
 
 # ---------------------------------------------------------------------------

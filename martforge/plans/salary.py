@@ -111,30 +111,15 @@ def _versions(applied: DataFrame) -> DataFrame:
         F.col("effective_date").alias("v_date"), F.col("seq").alias("v_from"), F.col("next_seq").alias("v_to"))
 
 
-# Employees whose inserts x order versions stay under this bound are answered
-# with a range join inside the employee; larger ones with the stabbing query.
-PAIR_LIMIT = 1_000_000
-
-
-def _prior_by_range_join(inserts: DataFrame, versions: DataFrame) -> DataFrame:
-    """The best prior version per insert by pairing each insert with its employee's versions."""
-    cond = ((F.col("emp_id") == F.col("v_emp")) & (F.col("v_from") < F.col("seq"))
-            & (F.col("v_to").isNull() | (F.col("v_to") > F.col("seq")))
-            & (F.col("v_date") < F.col("effective_date")))
-    pairs = inserts.select("seq", "emp_id", "effective_date").join(versions, cond)
-    best = pairs.groupBy("seq").agg(F.max(F.struct("v_date", "v_order", "v_salary")).alias("_b"))
-    return best.select("seq", F.col("_b.v_salary").alias("prior_salary"))
-
-
 def _prior_by_stabbing(inserts: DataFrame, versions: DataFrame) -> DataFrame:
-    """The same answer without pairs: a segment-tree stabbing query over seq positions.
+    """The best prior version per insert, by a segment-tree stabbing query over seq positions.
 
     A version written at ``v_from`` and replaced at ``v_to`` is live for the
     inserts with ``v_from < seq < v_to``: the interval ``[v_from + 1, v_to - 1]``
     of seq positions, open-ended versions reaching the last insert.  Positions
     are shifted so that the first insert is at 1.
     """
-    span = inserts.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    span = inserts.agg(F.coalesce(F.min("seq"), F.lit(0)).alias("lo"), F.coalesce(F.max("seq"), F.lit(0)).alias("hi")).first()
     first, last = span["lo"], span["hi"]
 
     def pos(c: F.Column) -> F.Column:
@@ -152,33 +137,16 @@ def _prior_by_stabbing(inserts: DataFrame, versions: DataFrame) -> DataFrame:
     return best.select(F.col("point_id").alias("seq"), F.col("payload").alias("prior_salary"))
 
 
-def previous_in_effect(inserts: DataFrame, versions: DataFrame, pair_limit: int = PAIR_LIMIT) -> DataFrame:
+def previous_in_effect(inserts: DataFrame, versions: DataFrame) -> DataFrame:
     """For each insert, the salary of the employee's order in effect before its date.
 
     Among the employee's order versions live just before the insert's seq,
     the one with the latest effective date strictly before the new date, ties
     going to the largest order id.  Returns (seq, prior_salary, _has_prior);
-    inserts with no such order get no row.
-
-    Both ways of answering are exact.  Per employee, inserts x versions is
-    counted with two aggregates; employees at or under ``pair_limit`` use the
-    range join, whose largest task is then bounded, and the others the
-    stabbing query, whose work is (inserts + versions) x log(seq span).  The
-    second branch runs only when some employee is over the limit.
+    inserts with no such order get no row.  The work is (inserts + versions) x
+    log(seq span), however many orders one employee has.
     """
-    n_ins = inserts.groupBy(F.col("emp_id").alias("_e")).agg(F.count(F.lit(1)).alias("_ni"))
-    n_ver = versions.groupBy(F.col("v_emp").alias("_e")).agg(F.count(F.lit(1)).alias("_nv"))
-    hot = (n_ins.join(n_ver, "_e").where(F.col("_ni") * F.col("_nv") > F.lit(pair_limit))
-           .select(F.col("_e").alias("emp_id")))
-    if hot.isEmpty():
-        prior = _prior_by_range_join(inserts, versions)
-    else:
-        cold = _prior_by_range_join(inserts.join(hot, "emp_id", "left_anti"),
-                                    versions.join(hot.withColumnRenamed("emp_id", "v_emp"), "v_emp", "left_anti"))
-        hot_prior = _prior_by_stabbing(inserts.join(hot, "emp_id", "left_semi"),
-                                       versions.join(hot.withColumnRenamed("emp_id", "v_emp"), "v_emp", "left_semi"))
-        prior = cold.unionByName(hot_prior)
-    return prior.withColumn("_has_prior", F.lit(True))
+    return _prior_by_stabbing(inserts, versions).withColumn("_has_prior", F.lit(True))
 
 
 def audit_rows(result: FeedResult) -> DataFrame:

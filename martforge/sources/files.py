@@ -39,15 +39,14 @@ def load_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str
         # The header is the first line of each file; its text equals the column names.
         names = sep.join(f.name for f in schema.fields)
         lines = lines.where(F.regexp_replace(F.col("line"), "^\ufeff", "") != F.lit(names))
-    fields = split_delimited(F.col("line"), sep)
-    # get() is NULL past the end of a short line, which is then malformed anyway.
+    fields = split_delimited(F.col("line"), len(schema.fields), sep)
     typed = [F.get(fields, i).try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
     bad_cast = None
     for i, f in enumerate(schema.fields):
         test = F.get(fields, i).isNotNull() & F.get(fields, i).try_cast(f.dataType).isNull()
         bad_cast = test if bad_cast is None else bad_cast | test
-    parsed = lines.select("source", "line", F.size(fields).alias("_n"), bad_cast.alias("_bad"), *typed)
-    malformed = (F.col("_n") != len(schema.fields)) | F.col("_bad")
+    parsed = lines.select("source", "line", fields.isNull().alias("_short"), bad_cast.alias("_bad"), *typed)
+    malformed = F.col("_short") | F.col("_bad")
     good = parsed.where(~malformed).select(*[f.name for f in schema.fields])
     bad = parsed.where(malformed).select("source", "line")
     return good, bad

@@ -16,8 +16,6 @@ Three kinds of file are understood:
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +24,6 @@ CLIENT_COLUMNS = ["client_id", "client_firstname", "client_lastname", "client_em
 STAFF_SHEET_COLUMNS = ["full_name", "dob", "email", "home_address", "position", "department",
                        "department_address", "manager_name", "period", "salary"]
 
-# Outside double quotes: followed by an even number of quote characters.
-_OUTSIDE_QUOTES = r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _WHOLE_NUMBER = r"^[0-9]+$"
 _STRICT_DATE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
 DATE_FORMAT = "dd.MM.yyyy"
@@ -43,38 +39,32 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
 
 
-def _unquote(field: Column) -> Column:
-    quoted = field.rlike(r'^".*"$')
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    value = F.when(quoted, inner).otherwise(field)
-    return F.when(value != "", value)
-
-
-def split_delimited(line: Column, sep: str = ",") -> Column:
-    """Fields of a delimited line, honouring double quotes; empty fields are NULL.
+def split_delimited(line: Column, count: int, sep: str = ",") -> Column:
+    """The ``count`` fields of a delimited line as an array; NULL if the line has another number of fields.
 
-    The line is split at every separator followed by an even number of quote
-    characters, i.e. one outside quotes; quoted fields lose their quotes and a
-    doubled quote inside them stands for one quote.
+    Separators inside double quotes belong to the field, and a doubled quote
+    there stands for one quote. Empty fields are NULL.
     """
-    pattern = re.escape(sep) + _OUTSIDE_QUOTES
-    return F.transform(F.split(line, pattern, -1), _unquote)
-
-
-def split_csv(line: Column) -> Column:
-    """Fields of a comma-separated line (see :func:`split_delimited`)."""
-    return split_delimited(line, ",")
+    names = [f"f{i}" for i in range(count)]
+    schema = ", ".join(f"{name} string" for name in [*names, "malformed"])
+    # the limit that the CSV parser sets on the length of a field does not apply
+    options = {"sep": sep, "quote": '"', "escape": '"', "maxCharsPerColumn": "-1", "mode": "PERMISSIVE",
+               "columnNameOfCorruptRecord": "malformed"}
+    row = F.from_csv(line, schema, options)
+    fields = F.array(*[F.nullif(row[name], F.lit("")) for name in names])
+    return F.when((line != "") & row["malformed"].isNull(), fields)
 
 
 def client_lines(landed: DataFrame) -> DataFrame:
     """Data lines of the clients files split into fields.
 
-    Columns: source, line_no, line, fields (array), n_fields, client_id (the
+    Columns: source, line_no, line, fields (array), n_fields (0 if the line is
+    malformed), client_id (the
     first field as a whole number, NULL otherwise).
     """
     lines = data_lines(landed, "clients-").select("source", "line_no", "line",
-                                                  split_csv(F.col("line")).alias("fields"))
-    return lines.select("source", "line_no", "line", "fields", F.size("fields").alias("n_fields"),
+                                                  split_delimited(F.col("line"), len(CLIENT_COLUMNS)).alias("fields"))
+    return lines.select("source", "line_no", "line", "fields", F.coalesce(F.size("fields"), F.lit(0)).alias("n_fields"),
                         whole_number(F.get(F.col("fields"), 0)).alias("client_id"))
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, data_dir, odd_dir
@@ -84,8 +86,7 @@ def test_ordered_scan_splits_a_hot_key(spark):
     rows = [(i, 1 if i % 10 else 2, "1.00", t + dt.timedelta(minutes=i // 3)) for i in range(3000)]
     df = _payments(spark, rows)
     got = ordered_scan(df, ["customer_id"], P.payment_order(), ScanSpec(row_number="rn", lags=[("p", "payment_id",
-                                                                                                -1)]), buckets=16,
-                       window_rows=0)
+                                                                                                -1)]), buckets=16)
     rows = sorted(got.where("customer_id = 1").collect(), key=lambda r: r.payment_id)
     assert [r.rn for r in rows] == list(range(1, len(rows) + 1))
     assert [r.p for r in rows] == [-1] + [r.payment_id for r in rows[:-1]]
@@ -99,9 +100,15 @@ def test_bucketed_scan_equals_window_scan(spark, folder, keys):
                     leads=[("next_id", "payment_id", F.col("payment_id") * -1)],
                     running_sums=[("running", "amount")], last_before=[("last_rental", "rental_id")],
                     max_before=[("max_amount_before", "amount")])
-    by_window = ordered_scan(df, keys, P.payment_order(), spec)
-    bucketed = ordered_scan(df, keys, P.payment_order(), spec, buckets=16, window_rows=0)
-    assert by_window.schema == bucketed.schema
+    w = Window.partitionBy(*keys).orderBy(*P.payment_order())
+    before, upto = w.rowsBetween(Window.unboundedPreceding, -1), w.rowsBetween(Window.unboundedPreceding, 0)
+    first, last = F.row_number().over(w) == 1, F.lead(F.lit(1)).over(w).isNull()
+    by_window = df.select(
+        "*", F.row_number().over(w).cast("long"),
+        F.when(first, F.lit(Decimal("0.00"))).otherwise(F.lag("amount").over(w)),
+        F.when(last, F.col("payment_id") * -1).otherwise(F.lead("payment_id").over(w)), F.sum("amount").over(upto),
+        F.last("rental_id", ignorenulls=True).over(before), F.max("amount").over(before))
+    bucketed = ordered_scan(df, keys, P.payment_order(), spec, buckets=16)
     assert sorted(map(tuple, by_window.collect())) == sorted(map(tuple, bucketed.collect()))
 
 
@@ -110,3 +117,16 @@ def test_every_nth_payment_empty_when_too_few(spark):
     df = _payments(spark, [(i, 1, "1.00", t) for i in range(5)])
     assert P.every_nth_payment(df, n=100).count() == 0
     assert [r.payment_id for r in P.every_nth_payment(df, n=2).orderBy("number").collect()] == [1, 3]
+
+
+def test_days_do_not_depend_on_the_local_time_zone(spark, monkeypatch):
+    t = dt.datetime(2025, 8, 1, 0, 30)
+    df = _payments(spark, [(1, 1, "1.00", t), (2, 1, "1.00", dt.datetime(2025, 9, 1, 1))])
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        kept = P._on_days(df, dt.date(2025, 8, 1), dt.date(2025, 8, 31)).select("payment_id").collect()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert [r.payment_id for r in kept] == [1]

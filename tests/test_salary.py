@@ -196,16 +196,13 @@ def test_salary_as_of_ignores_later_commits_and_future_dates(spark):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_order_in_effect_is_the_same_by_join_and_by_stabbing(spark, folder):
+def test_order_in_effect_equals_a_range_join(spark, folder):
     result = S.apply_feed(read_table(spark, folder, "salary_changes"))
     inserts = result.applied.where(F.col("op") == "INSERT")
     versions = S._versions(result.applied)
-
-    def answer(limit):
-        return sorted(tuple(r) for r in S.previous_in_effect(inserts, versions, pair_limit=limit).collect())
-
-    by_join = answer(10 ** 12)
-    assert by_join
-    # 0 sends every employee to the stabbing query; 20 splits them between the two.
-    assert answer(0) == by_join
-    assert answer(20) == by_join
+    live = ((F.col("emp_id") == F.col("v_emp")) & (F.col("v_from") < F.col("seq"))
+            & (F.col("v_to").isNull() | (F.col("v_to") > F.col("seq"))) & (F.col("v_date") < F.col("effective_date")))
+    by_join = (inserts.select("seq", "emp_id", "effective_date").join(versions, live).groupBy("seq")
+               .agg(F.max(F.struct("v_date", "v_order", "v_salary")).alias("best")).select("seq", "best.v_salary"))
+    got = S.previous_in_effect(inserts, versions).select("seq", "prior_salary")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, by_join.collect()))
