@@ -87,14 +87,14 @@ def label_model(votes: np.ndarray, recorded: np.ndarray, passes: int = 10) -> np
     another language. Voters that fire together more often than their classes
     explain share their weight.
     """
-    votes = votes.astype(float)
-    stated = np.where(recorded > 0, 1.0, -1.0) * np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY))
+    votes = votes.astype(np.float32, copy=False)
+    stated = (np.where(recorded > 0, 1, -1) * np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY))).astype(np.float32)
     truth = 1 / (1 + np.exp(-stated))
     for _ in range(passes):
         # rates start from those of an average voter, so that a few hits prove little
         fires = [(t @ votes + votes.mean(0)) / (t.sum() + 1) for t in (1 - truth, truth)]
-        rest = votes - np.outer(truth, fires[1]) - np.outer(1 - truth, fires[0])
-        deviation = np.sqrt((rest**2).mean(0)) + 1e-9
+        rest = votes - np.column_stack([1 - truth, truth]) @ np.array(fires)
+        deviation = np.sqrt(np.einsum("ij,ij->j", rest, rest) / len(rest)) + 1e-9
         alike = np.clip(rest.T @ rest / len(rest) / np.outer(deviation, deviation), 0, 1)
         own = 1 / np.maximum((alike * (alike > 0.1)).sum(0), 1)
         truth = 1 / (1 + np.exp(-np.clip(stated + votes @ (own * np.log(fires[1] / fires[0])), -30, 30)))
@@ -103,10 +103,10 @@ def label_model(votes: np.ndarray, recorded: np.ndarray, passes: int = 10) -> np
 
 def fit_linear(votes: np.ndarray, truth: np.ndarray, passes: int = 400, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
     """Logistic regression on probabilities, by gradient steps with momentum."""
-    data = np.column_stack([votes, np.ones(len(votes))]).astype(float)
-    weights = np.zeros(data.shape[1])
+    data = np.column_stack([votes, np.ones(len(votes), np.float32)])
+    weights = np.zeros(data.shape[1], np.float32)
     weights[-1] = np.log((truth.mean() + 1e-4) / (1 - truth.mean() + 1e-4))
-    speed, rate = np.zeros_like(weights), 4 / max((data**2).sum(1).mean(), 1)
+    speed, rate = np.zeros_like(weights), 4 / max(np.einsum("ij,ij->", data, data) / len(data), 1)
     for _ in range(passes):
         slope = data.T @ (1 / (1 + np.exp(-data @ weights)) - truth) / len(data)
         slope[:-1] += penalty * weights[:-1]
