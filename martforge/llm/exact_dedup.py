@@ -34,6 +34,8 @@ def fold_into_state(spark: SparkSession, feed: str, state: str) -> DataFrame:
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # each store would otherwise reserve megabytes of disk for its logs, whatever it holds
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     rows = session.readStream.schema(spark.read.parquet(feed).schema).parquet(feed)
     seen = rows.groupBy("digest").agg(F.min("copy").alias("first"), F.count("*").alias("copies"))
