@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.components import components
@@ -115,7 +115,7 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["centre", "node", "similarity"]).filter(keep)
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of ``centre`` and ``node`` with their similarity, computed on the full texts.
 
     A centre with many partners is handed out once for each part of its
@@ -133,41 +133,33 @@ def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
 
 
 def links(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Confirmed links among texts that share a bucket (columns ``bucket`` and ``node``).
+    """Confirmed links among texts that share a bucket (columns ``node``, ``bucket`` and its ``size``).
 
     A text is central if its buckets are large: an original shares more bands
     with its copies than they share with each other. Texts that match no
-    centre meet twice as many centres in the next pass, so the number of passes
-    grows with the logarithm of the largest bucket of unlike texts.
+    centre meet eight times as many centres in the next pass, so the number of
+    passes grows with the logarithm of the largest bucket of unlike texts.
     """
+    weight = buckets.groupBy("node").agg(F.sum("size").alias("weight"))
+    waiting = written(buckets.join(weight, "node").select("bucket", F.struct("weight", "node").alias("member")), "waiting")
     found, centres = None, 1
     while True:
-        sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-        open_rows = buckets.join(sizes, "bucket")
-        weight = open_rows.groupBy("node").agg(F.sum("size").alias("weight"))
-        ranked = written(open_rows.join(weight, "node").select("bucket", "node", "weight"), "buckets")
-        if ranked.isEmpty():
+        # stored, so that the join below sees the sizes of both sides and can split a large bucket
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("member")))
+        heads = written(waiting.withColumn("place", place).filter(F.col("place") <= centres)
+                        .select("bucket", F.col("member").alias("head")), "heads")
+        met = (waiting.join(heads, "bucket").filter(F.col("member") < F.col("head"))
+               .select("bucket", "member", F.col("head.node").alias("centre"), F.col("member.node").alias("node")))
+        near = confirmed(met.select("centre", "node").distinct(), texts).filter(F.col("similarity") >= similarity)
+        near = written(near, "near")
+        found = near if found is None else found.unionByName(near)
+        # a text that is no centre itself has met all centres of its bucket
+        waiting = written(met.join(near, ["centre", "node"], "left").groupBy("bucket", "member")
+                          .agg(F.count("*").alias("met"), F.count("similarity").alias("matched"))
+                          .filter((F.col("met") == centres) & (F.col("matched") == 0)).select("bucket", "member"), "waiting")
+        if waiting.groupBy("bucket").count().filter("count > 1").isEmpty():
             return found
-        order = F.struct("weight", "node")
-        if centres == 1:
-            heads = ranked.groupBy("bucket").agg(F.max(order).alias("head")).select("bucket", "head")
-        else:
-            from pyspark.sql import Window
-
-            place = F.row_number().over(Window.partitionBy("bucket").orderBy(order.desc()))
-            heads = (ranked.select("bucket", order.alias("head"), place.alias("place"))
-                     .filter(F.col("place") <= centres).select("bucket", "head"))
-        met = (ranked.join(heads, "bucket").filter(order < F.col("head"))
-               .select("bucket", F.col("head.node").alias("centre"), "node"))
-        pairs = met.select("centre", "node").distinct()
-        if found is not None:
-            pairs = pairs.join(found.select("centre", "node"), ["centre", "node"], "left_anti")
-        new = written(confirmed(pairs, texts, similarity), "compared")
-        found = new if found is None else found.unionByName(new)
-        matched = met.join(found.filter(F.col("similarity") >= similarity), ["centre", "node"]).select("bucket", "node")
-        done = matched.unionByName(heads.select("bucket", F.col("head.node").alias("node"))).distinct()
-        buckets = ranked.select("bucket", "node").join(done, ["bucket", "node"], "left_anti")
-        centres *= 2
+        centres *= 8
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY,
@@ -193,19 +185,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     firsts = sketches.groupBy("node").agg(F.min("copy").alias("copy"))
     distinct = sketches.join(firsts, ["node", "copy"], "left_semi")
     buckets = distinct.select("node", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1").select("bucket")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     buckets = written(buckets.join(shared, "bucket"), "buckets")
     wanted = buckets.select("node").distinct()
     texts = (maybe_in(located, F.unhex(F.md5("text")), key_filter(wanted, F.col("node")), "wanted").filter("wanted")
              .select("id", "location", "text", F.unhex(F.md5("text")).alias("node")))
     texts = written(texts.withColumn("copy", id_order("id", "location")).join(firsts, ["node", "copy"], "left_semi")
                     .select("node", "text"), "texts")
-    linked = links(buckets, texts, similarity)
-    classes = firsts.select("node", F.col("node").alias("label"))
-    if linked is not None:
-        near = linked.filter(F.col("similarity") >= similarity)
-        found = components(near.select(F.col("centre").alias("a"), F.col("node").alias("b")))
-        classes = firsts.select("node").join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+    near = links(buckets, texts, similarity)
+    found = components(near.select(F.col("centre").alias("a"), F.col("node").alias("b")))
+    classes = firsts.select("node").join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
     labelled = sketches.select("node", "copy").join(classes, "node")
     keepers = labelled.groupBy("label").agg(F.min("copy").alias("first"), F.count("*").alias("class_size"))
     return (labelled.join(keepers, "label")
