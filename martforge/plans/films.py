@@ -365,8 +365,8 @@ SELECT NULL, 'NEW RELEASE', 2025, 0.99, 133, 2.2
 # Renters whose home store holds no copies
 
 
-def renter_store_guard(renters: DataFrame, films: DataFrame) -> DataFrame:
-    """Accept or reject renters by ``store_id NOT IN (stores holding copies)``.
+def judged_renters(renters: DataFrame, films: DataFrame) -> DataFrame:
+    """Renters with ``accepted``: false by ``store_id NOT IN (stores holding copies)``.
 
     Three-valued logic: a renter is rejected when its store id is known,
     matches no store of the lookup and the lookup holds no NULL, or when the
@@ -378,26 +378,31 @@ def renter_store_guard(renters: DataFrame, films: DataFrame) -> DataFrame:
     has_null = stores.agg(F.max(F.col("store_id").isNull())).scalar()
     known = stores.where(F.col("store_id").isNotNull()).distinct().select(
         F.col("store_id").alias("_store"), F.lit(True).alias("_hit"))
-    rows = renters.select("customer_id", "store_id").join(known, F.col("store_id") == F.col("_store"), "left")
+    rows = renters.join(known, F.col("store_id") == F.col("_store"), "left")
     rejected = (n_stores == 0) | (F.col("store_id").isNotNull() & F.col("_hit").isNull()
                                   & ~F.coalesce(has_null, F.lit(False)))
-    return rows.select("customer_id", "store_id", (~rejected).alias("accepted"))
+    return rows.select(*renters.columns, (~rejected).alias("accepted"))
+
+
+def renter_store_guard(renters: DataFrame, films: DataFrame) -> DataFrame:
+    """The verdict on every renter: ``customer_id``, ``store_id`` and ``accepted``."""
+    return judged_renters(renters.select("customer_id", "store_id"), films)
 
 
 def guard_renters(renters: DataFrame, films: DataFrame, root: str | None = None,
                   strict: bool = False) -> DataFrame:
     """Write accepted renters and, apart, rejected ones; strict mode fails on any reject."""
-    verdict = renter_store_guard(renters, films)
+    judged = judged_renters(renters, films)
     if strict:
-        fail_if_any(verdict.where(~F.col("accepted")), "renters with a store that holds no copies")
-    tagged = renters.join(verdict.select("customer_id", "accepted"), "customer_id")
-    publish(tagged.where("accepted").drop("accepted"), "renters_accepted", root)
-    publish(tagged.where("NOT accepted").drop("accepted"), "renters_rejected", root)
-    return verdict
+        fail_if_any(judged.where(~F.col("accepted")), "renters with a store that holds no copies")
+    publish(judged.where("accepted").drop("accepted"), "renters_accepted", root)
+    publish(judged.where("NOT accepted").drop("accepted"), "renters_rejected", root)
+    return judged.select("customer_id", "store_id", "accepted")
 
 
 def renter_store_guard_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return renter_store_guard(read_table(spark, data_dir, "renters"), read_table(spark, data_dir, "films"))
+    """Store accepted and rejected renters apart; return the verdicts."""
+    return guard_renters(read_table(spark, data_dir, "renters"), read_table(spark, data_dir, "films"))
 
 
 RENTER_STORE_GUARD_SQL = """

@@ -61,7 +61,8 @@ def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def foreign_key_orphans_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return foreign_key_orphans(_tables(spark, data_dir))
+    """Report orphan values and store the rows that hold them apart."""
+    return quarantine_orphans(_tables(spark, data_dir))
 
 
 def quarantine_orphans(tables: dict[str, DataFrame], root: str | None = None, strict: bool = False) -> DataFrame:
@@ -151,7 +152,8 @@ def required_column_nulls(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def required_column_nulls_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return required_column_nulls({t: read_table(spark, data_dir, t) for t in ("salary_changes", "films")})
+    """Count NULLs in required columns and store the rows that hold them apart."""
+    return quarantine_null_rows({t: read_table(spark, data_dir, t) for t in ("salary_changes", "films")})
 
 
 def quarantine_null_rows(tables: dict[str, DataFrame], root: str | None = None, strict: bool = False) -> DataFrame:

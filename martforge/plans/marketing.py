@@ -71,7 +71,8 @@ def client_csv_load(landed: DataFrame) -> DataFrame:
 
 
 def client_csv_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return client_csv_load(read_table(spark, data_dir, "landed_lines"))
+    """Store the clients table and the quarantined lines; return the clients."""
+    return store_clients(read_table(spark, data_dir, "landed_lines"))
 
 
 def store_clients(landed: DataFrame, root: str | None = None, strict: bool = False) -> DataFrame:
@@ -139,7 +140,8 @@ def client_age_backfill(landed: DataFrame) -> DataFrame:
 
 
 def client_age_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return client_age_backfill(read_table(spark, data_dir, "landed_lines"))
+    """Store the clients with their ages and the rejected staging ids; return the clients."""
+    return store_backfilled_clients(read_table(spark, data_dir, "landed_lines"))
 
 
 def client_age_mismatches(clients_with_age: DataFrame, landed: DataFrame) -> DataFrame:

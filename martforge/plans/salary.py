@@ -191,7 +191,8 @@ def salary_current(feed: DataFrame) -> DataFrame:
 
 
 def salary_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return salary_current(read_table(spark, data_dir, "salary_changes"))
+    """Store the current and the history table; return the current one."""
+    return publish_history_pair(read_table(spark, data_dir, "salary_changes"))[0]
 
 
 def salary_as_of(feed: DataFrame, on: dt.date) -> DataFrame:

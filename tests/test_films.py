@@ -14,6 +14,7 @@ from martforge.functions import initcap_words
 from martforge.operators.quality import RuleViolation
 from martforge.plans import films as M
 from martforge.sources import read_table
+from martforge.sources.stored import read_stored
 
 CASES = [
     ("feature_rentals_per_customer", M.feature_rentals_per_customer_job, M.FEATURE_RENTALS_PER_CUSTOMER_SQL),
@@ -144,3 +145,16 @@ def test_film_copy_utilization_merges_overlapping_rentals(spark):
                                                                                       Decimal("0.4500"))
     assert (got[2].copies, got[2].rentals, got[2].busy_days, got[2].utilization) == (1, 0, Decimal("0.00"),
                                                                                       Decimal("0.0000"))
+
+
+def test_renters_are_stored_by_verdict(spark, scratch_dir):
+    renters = spark.createDataFrame([(1, 1, "a"), (1, 1, "b"), (2, 9, "c"), (3, None, "d"), (None, 9, "e")],
+                                    "customer_id int, store_id int, name string")
+    films = read_table(spark, data_dir(), "films")
+    verdicts = M.guard_renters(renters, films, root=scratch_dir)
+    assert verdicts.count() == 5
+    names = lambda table: {r.name for r in read_stored(spark, table, scratch_dir).collect()}
+    rejected = {r.store_id for r in verdicts.where("not accepted").collect()}
+    assert names("renters_rejected") == {r.name for r in renters.collect() if r.store_id in rejected}
+    assert names("renters_accepted") | names("renters_rejected") == set("abcde")
+    assert read_stored(spark, "renters_accepted", scratch_dir).count() + len(names("renters_rejected")) == 5
