@@ -9,8 +9,9 @@ position with exactly the probability of their weighted Jaccard similarity.
 
 Bands of the signature put texts into buckets. Within a bucket texts are not
 compared pair by pair: all are held against the most central one, those that
-match leave, and the rest goes on with twice as many centres. Every link is
-confirmed on the full texts before it counts.
+match leave, and the rest goes on with more centres. Signatures rule out pairs
+that are far from similar, such as short texts around the same passage. Every
+other link is confirmed on the full texts before it counts.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.components import components
@@ -32,6 +33,8 @@ BANDS = 32
 BAND_ROWS = 5
 #: Texts that one task compares with one centre before the centre is handed out again.
 TEXTS_PER_CENTRE = 256
+#: So many times as many centres are tried in each further pass.
+MORE_CENTRES = 64
 _U = np.uint64
 
 
@@ -76,6 +79,32 @@ def band_keys(signature: np.ndarray, bands: int, band_rows: int) -> np.ndarray:
     return key.view(np.int64)
 
 
+def signature_marks(signature: np.ndarray) -> np.ndarray:
+    """Four hashed bits of each signature position, 16 positions to an integer."""
+    rows, size = signature.shape
+    bits = np.zeros((rows, -(-size // 16) * 16), np.uint64)
+    bits[:, :size] = mix(signature.astype(np.float32).view(np.uint32).astype(np.uint64)) >> _U(60)
+    return np.bitwise_or.reduce(bits.reshape(rows, -1, 16) << (np.arange(16, dtype=np.uint64) * _U(4)), axis=2).view(np.int64)
+
+
+def may_match(a: Column, b: Column, size: int, similarity: float) -> Column:
+    """Whether two texts can be similar, by the marks of their signatures.
+
+    Similar texts differ in a share of 1 - ``similarity`` of the positions at
+    most, give or take, and one in 16 of these shows the same marks by chance. A
+    pair fails only at five standard deviations beyond that, which happens to
+    about one in a million pairs that are just similar enough.
+    """
+    apart = F.lit(0)
+    for k in range(-(-size // 16)):
+        x = a[k].bitwiseXOR(b[k])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        apart = apart + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    share = (1 - similarity) * 15 / 16
+    return apart <= size * share + 5 * (size * share * (1 - share)) ** 0.5
+
+
 def sketcher(bands: int, band_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,35 +113,40 @@ def sketcher(bands: int, band_rows: int) -> Callable[[Iterator[pa.RecordBatch]],
                 shingle, row, _ = shingles(word_hashes(data, starts, ends), word_offsets)
                 times = signatures(*multisets(row, shingle), end - first, bands * band_rows)
                 keys = band_keys(times, bands, band_rows)
-                lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.ravel())
+                marks = signature_marks(times)
+                lists = [pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.ravel())
+                         for x in (keys, marks)]
                 yield pa.record_batch([batch.column("node").slice(first, end - first),
-                                       batch.column("copy").slice(first, end - first), lists],
-                                      names=["node", "copy", "bands"])
+                                       batch.column("copy").slice(first, end - first), *lists],
+                                      names=["node", "copy", "bands", "marks"])
     return sketch
 
 
 def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Similarity of each text to the centre that precedes it in the sorted partition."""
-    centre, centre_size = (np.zeros(0, np.uint64), np.zeros(0, int)), 0
+    centre, centre_weight = np.zeros(0, np.uint64), np.zeros(0, int)
     for batch in batches:
         is_text = batch.column("is_text").to_numpy(zero_copy_only=False)
         found = np.zeros(len(batch))
         for first, end, data, offsets in chunks(batch.column("text")):
             starts, ends, word_offsets = words(data, offsets)
             shingle, row, _ = shingles(word_hashes(data, starts, ends), word_offsets)
-            bounds = np.searchsorted(row, np.arange(end - first + 1))
-            for k in range(end - first):
-                own = np.unique(shingle[bounds[k]:bounds[k + 1]], return_counts=True)
-                size = bounds[k + 1] - bounds[k]
-                if not is_text[first + k]:
-                    centre, centre_size = own, size
+            row, shingle, weight = multisets(row, shingle)
+            sizes = np.bincount(row, weight, end - first)
+            edges = np.unique(np.concatenate([[0], np.flatnonzero(~is_text[first:end]), [end - first]]))
+            for begin, stop in zip(edges[:-1], edges[1:]):
+                low, high = np.searchsorted(row, [begin, stop])
+                if not is_text[first + begin]:
+                    own = slice(low, np.searchsorted(row, begin + 1))
+                    centre, centre_weight = shingle[own], weight[own]
+                if not len(centre):
                     continue
-                _, a, b = np.intersect1d(own[0], centre[0], assume_unique=True, return_indices=True)
-                shared = np.minimum(own[1][a], centre[1][b]).sum()
-                found[first + k] = shared / max(size + centre_size - shared, 1)
-        keep = pa.array(is_text)
+                at = np.searchsorted(centre, shingle[low:high]).clip(max=len(centre) - 1)
+                both = np.where(centre[at] == shingle[low:high], np.minimum(weight[low:high], centre_weight[at]), 0)
+                shared = np.bincount(row[low:high] - begin, both, stop - begin)
+                found[first + begin:first + stop] = shared / (sizes[begin:stop] + centre_weight.sum() - shared)
         yield pa.record_batch([batch.column("centre"), batch.column("node"), pa.array(found)],
-                              names=["centre", "node", "similarity"]).filter(keep)
+                              names=["centre", "node", "similarity"]).filter(pa.array(is_text))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -132,34 +166,34 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.mapInArrow(compare, "centre binary, node binary, similarity double")
 
 
-def links(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Confirmed links among texts that share a bucket (columns ``node``, ``bucket`` and its ``size``).
+def links(buckets: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Confirmed links among texts that share a bucket (``bucket``, ``node``, ``weight`` and ``marks``).
 
-    A text is central if its buckets are large: an original shares more bands
-    with its copies than they share with each other. Texts that match no
-    centre meet eight times as many centres in the next pass, so the number of
-    passes grows with the logarithm of the largest bucket of unlike texts.
+    ``weight`` is the total size of a text's buckets. Heavy texts are central: an
+    original shares more bands with its copies than they share with each other.
+    Texts that match no centre meet many more centres in the next pass, so the
+    number of passes grows with the logarithm of the largest bucket of unlike texts.
     """
-    weight = buckets.groupBy("node").agg(F.sum("size").alias("weight"))
-    waiting = written(buckets.join(weight, "node").select("bucket", F.struct("weight", "node").alias("member")), "waiting")
-    found, centres = None, 1
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
+    found, centres, waiting = None, 1, buckets
     while True:
         # stored, so that the join below sees the sizes of both sides and can split a large bucket
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("member")))
-        heads = written(waiting.withColumn("place", place).filter(F.col("place") <= centres)
-                        .select("bucket", F.col("member").alias("head")), "heads")
-        met = (waiting.join(heads, "bucket").filter(F.col("member") < F.col("head"))
-               .select("bucket", "member", F.col("head.node").alias("centre"), F.col("member.node").alias("node")))
-        near = confirmed(met.select("centre", "node").distinct(), texts).filter(F.col("similarity") >= similarity)
-        near = written(near, "near")
+        ranked = written(waiting.withColumn("place", place), "ranked")
+        heads = ranked.filter(F.col("place") <= centres).select(
+            F.col("bucket").alias("shared"), F.col("node").alias("centre"), F.col("marks").alias("centre_marks"),
+            F.col("place").alias("centre_place"))
+        near_centre = ((F.col("bucket") == F.col("shared")) & (F.col("centre_place") < F.col("place"))
+                       & may_match(F.col("marks"), F.col("centre_marks"), size, similarity))
+        met = written(ranked.join(heads, near_centre).select("bucket", "centre", "node"), "met")
+        near = written(confirmed(met.select("centre", "node").distinct(), texts)
+                       .filter(F.col("similarity") >= similarity), "near")
         found = near if found is None else found.unionByName(near)
-        # a text that is no centre itself has met all centres of its bucket
-        waiting = written(met.join(near, ["centre", "node"], "left").groupBy("bucket", "member")
-                          .agg(F.count("*").alias("met"), F.count("similarity").alias("matched"))
-                          .filter((F.col("met") == centres) & (F.col("matched") == 0)).select("bucket", "member"), "waiting")
-        if waiting.groupBy("bucket").count().filter("count > 1").isEmpty():
+        # the centres have met each other already
+        rest = ranked.filter(F.col("place") > centres).drop("place")
+        if rest.isEmpty():
             return found
-        centres *= 8
+        waiting = rest.join(met.join(near, ["centre", "node"]), ["bucket", "node"], "left_anti")
+        centres *= MORE_CENTRES
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY,
@@ -180,7 +214,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = located.select(F.unhex(F.md5("text")).alias("node"), id_order("id", "location").alias("copy"), "text")
     copy_type = rows.schema["copy"].dataType.simpleString()
     sketches = written(rows.mapInArrow(sketcher(bands, band_rows),
-                                       f"node binary, copy {copy_type}, bands array<bigint>"), "sketches")
+                                       f"node binary, copy {copy_type}, bands array<bigint>, marks array<bigint>"), "sketches")
 
     firsts = sketches.groupBy("node").agg(F.min("copy").alias("copy"))
     distinct = sketches.join(firsts, ["node", "copy"], "left_semi")
@@ -192,7 +226,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .select("id", "location", "text", F.unhex(F.md5("text")).alias("node")))
     texts = written(texts.withColumn("copy", id_order("id", "location")).join(firsts, ["node", "copy"], "left_semi")
                     .select("node", "text"), "texts")
-    near = links(buckets, texts, similarity)
+    weights = buckets.groupBy("node").agg(F.sum("size").alias("weight"))
+    members = buckets.join(weights, "node").join(distinct.select("node", "marks"), "node").drop("size")
+    near = links(members, texts, bands * band_rows, similarity)
     found = components(near.select(F.col("centre").alias("a"), F.col("node").alias("b")))
     classes = firsts.select("node").join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
     labelled = sketches.select("node", "copy").join(classes, "node")
