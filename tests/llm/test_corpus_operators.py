@@ -6,8 +6,10 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +78,36 @@ def test_signatures_estimate_weighted_similarity():
     assert abs(agree - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.04
 
 
+def test_marks_rule_out_unlike_texts_only(spark):
+    draw = np.random.default_rng(1)
+    text = draw.random((1, 160))
+    other = lambda changed: np.where(np.arange(160) < changed, draw.random((1, 160)), text)
+    marks = [near_dedup.signature_marks(x)[0].tolist() for x in (text, other(0), other(40), other(100))]
+    rows = spark.createDataFrame([(marks[0], m) for m in marks[1:]], "a array<bigint>, b array<bigint>")
+    passed = rows.select(near_dedup.may_match(F.col("a"), F.col("b"), 160, 0.8)).collect()
+    assert [r[0] for r in passed] == [True, True, False]
+
+
+def test_comparison_counts_repeated_shingles():
+    def shingles(text: str) -> Counter:
+        words = text.split()
+        return Counter(tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1))))
+
+    groups = [[prose(1, 60), prose(1, 50), prose(1, 60) + " " + prose(1, 30), "", "river"], ["", "", prose(2, 9)],
+              ["river " * 40, "river " * 30, prose(3, 20)]]
+    rows = [(n, k > 0, text) for n, group in enumerate(groups) for k, text in enumerate(group)]
+    wanted = []
+    for first, *others in groups:
+        a = shingles(first)
+        wanted += [(a & shingles(t)).total() / max((a | shingles(t)).total(), 1) for t in others]
+    name = pa.array([str(n).encode() for n, _, _ in rows])
+    batch = pa.record_batch([name, name, pa.array([r[1] for r in rows]), pa.array([r[2] for r in rows])],
+                            names=["centre", "node", "is_text", "text"])
+    for parts in ([batch], [batch.slice(0, 2), batch.slice(2)]):  # a centre may lie in an earlier batch
+        found = [x for out in near_dedup.compare(iter(parts)) for x in out.column("similarity").to_pylist()]
+        assert found == pytest.approx(wanted)
+
+
 def test_near_duplicates(docs):
     rows = near_dedup.near_duplicates(docs).collect()
     classes = {(r.doc_id, r.class_id) for r in rows}
