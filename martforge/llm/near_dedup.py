@@ -8,10 +8,12 @@ and each signature position keeps its earliest point. Two texts then agree in a
 position with exactly the probability of their weighted Jaccard similarity.
 
 Bands of the signature put texts into buckets. Within a bucket texts are not
-compared pair by pair: all are held against the most central one, those that
-match leave, and the rest goes on with more centres. Signatures rule out pairs
-that are far from similar, such as short texts around the same passage. Every
-other link is confirmed on the full texts before it counts.
+compared pair by pair at first: all are held against the most central one, those that
+match leave, and the rest goes on with more centres. What these links join needs
+no further comparison. Then every text is held against those of its buckets that
+still lie in another component. Signatures rule out pairs that are far from
+similar, such as short texts around the same passage. Every other link is
+confirmed on the full texts before it counts.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ BANDS = 32
 BAND_ROWS = 5
 #: Texts that one task compares with one centre before the centre is handed out again.
 TEXTS_PER_CENTRE = 256
-#: So many times as many centres are tried in each further pass.
+#: Centres of the second pass over a bucket; also, so many times as many pairs between two components are tested each time.
 MORE_CENTRES = 64
 _U = np.uint64
 
@@ -166,17 +168,16 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.mapInArrow(compare, "centre binary, node binary, similarity double")
 
 
-def links(buckets: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Confirmed links among texts that share a bucket (``bucket``, ``node``, ``weight`` and ``marks``).
+def central_links(buckets: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Confirmed links to the central texts of each bucket (``bucket``, ``node``, ``weight`` and ``marks``).
 
     ``weight`` is the total size of a text's buckets. Heavy texts are central: an
     original shares more bands with its copies than they share with each other.
-    Texts that match no centre meet many more centres in the next pass, so the
-    number of passes grows with the logarithm of the largest bucket of unlike texts.
+    Texts that do not match the first centre meet ``MORE_CENTRES`` others.
     """
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
-    found, centres, waiting = None, 1, buckets
-    while True:
+    found, waiting = None, buckets
+    for centres in (1, MORE_CENTRES):
         # stored, so that the join below sees the sizes of both sides and can split a large bucket
         ranked = written(waiting.withColumn("place", place), "ranked")
         heads = ranked.filter(F.col("place") <= centres).select(
@@ -189,11 +190,59 @@ def links(buckets: DataFrame, texts: DataFrame, size: int, similarity: float) ->
                        .filter(F.col("similarity") >= similarity), "near")
         found = near if found is None else found.unionByName(near)
         # the centres have met each other already
-        rest = ranked.filter(F.col("place") > centres).drop("place")
-        if rest.isEmpty():
-            return found
-        waiting = rest.join(met.join(near, ["centre", "node"]), ["bucket", "node"], "left_anti")
-        centres *= MORE_CENTRES
+        waiting = (ranked.filter(F.col("place") > centres).drop("place")
+                   .join(met.join(near, ["centre", "node"]), ["bucket", "node"], "left_anti"))
+    return found
+
+
+def open_pairs(buckets: DataFrame, labels: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Pairs of texts that share a bucket, may be similar and lie in different components ``a`` and ``b``.
+
+    In each bucket the texts outside its largest component are held against all
+    others, so a large component is never held against itself.
+    """
+    placed = written(buckets.join(labels, "node").select("bucket", "node", "marks", "label"), "placed")
+    largest = (placed.groupBy("bucket", "label").count().groupBy("bucket")
+               .agg(F.max(F.struct("count", "label")).alias("largest"), F.count("*").alias("components"))
+               .filter("components > 1").select("bucket", F.col("largest.label").alias("main")))
+    # stored, so that the join below sees the sizes of both sides and can split a large bucket
+    mixed = written(placed.join(largest, "bucket"), "mixed")
+    outside = mixed.filter("label <> main").select(
+        F.col("bucket").alias("shared"), F.col("node").alias("centre"), F.col("marks").alias("centre_marks"),
+        F.col("label").alias("centre_label"))
+    across = ((F.col("bucket") == F.col("shared")) & (F.col("label") != F.col("centre_label"))
+              & ((F.col("label") == F.col("main")) | (F.col("centre") < F.col("node")))
+              & may_match(F.col("marks"), F.col("centre_marks"), size, similarity))
+    return (mixed.join(outside, across)
+            .select(F.least("centre", "node").alias("centre"), F.greatest("centre", "node").alias("node"),
+                    F.least("label", "centre_label").alias("a"), F.greatest("label", "centre_label").alias("b")).distinct())
+
+
+def linked(buckets: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Components of all links among texts that share a bucket: ``node`` and ``label``.
+
+    One link joins two components. So some of the pairs between them are tested
+    first, and the others only if the components are still apart after that.
+    """
+    near = central_links(buckets, texts, size, similarity)
+    found = components(near.select(F.col("centre").alias("a"), F.col("node").alias("b")))
+    labels = written(buckets.select("node").distinct().join(found, "node", "left")
+                     .select("node", F.coalesce("label", "node").alias("label")), "labels")
+    pairs, tests = written(open_pairs(buckets, labels, size, similarity), "pairs"), TEXTS_PER_CENTRE
+    while not pairs.isEmpty():
+        drawn = F.pmod(F.xxhash64("centre", "node"), F.ceil(F.col("count") / tests)) == 0
+        pairs = written(pairs.join(pairs.groupBy("a", "b").count(), ["a", "b"]).withColumn("drawn", drawn), "drawn")
+        near = confirmed(pairs.filter("drawn").select("centre", "node"), texts).filter(F.col("similarity") >= similarity)
+        joined = components(near.join(pairs, ["centre", "node"]).select("a", "b"))
+        now = lambda c: joined.select(F.col("node").alias(c), F.col("label").alias(f"{c}_now"))
+        labels = (labels.join(now("label"), "label", "left")
+                  .select("node", F.coalesce("label_now", "label").alias("label")))
+        pairs = written(pairs.filter("not drawn").join(now("a"), "a", "left").join(now("b"), "b", "left")
+                        .select("centre", "node", F.coalesce("a_now", "a").alias("a"), F.coalesce("b_now", "b").alias("b"))
+                        .filter("a <> b").select("centre", "node", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
+                        "pairs")
+        tests *= MORE_CENTRES
+    return labels
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY,
@@ -228,8 +277,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     .select("node", "text"), "texts")
     weights = buckets.groupBy("node").agg(F.sum("size").alias("weight"))
     members = buckets.join(weights, "node").join(distinct.select("node", "marks"), "node").drop("size")
-    near = links(members, texts, bands * band_rows, similarity)
-    found = components(near.select(F.col("centre").alias("a"), F.col("node").alias("b")))
+    found = linked(members, texts, bands * band_rows, similarity)
     classes = firsts.select("node").join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
     labelled = sketches.select("node", "copy").join(classes, "node")
     keepers = labelled.groupBy("label").agg(F.min("copy").alias("first"), F.count("*").alias("class_size"))

@@ -88,18 +88,22 @@ def test_marks_rule_out_unlike_texts_only(spark):
     assert [r[0] for r in passed] == [True, True, False]
 
 
-def test_comparison_counts_repeated_shingles():
+def similarity(a: str, b: str) -> float:
     def shingles(text: str) -> Counter:
         words = text.split()
         return Counter(tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1))))
 
+    x, y = shingles(a), shingles(b)
+    return (x & y).total() / max((x | y).total(), 1)
+
+
+def test_comparison_counts_repeated_shingles():
     groups = [[prose(1, 60), prose(1, 50), prose(1, 60) + " " + prose(1, 30), "", "river"], ["", "", prose(2, 9)],
               ["river " * 40, "river " * 30, prose(3, 20)]]
     rows = [(n, k > 0, text) for n, group in enumerate(groups) for k, text in enumerate(group)]
     wanted = []
     for first, *others in groups:
-        a = shingles(first)
-        wanted += [(a & shingles(t)).total() / max((a | shingles(t)).total(), 1) for t in others]
+        wanted += [similarity(first, t) for t in others]
     name = pa.array([str(n).encode() for n, _, _ in rows])
     batch = pa.record_batch([name, name, pa.array([r[1] for r in rows]), pa.array([r[2] for r in rows])],
                             names=["centre", "node", "is_text", "text"])
@@ -116,6 +120,21 @@ def test_near_duplicates(docs):
     assert near_dedup.near_duplicates(docs.filter("false")).count() == 0
 
 
+def test_link_through_a_matched_text_counts(spark):
+    words = [f"word{n}" for n in range(400)]
+    changed = lambda places: " ".join(f"other{n}" if n in places else w for n, w in enumerate(words))
+    # made-up copies: the second text is like the first, the third only like the second
+    both, last = {50, 100, 150}, {200, 250, 300, 350, 20, 75, 225}
+    chain = [changed(set()), changed(both), changed(both | last)]
+    assert [round(similarity(chain[i], chain[j]), 2) for i, j in ((0, 1), (1, 2), (0, 2))] == [0.93, 0.84, 0.78]
+    node = lambda n: bytes([n])
+    texts = spark.createDataFrame([(node(n), t) for n, t in enumerate(chain)], "node binary, text string")
+    buckets = spark.createDataFrame([(7, node(n), 10 - n, [0] * 10) for n in range(3)],
+                                    "bucket bigint, node binary, weight bigint, marks array<bigint>")
+    labels = near_dedup.linked(buckets, texts, 160, 0.8).collect()
+    assert {(bytes(r.node), bytes(r.label)) for r in labels} == {(node(n), node(0)) for n in range(3)}
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)]
     labels = components(spark.createDataFrame(edges, "a int, b int"))
