@@ -13,6 +13,8 @@ false discoveries below ``FALSE_SHARE``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +24,21 @@ from martforge.sources.tables import read_table
 FALSE_SHARE = 0.01
 #: Largest deviation from randomness, in standard deviations, that a test lets pass.
 TOLERANCE = 3.3
-#: Names of the encodings with their alphabets, and how often two characters of ordinary text in it agree.
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Names of the encodings with their alphabets, and how often two characters of ordinary text in it agree. The first
+#: one that has all characters of a string counts: a larger alphabet makes long random strings look uneven.
 ENCODINGS = {
     "hex": ("0123456789abcdef", 0.12),
-    "base36": ("0123456789abcdefghijklmnopqrstuvwxyz", 0.065),
-    "base32": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 0.065),
-    "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", 0.055),
+    "upper_hex": ("0123456789ABCDEF", 0.12),
+    "base32": (_UPPER + "234567", 0.065),
+    "lower_base32": (_LOWER + "234567", 0.065),
+    "base36": ("0123456789" + _LOWER, 0.065),
+    "upper_base36": (_UPPER + "0123456789", 0.065),
+    "base58": ("123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz", 0.055),
+    "base62": (_UPPER + _LOWER + "0123456789", 0.055),
+    "base64": (_UPPER + _LOWER + "0123456789+/", 0.055),
+    "url_base64": (_UPPER + _LOWER + "0123456789_-", 0.055),
+    "mixed": (_UPPER + _LOWER + "0123456789+/_-", 0.055),
 }
 KINDS = ("assign", "access", "hex")
 
@@ -50,38 +61,49 @@ def candidates(text: Column) -> Column:
                  text.rlike("[0-9]"), lambda v: F.lit(True))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where functions of array elements need it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def battery(value: Column) -> Column:
     """Largest deviation from randomness (``worst``) and the evidence against ordinary text (``evidence``).
 
     ``evidence`` is the negative decimal logarithm of a p-value.
     """
-    size = F.length(value).cast("double")
-    kind = (F.when(~value.rlike("[^0-9a-f]"), "hex").when(~value.rlike("[^0-9a-z]"), "base36")
-            .when(~value.rlike("[^0-9A-Z]"), "base32").otherwise("base64"))
-    pick = lambda of: F.element_at(F.create_map(*[F.lit(x) for k, v in ENCODINGS.items() for x in (k, of(*v))]), kind)
-    letters, alphabet, agree = pick(lambda a, _: float(len(a))), pick(lambda a, _: a), pick(lambda _, q: q)
+    encoding = F.coalesce(*[F.when(~value.rlike(f"[^{alphabet}]"), F.struct(
+        F.lit(alphabet).alias("alphabet"), F.lit(float(len(alphabet))).alias("letters"), F.lit(agree).alias("agree")))
+        for alphabet, agree in ENCODINGS.values()])
     characters = F.split(value, "(?!^)")
-    times = lambda c: size - F.length(F.replace(value, c, F.lit("")))
-    squares = F.aggregate(F.array_distinct(characters), F.lit(0.0), lambda s, c: s + times(c) * times(c))
+    times = lambda c: F.length(value) - F.length(F.replace(value, c, F.lit("")))
+    squares = F.aggregate(F.transform(F.array_distinct(characters), lambda c: times(c).cast("double")), F.lit(0.0),
+                          lambda s, n: s + n * n)
+    codes = lambda e: F.transform(characters, lambda c: F.instr(e["alphabet"], c).cast("double"))
+    return bound(encoding, lambda e: bound(
+        F.struct(codes(e).alias("codes"), squares.alias("squares"), e["letters"].alias("letters"), e["agree"].alias("agree")),
+        deviations))
+
+
+def deviations(string: Column) -> Column:
+    """The results of :func:`battery` from a string's character codes and the squared counts of its characters."""
+    codes, squares, letters, agree = (string[n] for n in ("codes", "squares", "letters", "agree"))
+    size = F.size(codes).cast("double")
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda s, x: s + x)
+    neighbours = lambda values, of: F.zip_with(F.slice(values, F.lit(1), F.size(values) - 1),
+                                               F.slice(values, F.lit(2), F.size(values) - 1), of)
 
     spread = 2 / (9 * (letters - 1))
     even = (F.cbrt(F.greatest(letters / size * squares - size, F.lit(0.0)) / (letters - 1)) - 1 + spread) / F.sqrt(spread)
 
-    codes = F.transform(characters, lambda c: F.instr(alphabet, c).cast("double"))
     high = F.transform(codes, lambda c: c > letters / 2)
     ones = F.size(F.filter(high, lambda b: b)).cast("double")
-    pairs = F.zip_with(F.slice(high, F.lit(1), F.size(high) - 1), F.slice(high, F.lit(2), F.size(high) - 1),
-                       lambda a, b: a != b)
-    runs = F.size(F.filter(pairs, lambda b: b)) + 1.0
+    runs = F.size(F.filter(neighbours(high, lambda a, b: a != b), lambda b: b)) + 1.0
     mean = 1 + 2 * ones * (size - ones) / size
     order = F.abs(runs - mean) / F.sqrt(F.greatest((mean - 1) * (mean - 2) / (size - 1), F.lit(0.05)))
 
-    centre = F.aggregate(codes, F.lit(0.0), lambda s, c: s + c) / size
-    around = F.transform(codes, lambda c: c - centre)
-    products = F.zip_with(F.slice(around, F.lit(1), F.size(around) - 1), F.slice(around, F.lit(2), F.size(around) - 1),
-                          lambda a, b: a * b)
-    total = lambda values: F.aggregate(values, F.lit(0.0), lambda s, x: s + x)
-    serial = F.abs(total(products) / F.greatest(total(F.transform(around, lambda x: x * x)), F.lit(1e-9))) * F.sqrt(size)
+    around = bound(total(codes) / size, lambda centre: F.transform(codes, lambda c: c - centre))
+    serial = bound(around, lambda x: F.abs(total(neighbours(x, lambda a, b: a * b)) / F.greatest(
+        total(F.transform(x, lambda v: v * v)), F.lit(1e-9)))) * F.sqrt(size)
 
     expected = size * (size - 1) / 2 * agree
     below = F.greatest((expected - (squares - size) / 2) / F.sqrt(expected), F.lit(0.0))

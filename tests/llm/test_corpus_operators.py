@@ -231,6 +231,16 @@ def test_random_string_is_a_secret_and_a_name_is_not(spark):
     assert found == {1: 1, 2: 0, 3: 0}
 
 
+def test_long_random_strings_are_secrets(spark):
+    # random strings made up for the test
+    draw, upper, lower = random.Random(11), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    kinds = [(upper + lower + "0123456789+/", 2400), (upper + lower + "0123456789-_", 2400), (upper + lower + "0123456789", 2000),
+             (upper + "234567", 600), (lower + "234567", 600), ("0123456789ABCDEF", 128)]
+    rows = [(n, f"use {''.join(draw.choices(alphabet, k=size))} here") for n, (alphabet, size) in enumerate(kinds)]
+    found = secret_scan.secrets(spark.createDataFrame(rows, "doc_id bigint, text string"), 2.0).collect()
+    assert {r.doc_id: [s.end - s.start for s in r.spans] for r in found} == {n: [size] for n, (_, size) in enumerate(kinds)}
+
+
 def test_repeated_passages(docs, texts):
     first: dict[bytes, int] = {}
     for i, text in sorted(((2**63 if i is None else i, t or "") for i, t in texts)):
