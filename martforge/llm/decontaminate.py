@@ -119,13 +119,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     Null and empty texts hold nothing, and an item without a usable window is
     never found. An item of fewer than five words is found only where it is the
-    whole document. Repeated documents and items each get their own rows; items
-    that share an id count as one. Other columns are not read.
+    whole document. Repeated documents and items each get their own rows. Items
+    are told apart by their texts, so their ids may be null or shared. Other
+    columns are not read.
     """
-    items = benchmark.select(F.col(item_col).alias("key"), F.col("text"))
-    item_type = items.schema["key"].dataType.simpleString()
-    asked = (items.mapInArrow(windower(), f"key {item_type}, window bigint, place int, slots array<bigint>")
-             .select(F.col("key").alias("item_id"), "window", F.col("place").alias("item_place"),
+    items = benchmark.select(F.unhex(F.md5("text")).alias("item"), F.col(item_col).alias("item_id"), "text")
+    asked = (items.select(F.col("item").alias("key"), "text").distinct()
+             .mapInArrow(windower(), "key binary, window bigint, place int, slots array<bigint>")
+             .select(F.col("key").alias("item"), "window", F.col("place").alias("item_place"),
                      F.col("slots").alias("item_slots")))
     located = with_location(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "location")
     rows = located.select(F.struct("id", "location").alias("key"), "text")
@@ -135,16 +136,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     met = seen.join(asked, "window").withColumn("shift", F.col("place") - F.col("item_place"))
 
     # first all windows of one alignment, whose slots must agree, then all alignments of one item
-    pairs = met.select("key", "item_id", "shift", F.explode(F.arrays_zip("item_slots", "slots")).alias("pair"))
-    clashes = (pairs.filter("pair.item_slots <> 0").groupBy("key", "item_id", "shift", "pair.item_slots")
+    pairs = met.select("key", "item", "shift", F.explode(F.arrays_zip("item_slots", "slots")).alias("pair"))
+    clashes = (pairs.filter("pair.item_slots <> 0").groupBy("key", "item", "shift", "pair.item_slots")
                .agg(F.min("pair.slots").alias("low"), F.max("pair.slots").alias("high"))
-               .filter("low <> high").select("key", "item_id", "shift").distinct())
-    sizes = asked.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
-    found = (met.join(clashes, ["key", "item_id", "shift"], "left_anti")
-             .groupBy("key", "item_id", "window").agg(F.max(F.col("slots") == F.col("item_slots")).alias("same"))
-             .groupBy("key", "item_id").agg(F.count("*").alias("found"), F.min("same").alias("same_values")))
-    return (found.join(sizes, "item_id").withColumn("coverage", F.col("found") / F.col("windows"))
-            .filter(F.col("coverage") >= coverage)
+               .filter("low <> high").select("key", "item", "shift").distinct())
+    sizes = asked.groupBy("item").agg(F.countDistinct("window").alias("windows"))
+    found = (met.join(clashes, ["key", "item", "shift"], "left_anti")
+             .groupBy("key", "item", "window").agg(F.max(F.col("slots") == F.col("item_slots")).alias("same"))
+             .groupBy("key", "item").agg(F.count("*").alias("found"), F.min("same").alias("same_values")))
+    return (found.join(sizes, "item").withColumn("coverage", F.col("found") / F.col("windows"))
+            .filter(F.col("coverage") >= coverage).join(items.select("item", "item_id"), "item")
             .select(F.col("key.id").alias("doc_id"), "item_id", "coverage", "same_values",
                     F.col("key.location").alias("location")))
 

@@ -169,6 +169,15 @@ def test_benchmark_items_with_other_values(spark):
     assert decontaminate.contaminated(held, asked.filter("false")).count() == 0
 
 
+def test_benchmark_items_with_null_or_shared_ids(spark):
+    items = [(None, prose(21, 20)), (1, prose(22, 20)), (1, prose(23, 20)), (2, prose(23, 20)), (3, None)]
+    asked = spark.createDataFrame(items, "item_id bigint, text string")
+    held = spark.createDataFrame([(n, f"{prose(30 + n, 30)} {prose(21 + n, 20)} {prose(40 + n, 30)}") for n in range(4)],
+                                 "doc_id bigint, text string")
+    found = decontaminate.contaminated(held, asked).collect()
+    assert sorted((r.doc_id, repr(r.item_id)) for r in found) == [(0, "None"), (1, "1"), (2, "1"), (2, "2")]
+
+
 def test_capture_is_judged_by_the_list_of_its_day(spark):
     entries = spark.createDataFrame([("bad.org", True, "2025-02-01"), ("bad.org", False, "2025-04-01"), ("bad.org/ok", False, "2025-01-01"),
                                      (None, True, "2025-01-01")], "pattern string, blocked boolean, since string")
