@@ -178,6 +178,15 @@ def test_benchmark_items_with_null_or_shared_ids(spark):
     assert sorted((r.doc_id, repr(r.item_id)) for r in found) == [(0, "None"), (1, "1"), (2, "1"), (2, "2")]
 
 
+def test_short_benchmark_items_word_for_word(spark):
+    items = ["What is 12 + 7 * 3 - 45?", "Name the largest ocean", "Paris lies on which long river?"]
+    asked = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    held = spark.createDataFrame([(n, f"{prose(50 + n, 30)}, {text} {prose(60 + n, 30)}") for n, text in enumerate(
+        [*items, "What is 12 + 7 * 3 - 46?", "Name the largest", "Paris lies on which short river?"])], "doc_id bigint, text string")
+    found = decontaminate.contaminated(held, asked).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage, r.same_values) for r in found) == [(n, n, 1.0, True) for n in range(3)]
+
+
 def test_capture_is_judged_by_the_list_of_its_day(spark):
     entries = spark.createDataFrame([("bad.org", True, "2025-02-01"), ("bad.org", False, "2025-04-01"), ("bad.org/ok", False, "2025-01-01"),
                                      (None, True, "2025-01-01")], "pattern string, blocked boolean, since string")
