@@ -241,6 +241,18 @@ def test_certain_personal_data_and_known_secrets(spark):
             assert row.base == found_by(texts[row.doc_id], rules, by_start)
 
 
+def test_common_loose_forms_are_personal_data(spark):
+    draw, rows = random.Random(9), []
+    number = lambda: f"{draw.randint(200, 999)} {draw.randint(200, 999)} {draw.randint(1000, 9999)}"
+    for n in range(400):  # numbers and addresses made up for the test
+        rows += [f"we met {n} times, +1 {number()} is mine", f"we met {n} times, {number()} is mine",
+                 f"write to ann{n}@example.com today", f"write to ann{n} at example dot com today",
+                 f"see item_{draw.randint(10**9, 10**10 - 1)} there"]
+    docs = spark.createDataFrame([*enumerate(rows)], "doc_id bigint, text string")
+    found = personal_data.personal_data(docs, personal_data.fit(docs)).select("doc_id", F.size("spans").alias("n")).collect()
+    assert Counter((r.doc_id % 5, r.n > 0) for r in found) == {(k, k < 4): 400 for k in range(5)}
+
+
 def test_random_string_is_a_secret_and_a_name_is_not(spark):
     # both strings are made up for the test
     rows = spark.createDataFrame([(1, "use kR7vQ2mXz9LpT4wYb8NcF3hJd6GsA1eU5o here"), (2, "see report_report_report_2024_report"), (3, None)],
