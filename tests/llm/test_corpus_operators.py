@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from martforge.llm import bpe, decontaminate, exact_dedup, near_dedup, personal_data, secret_scan, suffix_dedup, toxicity
 from martforge.llm.components import components
 from martforge.llm.preference_chats import preference_turns
@@ -157,6 +158,13 @@ def test_bpe_equals_the_tokenizers_library(docs):
     assert sorted(map(repr, back.collect())) == sorted(map(repr, docs.selectExpr("doc_id", "coalesce(text, '') text").collect()))
 
 
+def test_token_ids_decode_to_the_text(spark):
+    texts = ["", "two  words\n", "é 🙂 river"]
+    docs = spark.createDataFrame([(n, t, "en", "made up") for n, t in enumerate(texts)], "doc_id bigint, text string, lang string, source string")
+    found = corpus_pipeline.as_tokens(spark, docs, "").collect()
+    assert {r.doc_id: r.decoded_sha256 for r in found} == {n: hashlib.sha256(t.encode()).hexdigest() for n, t in enumerate(texts)}
+
+
 def test_benchmark_items_with_other_values(spark):
     asked = spark.createDataFrame([(9, "Then we saw how Ann ran 7 miles in 30 minutes and later Ann walked home to rest by the old mill.")],
                                   "item_id bigint, text string")
