@@ -72,32 +72,60 @@ def update_from(table: DataFrame, source: DataFrame, keys: list[str], columns: l
     return joined.withColumns(new).select(*table.columns)
 
 
+def changed_values(old: DataFrame, new: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Rows of ``new`` that differ from the row of ``old`` with the same key.
+
+    Both tables have one row per key at most.  ``changed`` lists the names of the
+    differing ``columns`` in the given order; NULL equals NULL and differs from
+    any value.  A key that ``old`` lacks counts as a row of NULLs, one that ``new``
+    lacks likewise.  The values of both are returned as ``old_<column>`` and
+    ``<column>``.
+    """
+    before = old.select(*keys, *[F.col(c).alias(f"old_{c}") for c in columns])
+    both = new.select(*keys, *columns).join(before, keys, "full")
+    differs = [F.when(~F.col(c).eqNullSafe(F.col(f"old_{c}")), F.lit(c)) for c in columns]
+    return both.withColumn("changed", F.array_compact(F.array(*differs))).where(F.size("changed") > 0)
+
+
 def assign_surrogate_keys(names: DataFrame, natural_key: list[str], id_col: str,
                           existing: DataFrame | None = None) -> DataFrame:
     """Give every distinct natural key not in ``existing`` a new dense id.
 
     New ids continue after the largest id of ``existing`` (or start at 1), in
-    the order of the natural key.  The numbering is a distributed ordered scan,
-    so the number of new keys is not limited by one task.  Returns the new
-    (natural key, id) rows; union them with ``existing`` for the full lookup.
+    the order of the natural key.  Keys are compared with NULL equal to NULL, so
+    a key with a NULL part keeps its id too.  The numbering is a distributed
+    ordered scan, so the number of new keys is not limited by one task.  Returns
+    the new (natural key, id) rows; union them with ``existing`` for the full
+    lookup.
     """
     fresh = names.select(*natural_key).distinct()
     start = F.lit(0).cast("long")
     if existing is not None:
-        fresh = fresh.join(existing.select(*natural_key), natural_key, "left_anti")
+        known = existing.select(*[F.col(k).alias(f"_known{i}") for i, k in enumerate(natural_key)])
+        same = None
+        for i, k in enumerate(natural_key):
+            term = F.col(k).eqNullSafe(F.col(f"_known{i}"))
+            same = term if same is None else same & term
+        fresh = fresh.join(known, same, "left_anti")
         start = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
     numbered = number_rows(fresh, [], [F.col(k).asc_nulls_first() for k in natural_key], "_rn")
     return numbered.select(*natural_key, (start + F.col("_rn")).alias(id_col))
 
 
-def rows_from_arrays(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+def rows_from_arrays(df: DataFrame, columns: dict[str, str], keep: list[str] | None = None,
+                     position: str | None = None) -> DataFrame:
     """Zip parallel arrays into rows: ``unnest(a), unnest(b), ...``.
 
     ``columns`` maps each output column to an array column of ``df``.  Arrays
-    are zipped by position; a shorter array is padded with NULLs.
+    are zipped by position; a shorter array is padded with NULLs, and a NULL
+    array counts as empty.  ``keep`` names columns of the record to repeat on each
+    of its rows, and ``position`` a column for the element's number from 1 on.
     """
-    zipped = F.arrays_zip(*[F.col(src).alias(out) for out, src in columns.items()])
-    return df.select(F.inline(zipped))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    arrays = [F.coalesce(F.col(src), F.array().cast(types[src])).alias(out) for out, src in columns.items()]
+    rows = df.select(*(keep or []), F.posexplode(F.arrays_zip(*arrays)).alias("_at", "_row"))
+    number = [(F.col("_at") + 1).cast("int").alias(position)] if position else []
+    return rows.select(*(keep or []), *number, *[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
 def apply_change_batch(table: DataFrame, changes: DataFrame, keys: list[str], seq: str, op: str,
@@ -141,6 +169,7 @@ __all__ = [
     "add_column",
     "apply_change_batch",
     "assign_surrogate_keys",
+    "changed_values",
     "delete_rows",
     "earliest_per_key",
     "insert_rows",

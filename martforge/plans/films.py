@@ -14,10 +14,12 @@ ordered numbering.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from martforge.functions import array_position_or_null, initcap_words, ratio_round_half_up, seconds_between
 from martforge.operators.changes import assign_surrogate_keys, delete_rows, earliest_per_key, insert_rows, \
@@ -26,7 +28,7 @@ from martforge.operators.ordered import ScanSpec, ordered_scan
 from martforge.operators.quality import duplicate_keys, fail_if_any, fail_on_checks, orphans, rule_violations
 from martforge.plans.payments import film_copies
 from martforge.sources import read_table
-from martforge.sources.stored import StoredView, publish
+from martforge.sources.stored import StoredView, append_rows, new_root, publish, publish_checked, read_appended
 
 FEATURE = "Behind the Scenes"
 
@@ -246,31 +248,33 @@ def geography_lookups(renters: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
     return countries, cities, bridge
 
 
-def geography_lookup_bridge(renters: DataFrame, root: str | None = None, store: bool = False,
-                            strict: bool = True) -> DataFrame:
-    """Build and check the geography lookups; return (city_id, city, country_id, country).
-
-    With ``store`` the three tables are published as stored tables
-    ``country_lookup``, ``city_lookup`` and ``city_country_bridge`` after the
-    checks: unique names in both lookups, a unique bridge key, and bridge ids
-    present in both lookups.
-    """
-    countries, cities, bridge = geography_lookups(renters)
-    if store:
-        countries = publish(countries, "country_lookup", root)
-        cities = publish(cities, "city_lookup", root)
-        bridge = publish(bridge, "city_country_bridge", root)
-        checks = [
-            ("repeated country names", duplicate_keys(countries, ["country"])),
-            ("repeated city names", duplicate_keys(cities, ["city"])),
+def check_lookups(tables: dict[str, DataFrame]) -> None:
+    """Fail unless names and ids are unique and every bridge id is in its lookup."""
+    countries, cities = tables["country_lookup"], tables["city_lookup"]
+    checks = [(f"repeated {c}", duplicate_keys(table, [c])) for table, columns in
+              ((countries, ["country", "country_id"]), (cities, ["city", "city_id"])) for c in columns]
+    if "city_country_bridge" in tables:
+        bridge = tables["city_country_bridge"]
+        checks += [
             ("repeated bridge keys", duplicate_keys(bridge, ["city_id", "country_id"])),
             ("bridge city ids missing from the city lookup", orphans(bridge, ["city_id"], cities, ["city_id"])),
             ("bridge country ids missing from the country lookup",
              orphans(bridge, ["country_id"], countries, ["country_id"])),
         ]
-        if strict:
-            fail_on_checks(checks)
-    return (bridge.join(cities, "city_id").join(countries, "country_id")
+    fail_on_checks(checks)
+
+
+def geography_lookup_bridge(renters: DataFrame, root: str | None = None, store: bool = False) -> DataFrame:
+    """Build the geography lookups; return (city_id, city, country_id, country).
+
+    With ``store`` the tables ``country_lookup``, ``city_lookup`` and
+    ``city_country_bridge`` are written, checked and then published.  A failed
+    check leaves the versions published earlier as they are.
+    """
+    tables = dict(zip(["country_lookup", "city_lookup", "city_country_bridge"], geography_lookups(renters)))
+    if store:
+        tables = publish_checked(tables, check_lookups, root)
+    return (tables["city_country_bridge"].join(tables["city_lookup"], "city_id").join(tables["country_lookup"], "country_id")
             .select("city_id", "city", "country_id", "country"))
 
 
@@ -278,6 +282,45 @@ def geography_lookup_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame
     return geography_lookup_bridge(read_table(spark, data_dir, "renters"), store=True)
 
 
+def grow_lookup(names: DataFrame, column: str, id_col: str, table: str, root: str | None = None) -> DataFrame:
+    """Add the names that a stored lookup lacks; return the lookup.
+
+    Names stored earlier keep their ids, and new ids follow the largest one.
+    Names and ids are checked to be unique before the new rows are published.
+    """
+    stored = read_appended(names.sparkSession, table, StructType([names.schema[column], StructField(id_col, LongType())]), root)
+    fresh = assign_surrogate_keys(names, [column], id_col, stored).select(column, F.col(id_col).cast("long").alias(id_col))
+    return append_rows(fresh, table, root, [column], lambda rows: fail_on_checks(
+        [(f"repeated {c} in {table}", duplicate_keys(rows, [c])) for c in (column, id_col)]))
+
+
+def geography_lookup_growth(renters: DataFrame, first_until: dt.datetime = dt.datetime(2020, 7, 1),
+                            root: str | None = None) -> DataFrame:
+    """Fill the stored country and city lookups in two loads and compare their ids.
+
+    The first load takes the renters created before ``first_until``, the second
+    all of them; only renters with an address, city and country count.  Returns
+    one row per ``kind`` and ``name`` with the ``load`` that added the name, its
+    ``first_id`` after the first load and its ``id`` after the second.
+    """
+    places = (renters.select("create_date", "address.city", "address.country")
+              .where(F.col("city").isNotNull() & F.col("country").isNotNull()))
+    early = places.where(F.col("create_date") < F.lit(first_until).cast("timestamp_ntz"))
+    found = []
+    for kind in ("country", "city"):
+        first, second = (grow_lookup(load, kind, f"{kind}_id", f"{kind}_ids", root) for load in (early, places))
+        ids = second.join(first.select(F.col(kind), F.col(f"{kind}_id").alias("first_id")), kind, "left")
+        found.append(ids.select(F.lit(kind).alias("kind"), F.col(kind).alias("name"),
+                                F.when(F.col("first_id").isNull(), 2).otherwise(1).alias("load"), "first_id",
+                                F.col(f"{kind}_id").alias("id")))
+    return found[0].unionByName(found[1])
+
+
+def geography_lookup_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both loads into lookups of their own, which start empty."""
+    return geography_lookup_growth(read_table(spark, data_dir, "renters"), root=new_root(spark, "geography"))
+
+
 # ---------------------------------------------------------------------------
 # Film catalog maintenance and its rules
 

@@ -31,7 +31,7 @@ from martforge.operators.ordered import checkpoint
 from martforge.operators.quality import fail_on_checks, orphans, primary_key_violations
 from martforge.sources import read_table
 from martforge.sources.landed import parse_staff_sheet, staff_sheet_lines
-from martforge.sources.stored import publish
+from martforge.sources.stored import publish_checked
 
 PERSON_KEY = ["first_name", "last_name", "dob", "email"]
 POSITION_KEY = ["position", "department"]
@@ -291,24 +291,32 @@ REFERENCES = [
 ]
 
 
+def check_model(tables: dict[str, DataFrame]) -> None:
+    """Fail if a primary key repeats or is NULL, or a reference has no parent."""
+    checks = [(f"{name} primary key {key}", primary_key_violations(tables[f"hr_{name}"], key))
+              for name, key in PRIMARY_KEYS.items()]
+    checks += [(f"{child}.{col} -> {parent}.{pcol}", orphans(tables[f"hr_{child}"], [col], tables[f"hr_{parent}"], [pcol]))
+               for child, col, parent, pcol in REFERENCES]
+    fail_on_checks(checks)
+
+
 def staff_sheet_normalize(landed: DataFrame, root: str | None = None, store: bool = True) -> DataFrame:
     """Build, check and (optionally) publish the normalized model; return a table summary.
 
-    Every table is published first, then its primary key and every reference
-    are checked on the stored rows; any violation fails the job.  Returns one
-    row per table: ``table_name``, ``n_rows``.
+    Every table is written first, then its primary key and every reference are
+    checked on the written rows; any violation fails the job and leaves the
+    tables published earlier as they are.  Returns one row per table:
+    ``table_name``, ``n_rows``.
     """
     spark = landed.sparkSession
     # All eight tables derive from the parsed sheet; parse it once and keep
     # the rows in the checkpoint folder instead of re-parsing per table.
-    tables = normalize(checkpoint(parse(landed)))
+    tables = {f"hr_{name}": df for name, df in normalize(checkpoint(parse(landed))).items()}
     if store:
-        tables = {name: publish(df, f"hr_{name}", root) for name, df in tables.items()}
-    checks = [(f"{name} primary key {key}", primary_key_violations(tables[name], key))
-              for name, key in PRIMARY_KEYS.items()]
-    checks += [(f"{child}.{col} -> {parent}.{pcol}", orphans(tables[child], [col], tables[parent], [pcol]))
-               for child, col, parent, pcol in REFERENCES]
-    fail_on_checks(checks)
+        tables = publish_checked(tables, check_model, root)
+    else:
+        check_model(tables)
+    tables = {name.removeprefix("hr_"): df for name, df in tables.items()}
     counts = None
     for name, df in tables.items():
         row = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")

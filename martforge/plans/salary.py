@@ -24,11 +24,11 @@ The history row of an INSERT compares the new salary with the employee's
 order in effect before the new effective date: among the employee's order
 versions live at the insert's seq (valid from the seq that wrote them until
 the seq that replaced or deleted them), the one with the latest effective date
-before the new date.  Written as a range join this pairs every insert with
-every version of its employee, which is quadratic for a busy employee.  The
-range join is kept for employees whose pair count is bounded; busier ones are
-answered with :func:`martforge.operators.intervals.best_covering_below`, whose
-work grows as (inserts + versions) x log(seq span), with no pairs at all.
+before the new date.  :func:`martforge.operators.intervals.best_covering_below`
+finds it without pairing inserts with versions; its work grows as (inserts +
+versions) x log(seq span), however busy one employee is.
+
+History rows are appended to a stored table and never replaced.
 """
 
 from __future__ import annotations
@@ -42,12 +42,16 @@ from pyspark.sql import functions as F
 
 from martforge.operators.changes import latest_per_key
 from martforge.operators.intervals import best_covering_below
-from martforge.operators.ordered import ScanSpec, ordered_scan
+from martforge.operators.ordered import ScanSpec, checkpoint, ordered_scan
+from martforge.operators.quality import fail_if_any
 from martforge.sources import read_table
-from martforge.sources.stored import publish
+from martforge.sources.stored import append_rows, new_root, publish, read_appended
 
 ORDER_COLUMNS = ["order_id", "emp_id", "salary", "effective_date", "last_seq"]
 AUDIT_COLUMNS = ["seq", "emp_id", "order_id", "salary_old", "salary_new", "difference", "last_update"]
+CALL_COLUMNS = ["seq", "order_id", "emp_id", "salary", "effective_date", "changed_at"]
+#: The appended table of all history rows.
+HISTORY = "employee_salary_history"
 ZERO = Decimal("0.00")
 
 
@@ -170,8 +174,20 @@ def salary_change_audit(feed: DataFrame) -> DataFrame:
     return audit_rows(apply_feed(feed))
 
 
+def record_history(rows: DataFrame, root: str | None = None) -> DataFrame:
+    """Append history rows to the stored history table; return the given rows.
+
+    Rows that the table holds already are not added again, so a job that is
+    repeated after a failure, or over a feed that has grown, adds what is new.
+    """
+    rows = checkpoint(rows)
+    append_rows(rows, HISTORY, root)
+    return rows
+
+
 def salary_change_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return salary_change_audit(read_table(spark, data_dir, "salary_changes"))
+    """Append the history rows of the feed to the stored history; return them."""
+    return record_history(salary_change_audit(read_table(spark, data_dir, "salary_changes")))
 
 
 # ---------------------------------------------------------------------------
@@ -227,9 +243,9 @@ def salary_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_history_pair(feed: DataFrame, root: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Write the current table and the history table of a feed as stored tables."""
+    """Replace the stored current table and append the feed's rows to the stored history; return both parts."""
     result = apply_feed(feed)
-    history = publish(audit_rows(result), "employee_salary_history", root)
+    history = record_history(audit_rows(result), root)
     current = publish(current_salaries(result.orders), "employee_salary_current", root)
     return current, history
 
@@ -286,14 +302,17 @@ def salary_feed_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Validated inserts
 
 
-def validate_insert_calls(calls: DataFrame) -> DataFrame:
+def validate_insert_calls(calls: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """Accept or reject insert calls (seq, order_id, emp_id, salary, effective_date).
 
     ``null_field`` when the salary or the date is missing; otherwise
     ``duplicate_order`` when another call names the same order (all of them
-    are rejected).
+    are rejected) or an earlier one in ``orders`` has inserted it.
     """
-    per_order = calls.groupBy("order_id").agg(F.count(F.lit(1)).alias("_calls"))
+    named = calls.select("order_id", "seq")
+    if orders is not None:
+        named = named.unionByName(orders.select("order_id", "seq")).distinct()
+    per_order = named.groupBy("order_id").agg(F.count(F.lit(1)).alias("_calls"))
     reason = (F.when(F.col("salary").isNull() | F.col("effective_date").isNull(), F.lit("null_field"))
               .when(F.col("_calls") > 1, F.lit("duplicate_order")))
     return (calls.join(per_order, "order_id").withColumn("reason", reason)
@@ -301,29 +320,77 @@ def validate_insert_calls(calls: DataFrame) -> DataFrame:
 
 
 def salary_validated_insert(calls: DataFrame, root: str | None = None, store: bool = False) -> DataFrame:
-    """Insert a batch of new salary orders through validation into an empty table.
-
-    Accepted calls are applied in seq order and each writes its history row;
-    with ``store`` the accepted orders, their history rows and the rejected
-    calls are published.  Returns one row per call: seq, order_id, emp_id,
-    accepted, reason.
+    """Insert a batch of new salary orders through validation.
+
+    With ``store``, three tables under ``root`` grow: ``salary_orders`` by the
+    accepted calls, ``salary_orders_history`` by one history row for each of them,
+    which compares it with the orders stored before, and
+    ``salary_insert_rejects`` by the rejected calls.  A repeated batch adds
+    nothing twice.  Returns one row per call: seq, order_id, emp_id, accepted,
+    reason.
     """
-    checked = validate_insert_calls(calls)
-    if store:
-        accepted = checked.where("accepted").withColumn("op", F.lit("INSERT"))
-        result = apply_feed(accepted.select("seq", "op", "order_id", "emp_id", "salary", "effective_date",
-                                            "changed_at"))
-        publish(result.orders, "salary_orders", root)
-        publish(audit_rows(result), "employee_salary_history", root)
-        publish(checked.where(~F.col("accepted")), "salary_insert_rejects", root)
+    if not store:
+        return validate_insert_calls(calls).select("seq", "order_id", "emp_id", "accepted", "reason")
+    calls = calls.select(*CALL_COLUMNS)
+    stored = read_appended(calls.sparkSession, "salary_orders", calls.schema, root)
+    checked = checkpoint(validate_insert_calls(calls, stored))
+    accepted = checked.where("accepted").select(*CALL_COLUMNS)
+    orders = append_rows(accepted, "salary_orders", root, ["order_id"])
+    history = audit_rows(apply_feed(orders.withColumn("op", F.lit("INSERT"))))
+    append_rows(history.join(accepted.select("seq"), "seq", "left_semi"), "salary_orders_history", root, ["seq"])
+    append_rows(checked.where(~F.col("accepted")), "salary_insert_rejects", root)
     return checked.select("seq", "order_id", "emp_id", "accepted", "reason")
 
 
 def insert_calls(feed: DataFrame) -> DataFrame:
     """Insert calls taken from a feed: its distinct INSERT rows."""
-    return distinct_changes(feed).where(F.col("op") == "INSERT").select(
-        "seq", "order_id", "emp_id", "salary", "effective_date", "changed_at")
+    return distinct_changes(feed).where(F.col("op") == "INSERT").select(*CALL_COLUMNS)
 
 
 def salary_validated_insert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return salary_validated_insert(insert_calls(read_table(spark, data_dir, "salary_changes")), store=True)
+    """Insert the feed's new orders into stored tables of their own, which start empty."""
+    calls = insert_calls(read_table(spark, data_dir, "salary_changes"))
+    return salary_validated_insert(calls, new_root(spark, "salary_orders"), store=True)
+
+
+# ---------------------------------------------------------------------------
+# Changes of unknown employees
+
+
+def guarded_changes(feed: DataFrame, register: DataFrame) -> DataFrame:
+    """The distinct changes of a feed with their ``outcome``, if unknown employees may not get salaries.
+
+    An INSERT or UPDATE for an employee who is not in ``register`` (``emp_id``) is
+    undone.  So such an INSERT does not make its order live, and changes that
+    follow it are judged without it.  ``no_effect`` is a change that does nothing
+    to the orders live before it, ``unknown_employee`` one that is undone, and all
+    others are ``applied``.
+    """
+    known = register.select("emp_id").where("emp_id IS NOT NULL").distinct().withColumn("_known", F.lit(True))
+    changes = distinct_changes(feed).join(known, "emp_id", "left").select(*feed.columns, F.col("_known").isNotNull().alias("_known"))
+    # of the changes before this one, the last that made the order live or ended it
+    life = F.when((F.col("op") == "DELETE") | ((F.col("op") == "INSERT") & F.col("_known")), F.col("op"))
+    scanned = ordered_scan(changes.withColumn("_life", life), ["order_id"], [F.col("seq").asc()],
+                           ScanSpec(last_before=[("_before", "_life")]))
+    live = F.coalesce(F.col("_before") == "INSERT", F.lit(False))
+    works = F.when(F.col("op") == "INSERT", ~live).otherwise(F.col("op").isin("UPDATE", "DELETE") & live)
+    outcome = (F.when(~works, "no_effect").when((F.col("op") != "DELETE") & ~F.col("_known"), "unknown_employee")
+               .otherwise("applied"))
+    return scanned.select(*feed.columns, outcome.alias("outcome"))
+
+
+def salary_employee_guard(feed: DataFrame, register: DataFrame, root: str | None = None, strict: bool = False) -> DataFrame:
+    """Apply a feed for registered employees only; return seq, op, order_id, emp_id and outcome of each change.
+
+    The history rows of the applied changes are appended to the stored history,
+    the undone changes to ``salary_unknown_employees``.  In strict mode a change
+    of an unknown employee fails the job before anything is written.
+    """
+    judged = checkpoint(guarded_changes(feed, register))
+    unknown = judged.where("outcome = 'unknown_employee'")
+    if strict:
+        fail_if_any(unknown, "salary changes of unknown employees")
+    applied = judged.where("outcome = 'applied'").drop("outcome")
+    record_history(audit_rows(apply_feed(applied)), root)
+    append_rows(unknown.drop("outcome"), "salary_unknown_employees", root)
+    return judged.select("seq", "op", "order_id", "emp_id", "outcome")

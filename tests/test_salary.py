@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, data_dir, odd_dir
+from martforge.operators.quality import RuleViolation
 from martforge.plans import salary as S
 from martforge.sources import read_table
+from martforge.sources.stored import committed_versions, read_appended
 
 FOLDERS = [data_dir(), odd_dir()]
 ZERO = Decimal("0.00")
@@ -206,3 +209,78 @@ def test_order_in_effect_equals_a_range_join(spark, folder):
                .agg(F.max(F.struct("v_date", "v_order", "v_salary")).alias("best")).select("seq", "best.v_salary"))
     got = S.previous_in_effect(inserts, versions).select("seq", "prior_salary")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, by_join.collect()))
+
+
+FEED_SCHEMA = ("seq long, op string, order_id long, emp_id long, salary decimal(12,2), effective_date date, "
+               "changed_at timestamp_ntz")
+
+
+def _made_up_feed(seed: int, size: int) -> list[tuple]:
+    """A made-up feed with few orders and employees, so that inserts repeat and updates name other employees."""
+    draw, start = random.Random(seed), dt.datetime(2025, 1, 1)
+    rows = []
+    for seq in range(1, size + 1):
+        op = draw.choice(["INSERT", "INSERT", "UPDATE", "DELETE"])
+        day = None if op == "DELETE" or draw.random() < 0.1 else dt.date(2025, 1, draw.randint(1, 28))
+        salary = None if op == "DELETE" or draw.random() < 0.1 else Decimal(draw.randint(100, 999))
+        rows.append((seq, op, draw.randint(1, 6), draw.randint(1, 5), salary, day, start + dt.timedelta(hours=seq)))
+    return rows + rows[::9]
+
+
+def test_history_is_appended_once(spark, scratch_dir):
+    rows = _made_up_feed(1, 80)
+    early, whole = (spark.createDataFrame(r, FEED_SCHEMA) for r in ([x for x in rows if x[0] <= 40], rows))
+    for feed in (early, early, whole, whole):
+        returned = S.record_history(S.salary_change_audit(feed), scratch_dir)
+        assert_same_rows(returned, S.salary_change_audit(feed).collect())
+    stored = read_appended(spark, S.HISTORY, returned.schema, scratch_dir)
+    assert_same_rows(stored, S.salary_change_audit(whole).collect())
+    S.publish_history_pair(whole, scratch_dir)
+    assert read_appended(spark, S.HISTORY, returned.schema, scratch_dir).count() == stored.count()
+
+
+def test_inserted_orders_and_their_history_grow(spark, scratch_dir):
+    at = dt.datetime(2025, 1, 1)
+    call = lambda seq, order, salary, day: (seq, order, 1, salary and Decimal(salary), dt.date(2025, 1, day), at)
+    calls = lambda *rows: spark.createDataFrame(rows, FEED_SCHEMA.replace("op string, ", ""))
+    first = calls(call(1, 10, 100, 1), call(2, 11, None, 2), call(3, 12, 50, 3), call(4, 12, 60, 3))
+    second = calls(call(5, 10, 300, 4), call(6, 13, 400, 5))
+    for batch, wanted in ((first, [None, "null_field", "duplicate_order", "duplicate_order"]),
+                          (first, [None, "null_field", "duplicate_order", "duplicate_order"]),
+                          (second, ["duplicate_order", None])):
+        got = S.salary_validated_insert(batch, scratch_dir, store=True)
+        assert [r.reason for r in got.orderBy("seq").collect()] == wanted
+    stored = lambda name: spark.read.parquet(*committed_versions(spark, name, scratch_dir)).orderBy("seq").collect()
+    assert [(r.seq, r.order_id) for r in stored("salary_orders")] == [(1, 10), (6, 13)]
+    assert [(r.seq, r.salary_old) for r in stored("salary_orders_history")] == [(1, ZERO), (6, Decimal("100.00"))]
+    assert [r.seq for r in stored("salary_insert_rejects")] == [2, 3, 4, 5]
+
+
+def _guard_by_hand(feed: list[tuple], register: set) -> dict[int, str]:
+    """The outcome of each change by replaying the feed row by row."""
+    live, outcome = set(), {}
+    for seq, op, order, emp, *_ in sorted(set(feed)):
+        if (op == "INSERT") == (order in live):
+            outcome[seq] = "no_effect"
+        elif op != "DELETE" and emp not in register:
+            outcome[seq] = "unknown_employee"
+        else:
+            outcome[seq] = "applied"
+            live = live | {order} if op == "INSERT" else live - {order} if op == "DELETE" else live
+    return outcome
+
+
+def test_changes_of_unknown_employees_are_undone(spark, scratch_dir):
+    rows = _made_up_feed(3, 300)
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    register = spark.createDataFrame([(1,), (3,), (3,), (None,)], "emp_id long")
+    got = {r.seq: r.outcome for r in S.salary_employee_guard(feed, register, scratch_dir).collect()}
+    assert got == _guard_by_hand(rows, {1, 3})
+    assert set(got.values()) == {"no_effect", "unknown_employee", "applied"}
+    applied = [r for r in rows if got[r[0]] == "applied"]
+    stored = read_appended(spark, S.HISTORY, S.salary_change_audit(feed).schema, scratch_dir)
+    assert_same_rows(stored, S.salary_change_audit(spark.createDataFrame(applied, FEED_SCHEMA)).collect())
+    assert {r.seq for r in stored.collect()} == {r[0] for r in applied if r[1] != "DELETE"}
+    with pytest.raises(RuleViolation):
+        S.salary_employee_guard(feed, register, f"{scratch_dir}/strict", strict=True)
+    assert committed_versions(spark, S.HISTORY, f"{scratch_dir}/strict") == []

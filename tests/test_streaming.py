@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
+from decimal import Decimal
 
 import pytest
 
@@ -68,6 +70,27 @@ def test_salary_stream_resumes_and_replays(spark, scratch_dir):
     assert_same_rows(job.history(), S.salary_change_audit(feed).collect())
 
 
+def test_orders_that_name_other_employees(spark, scratch_dir):
+    """Made-up batches: later changes name another employee, and orders pass to one after a delete."""
+    at, day = dt.datetime(2025, 1, 1), dt.date(2025, 1, 1)
+    draw = random.Random(2)
+    batches = [[(1, "INSERT", 10, 1, Decimal(100), day, at)], [(2, "UPDATE", 10, 2, Decimal(200), day, at)]]
+    batches += [[(seq, draw.choice(["INSERT", "UPDATE", "DELETE"]), draw.randint(10, 14), draw.randint(1, 4),
+                  Decimal(draw.randint(100, 999)), dt.date(2025, 1, draw.randint(1, 28)), at)
+                 for seq in draw.sample(range(100 * n, 100 * n + 150), 15)] for n in range(1, 3)]
+    schema = T.LOG_SCHEMA.removesuffix(", bucket int")
+    job, rows = T.SalaryHistoryStream(spark, os.path.join(scratch_dir, "state")), {}
+    for n, batch in enumerate(batches):
+        batch = [r for r in batch if r[0] not in rows]
+        rows |= {r[0]: r for r in batch}
+        job.process(spark.createDataFrame(batch, schema), n)
+        feed = spark.createDataFrame(list(rows.values()), schema)
+        assert_same_rows(job.current(), S.salary_current(feed).collect())
+        assert_same_rows(job.history(), S.salary_change_audit(feed).collect())
+        if n == 1:
+            assert [(r.emp_id, r.salary) for r in job.current().collect()] == [(1, Decimal("200.00"))]
+
+
 @pytest.mark.parametrize("folder", [data_dir(), odd_dir()])
 def test_mart_stream_equals_batch(spark, folder, scratch_dir):
     source = os.path.join(scratch_dir, "in")
