@@ -13,6 +13,8 @@ passes, and lengths count Unicode code points.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,6 +120,54 @@ def length_violations(df: DataFrame, limits: dict[str, int], key: list[str]) ->
             .select(*key, "v.column_name", F.col("v.length").cast("int").alias("length")))
 
 
+@dataclass(frozen=True)
+class DeclaredColumn:
+    """A column as its table declares it, and the value that is to be loaded into it.
+
+    ``max_chars`` is the size of a text.  ``max_digits`` is the number of digits
+    before the point of a number that is still text; what is no whole number
+    counts as NULL.  The value is only needed in rows where ``when`` holds.
+    """
+
+    table: str
+    name: str
+    value: Column
+    required: bool = True
+    max_chars: int | None = None
+    max_digits: int | None = None
+    when: Column | None = None
+
+    def tests(self) -> tuple[Column, Column, Column]:
+        """Whether a row is checked, lacks the value, and has one that is too large."""
+        checked = F.lit(True) if self.when is None else F.coalesce(self.when, F.lit(False))
+        missing, oversize = self.value.isNull(), F.lit(False)
+        if self.max_chars is not None:
+            oversize = F.char_length(self.value) > self.max_chars
+        if self.max_digits is not None:
+            missing = ~F.coalesce(self.value.rlike("^[0-9]+$"), F.lit(False))
+            oversize = ~missing & (F.length(F.regexp_replace(self.value, "^0+", "")) > self.max_digits)
+        return checked, checked & missing, checked & F.coalesce(oversize, F.lit(False))
+
+
+def check_columns(df: DataFrame, columns: list[DeclaredColumn]) -> DataFrame:
+    """Rows, NULLs and oversize values for every declared column, counted in one scan."""
+    totals = df.agg(*[F.count_if(test).alias(f"{kind}{i}") for i, c in enumerate(columns)
+                      for kind, test in zip(("rows", "null", "over"), c.tests())])
+    return totals.select(F.inline(F.array(*[F.struct(
+        F.lit(c.table).alias("table_name"), F.lit(c.name).alias("column_name"), F.lit(c.required).alias("required"),
+        F.col(f"rows{i}").alias("n_rows"), F.col(f"null{i}").alias("n_null"), F.col(f"over{i}").alias("n_oversize"))
+        for i, c in enumerate(columns)])))
+
+
+def undeclared_rows(df: DataFrame, columns: list[DeclaredColumn]) -> DataFrame:
+    """Rows that cannot be loaded: ``faults`` names columns whose value is oversize, or missing though required."""
+    faults = []
+    for c in columns:
+        _, missing, oversize = c.tests()
+        faults.append(F.when(oversize | missing if c.required else oversize, F.lit(f"{c.table}.{c.name}")))
+    return df.withColumn("faults", F.array_compact(F.array(*faults))).where(F.size("faults") > 0)
+
+
 def rule_violations(df: DataFrame, rules: dict[str, Column], key: list[str]) -> DataFrame:
     """One row per row and broken rule; ``rules`` maps a rule name to its violation test."""
     broken = F.array(*[F.when(F.coalesce(test, F.lit(False)), F.lit(name)) for name, test in rules.items()])

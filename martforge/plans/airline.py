@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import div_trunc, great_circle_km, ratio_round_half_up, seconds_between
-from martforge.operators.ordered import ScanSpec, ordered_scan
+from martforge.operators.ordered import ScanSpec, checkpoint, ordered_scan
 from martforge.sources import read_table
 
 # ---------------------------------------------------------------------------
@@ -590,3 +590,30 @@ SELECT c.*,
 FROM c JOIN r ON r.departure_airport IS NOT DISTINCT FROM c.departure_airport
              AND r.arrival_airport IS NOT DISTINCT FROM c.arrival_airport
 """
+
+
+# ---------------------------------------------------------------------------
+# Journeys with changes
+
+
+def city_connections(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """The fewest flights from each city to every other that can be reached from it.
+
+    Each round extends only the journeys found in the round before by one direct
+    link and keeps those to new destinations; the search ends when there are
+    none.  There is at most one row per pair of cities.  Columns: ``from_city``,
+    ``to_city``, ``n_flights``.
+    """
+    links = checkpoint(city_routes(flights, airports).where("dep_city <> arr_city"))
+    newest = links.select(F.col("dep_city").alias("from_city"), F.col("arr_city").alias("to_city"), F.lit(1).alias("n_flights"))
+    found = newest
+    while not newest.isEmpty():
+        further = (newest.join(links, F.col("to_city") == F.col("dep_city")).where("from_city <> arr_city")
+                   .select("from_city", F.col("arr_city").alias("to_city"), (F.col("n_flights") + 1).alias("n_flights")).distinct())
+        newest = checkpoint(further.join(found, ["from_city", "to_city"], "left_anti"))
+        found = found.unionByName(newest)
+    return found
+
+
+def city_connections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return city_connections(read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airports"))

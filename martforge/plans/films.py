@@ -17,13 +17,13 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from martforge.functions import array_position_or_null, initcap_words, ratio_round_half_up, seconds_between
 from martforge.operators.changes import assign_surrogate_keys, delete_rows, earliest_per_key, insert_rows, \
-    latest_per_key, update_rows
+    latest_per_key, rows_from_arrays, update_rows
 from martforge.operators.ordered import ScanSpec, ordered_scan
 from martforge.operators.quality import duplicate_keys, fail_if_any, fail_on_checks, orphans, rule_violations
 from martforge.plans.payments import film_copies
@@ -353,6 +353,27 @@ UNION ALL SELECT film_id, 'title_missing' FROM films WHERE title IS NULL
 UNION ALL SELECT film_id, 'title_too_long' FROM films WHERE length(title) > 255
 """
 
+CATALOG_COLUMNS = {"film_name": "title", "film_year": "release_year", "film_rental_rate": "rental_rate", "film_duration": "length"}
+
+
+def film_array_load(records: DataFrame, key: str, root: str | None = None) -> DataFrame:
+    """Load films from records that hold one array per column.
+
+    The elements at the same ``position`` of a record's arrays make one film;
+    where an array is shorter, the film has a NULL, also for its rate, since the
+    default rate is only for loads without rates.  Films that keep the catalog's
+    rules (``accepted``) are stored in ``film_catalog``, the others in
+    ``film_catalog_rejects``.
+    """
+    rows = rows_from_arrays(records, {c: c for c in CATALOG_COLUMNS}, [key], "position")
+    plain = rows.withColumnsRenamed(CATALOG_COLUMNS)
+    broken = F.exists(F.array(*catalog_rules().values()), lambda test: F.coalesce(test, F.lit(False)))
+    films = plain.withColumn("accepted", ~broken).withColumnsRenamed({new: old for old, new in CATALOG_COLUMNS.items()})
+    publish(films.where("accepted").drop("accepted"), "film_catalog", root)
+    publish(films.where("NOT accepted").drop("accepted"), "film_catalog_rejects", root)
+    return films
+
+
 RATE_RISE = Decimal("1.41")
 DEFAULT_RATE = Decimal("0.99")
 
@@ -622,3 +643,90 @@ SELECT film_id, copies, rentals,
             / 10000.0 AS DECIMAL(12,4)) END AS utilization
 FROM t
 """
+
+
+# ---------------------------------------------------------------------------
+# Films that sell together
+
+TOP_PARTNERS = 10
+#: A customer's films are paired in blocks of about so many films.
+PAIR_BLOCK = 64
+
+
+def films_rented_together(films: DataFrame, rentals: DataFrame) -> DataFrame:
+    """For each film, the ten other films that share the most customers with it.
+
+    Every customer counts once per film.  Pairs are made per customer and block of
+    their films, so the pairs of a customer who rented the whole catalog spread
+    over many tasks, and are counted before they are shuffled.  Ties go to the
+    smaller film id.  Columns: ``film_id``, ``other_film_id``, ``n_customers``,
+    ``position``.
+    """
+    copies = film_copies(films).select("inventory_id", "film_id").distinct()
+    rented = rentals.select("customer_id", "inventory_id").distinct().join(copies, "inventory_id").select("customer_id", "film_id").distinct()
+    blocks = rented.groupBy("customer_id").agg(F.ceil(F.count(F.lit(1)) / PAIR_BLOCK).cast("int").alias("blocks")).where("customer_id IS NOT NULL")
+    rented = rented.join(blocks, "customer_id")
+    first = rented.select("customer_id", "film_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    other = rented.select("customer_id", F.col("film_id").alias("other_film_id"),
+                          F.pmod(F.xxhash64("film_id"), F.col("blocks")).cast("int").alias("block"))
+    shared = (first.join(other, ["customer_id", "block"]).where("film_id < other_film_id")
+              .groupBy("film_id", "other_film_id").agg(F.count(F.lit(1)).alias("n_customers")))
+    both = shared.unionByName(shared.select(F.col("other_film_id").alias("film_id"), F.col("film_id").alias("other_film_id"), "n_customers"))
+    best = Window.partitionBy("film_id").orderBy(F.desc("n_customers"), "other_film_id")
+    return both.withColumn("position", F.row_number().over(best)).where(F.col("position") <= TOP_PARTNERS)
+
+
+def films_rented_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return films_rented_together(read_table(spark, data_dir, "films"), read_table(spark, data_dir, "rentals"))
+
+
+FILMS_RENTED_TOGETHER_SQL = """
+WITH c AS (SELECT DISTINCT film_id, unnest(copies).inventory_id AS inventory_id FROM films),
+r AS (SELECT DISTINCT customer_id, film_id FROM rentals JOIN c USING (inventory_id)),
+p AS (SELECT a.film_id, b.film_id AS other_film_id, count(*) AS n_customers
+      FROM r a JOIN r b ON a.customer_id = b.customer_id AND a.film_id <> b.film_id GROUP BY 1, 2)
+SELECT film_id, other_film_id, n_customers,
+       CAST(row_number() OVER (PARTITION BY film_id ORDER BY n_customers DESC, other_film_id) AS INTEGER) AS position
+FROM p QUALIFY position <= 10
+"""
+
+
+def feature_pair_demand(films: DataFrame, rentals: DataFrame, payments: DataFrame) -> DataFrame:
+    """For every two features that a film offers together, the films, rentals and takings they have.
+
+    Rentals and payments are summed per copy first.  A copy counts once within a
+    pair, and repeated or NULL features change nothing.  Columns: ``feature_1``,
+    ``feature_2``, ``n_films``, ``n_rentals``, ``takings``.
+    """
+    features = F.array_sort(F.array_distinct(F.array_compact("special_features")))
+    one = films.select("film_id", "copies", features.alias("features")).select("*", F.explode("features").alias("feature_1"))
+    pairs = one.select("film_id", "copies", "feature_1", F.explode("features").alias("feature_2")).where("feature_1 < feature_2")
+    key = ["feature_1", "feature_2"]
+    counted = pairs.groupBy(*key).agg(F.count_distinct("film_id").alias("n_films"))
+    copies = pairs.select(*key, F.explode("copies.inventory_id").alias("inventory_id")).distinct()
+    paid = payments.where("rental_id IS NOT NULL").groupBy("rental_id").agg(F.sum("amount").alias("paid"))
+    per_copy = (rentals.select("rental_id", "inventory_id").join(paid, "rental_id", "left")
+                .groupBy("inventory_id").agg(F.count(F.lit(1)).alias("n"), F.sum("paid").alias("paid")))
+    demand = copies.join(per_copy, "inventory_id").groupBy(*key).agg(F.sum("n").alias("n_rentals"), F.sum("paid").alias("takings"))
+    return counted.join(demand, key, "left").select(
+        *key, "n_films", F.coalesce("n_rentals", F.lit(0)).alias("n_rentals"),
+        F.coalesce("takings", F.lit(0)).cast("decimal(15,2)").alias("takings"))
+
+
+def feature_pair_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_pair_demand(*[read_table(spark, data_dir, t) for t in ("films", "rentals", "payments")])
+
+
+FEATURE_PAIR_DEMAND_SQL = """
+WITH f AS (SELECT DISTINCT film_id, unnest(special_features) AS feature FROM films),
+p AS (SELECT a.film_id, a.feature AS feature_1, b.feature AS feature_2
+      FROM f a JOIN f b ON a.film_id = b.film_id AND a.feature < b.feature),
+c AS (SELECT DISTINCT film_id, unnest(copies).inventory_id AS inventory_id FROM films),
+r AS (SELECT DISTINCT feature_1, feature_2, rental_id FROM p JOIN c USING (film_id) JOIN rentals USING (inventory_id)),
+s AS (SELECT feature_1, feature_2, count(*) AS n_rentals FROM r GROUP BY 1, 2),
+t AS (SELECT feature_1, feature_2, sum(amount) AS takings FROM r JOIN payments USING (rental_id) GROUP BY 1, 2)
+SELECT feature_1, feature_2, n_films, coalesce(n_rentals, 0) AS n_rentals,
+       CAST(coalesce(takings, 0) AS DECIMAL(15,2)) AS takings
+FROM (SELECT feature_1, feature_2, count(DISTINCT film_id) AS n_films FROM p GROUP BY 1, 2)
+LEFT JOIN s USING (feature_1, feature_2) LEFT JOIN t USING (feature_1, feature_2)
+"""

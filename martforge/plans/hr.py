@@ -22,16 +22,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import like_column
 from martforge.operators.changes import assign_surrogate_keys, latest_per_key
 from martforge.operators.ordered import checkpoint
-from martforge.operators.quality import fail_on_checks, orphans, primary_key_violations
+from martforge.operators.quality import DeclaredColumn, check_columns, fail_if_any, fail_on_checks, orphans, \
+    primary_key_violations, undeclared_rows
 from martforge.sources import read_table
-from martforge.sources.landed import parse_staff_sheet, staff_sheet_lines
-from martforge.sources.stored import publish_checked
+from martforge.sources.landed import parse_staff_sheet, staff_sheet_lines, without_blanks
+from martforge.sources.stored import publish, publish_checked
 
 PERSON_KEY = ["first_name", "last_name", "dob", "email"]
 POSITION_KEY = ["position", "department"]
@@ -326,3 +327,87 @@ def staff_sheet_normalize(landed: DataFrame, root: str | None = None, store: boo
 
 def staff_sheet_normalize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff_sheet_normalize(read_table(spark, data_dir, "landed_lines"))
+
+
+# ---------------------------------------------------------------------------
+# Declared columns
+
+
+def declared_columns() -> list[DeclaredColumn]:
+    """The columns of the normalized tables with their sizes, and the sheet's values for them."""
+    found = []
+    for table, side in (("address_home", "home"), ("address_dep", "dep")):
+        there = F.col(f"{side}_city").isNotNull()
+        found += [DeclaredColumn(table, name, F.col(f"{side}_{source}"), max_chars=size, when=there)
+                  for name, source, size in (("city", "city", 50), ("street", "street", 100), ("building_no", "building", 10))]
+    return found + [
+        DeclaredColumn("person", "first_name", F.col("first_name"), max_chars=250),
+        DeclaredColumn("person", "last_name", F.col("last_name"), max_chars=250),
+        DeclaredColumn("department", "title", F.col("department"), max_chars=100),
+        DeclaredColumn("position", "title", F.col("position"), required=False, max_chars=100),
+        DeclaredColumn("employee", "email", F.col("email"), required=False, max_chars=100),
+        DeclaredColumn("employee_salary", "salary", F.col("salary_text"), max_digits=10),
+        DeclaredColumn("employee_salary", "effective_date", F.col("start_date")),
+    ]
+
+
+def hr_column_check(landed: DataFrame, root: str | None = None, strict: bool = False) -> DataFrame:
+    """Check the staff sheet against the columns of the normalized tables before anything is loaded.
+
+    Returns one row per declared column: rows checked, NULLs and oversize values.
+    Lines that cannot be loaded are stored in ``staff_lines_quarantine`` with their
+    ``faults``; in strict mode they fail the job.
+    """
+    rows = parse_staff_sheet(staff_sheet_lines(landed), without_blanks("salary").alias("salary_text"))
+    bad = undeclared_rows(rows, declared_columns())
+    if strict:
+        fail_if_any(bad, "staff sheet lines do not fit the declared columns")
+    publish(bad, "staff_lines_quarantine", root)
+    return check_columns(rows, declared_columns())
+
+
+def hr_column_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hr_column_check(read_table(spark, data_dir, "landed_lines"))
+
+
+# ---------------------------------------------------------------------------
+# Headcount
+
+
+def department_headcount(landed: DataFrame) -> DataFrame:
+    """Staff and salaries of each department after every month in which somebody started or left.
+
+    An employee's periods in a department are reduced to the latest for each
+    pair of first and last month, so there are never more than the calendar
+    allows.  At each month in which one of them begins or ends, the latest period
+    then open tells whether the employee counts and with which salary.  The
+    changes from month to month are summed over all employees and then along the
+    months.  Periods without a valid start or end are left out.
+    """
+    parsed = parse(landed)
+    valid = parsed.where(F.col("start_date").isNotNull() & (F.col("period_open") | F.coalesce(F.col("end_date") >= F.col("start_date"), F.lit(False))))
+    periods = (valid.groupBy("department", *PERSON_KEY, F.trunc("start_date", "month").alias("begins"),
+                             F.when(~F.col("period_open"), F.trunc("end_date", "month")).alias("ends"))
+               .agg(F.max(F.struct("start_date", "source", "line_no", "salary")).alias("latest")))
+    people = periods.groupBy("department", *PERSON_KEY).agg(F.collect_list(F.struct("begins", "ends", "latest")).alias("periods"))
+    months = F.array_sort(F.array_distinct(F.concat("periods.begins", F.array_compact("periods.ends"))))
+    open_in = lambda month: F.array_max(F.transform(
+        F.filter("periods", lambda p: (p["begins"] <= month) & (p["ends"].isNull() | (p["ends"] > month))), lambda p: p["latest"]))
+    # one entry a month: the period in force at its end, NULL if there is none
+    states = people.select("department", "periods", F.transform(months, lambda m: F.struct(m.alias("month"), open_in(m).alias("now"))).alias("states"))
+    events = (states.select("department", "periods", "states", F.posexplode("states").alias("at", "state"))
+              .withColumn("before", F.when(F.col("at") > 0, F.get("states", F.col("at") - 1)["now"])))
+    present = lambda c: F.col(c).isNotNull().cast("long")
+    salary = lambda c: F.coalesce(F.col(f"{c}.salary"), F.lit(0)).cast("decimal(20,0)")
+    monthly = events.groupBy("department", F.col("state.month").alias("month")).agg(
+        F.count_if(F.array_contains("periods.begins", F.col("state.month"))).alias("n_started"),
+        F.count_if(F.coalesce(F.array_contains("periods.ends", F.col("state.month")), F.lit(False))).alias("n_ended"),
+        F.sum(present("state.now") - present("before")).alias("more"),
+        F.sum(salary("state.now") - salary("before")).alias("more_salary"))
+    so_far = Window.partitionBy("department").orderBy("month")  # a department has one row a month
+    return monthly.select("department", "month", "n_started", "n_ended", F.sum("more").over(so_far).alias("headcount"),
+                          F.sum("more_salary").over(so_far).cast("decimal(38,0)").alias("salary_total"))
+
+
+def department_headcount_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return department_headcount(read_table(spark, data_dir, "landed_lines"))

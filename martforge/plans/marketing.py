@@ -21,16 +21,18 @@ The mart joins aggregated tables, never raw activity rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import age_band, ratio_round_half_up, seconds_between
-from martforge.operators.changes import add_column, earliest_per_key, update_from
+from martforge.operators.changes import add_column, changed_values, earliest_per_key, update_from
 from martforge.operators.ordered import ScanSpec, ordered_scan
 from martforge.operators.quality import fail_if_any, length_violations
 from martforge.sources import read_table
 from martforge.sources.landed import CLIENT_COLUMNS, client_lines, client_rows, staging_ages
-from martforge.sources.stored import publish
+from martforge.sources.stored import StoredView, new_root, publish
 
 # Declared sizes of the client columns (characters); client_phone is unbounded.
 CLIENT_FIELD_LIMITS = {"client_firstname": 100, "client_lastname": 100, "client_email": 100, "client_city": 100}
@@ -269,6 +271,36 @@ def customer_mart_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                             "landed_lines")])
 
 
+def mart_rebuild_changes(attributes: DataFrame, activity: DataFrame, landed: DataFrame,
+                         old_until: dt.datetime = dt.datetime(2025, 12, 1), root: str | None = None) -> DataFrame:
+    """Rebuild the stored mart under a definition with an age band; return what changed for each client.
+
+    The replaced version has no band and knows only the hits before
+    ``old_until``.  One row per client whose first visit, registration or total
+    differs between the versions: ``changed`` names the differing columns, and
+    both totals are given.  The new version stays stored.
+    """
+    clients = store_backfilled_clients(landed, root)
+
+    def define(hits: DataFrame, columns: list[str]) -> DataFrame:
+        return customer_mart(attributes, client_activity_summary(hits), client_payment_totals(hits), clients).select(*columns)
+
+    early = activity.where(F.col("hitdatetime") < F.lit(old_until).cast("timestamp_ntz"))
+    view = StoredView(attributes.sparkSession, "customer_mart", lambda: define(early, MART_COLUMNS[:-1]), root)
+    view.refresh()
+    figures = ["first_visit", "registration_date", "is_registration", "total_paid"]
+    # all mart rows of a client have the same figures
+    per_client = [version.groupBy("client_id").agg(*[F.max(c).alias(c) for c in figures])
+                  for version in view.rebuild(lambda: define(activity, MART_COLUMNS))]
+    return (changed_values(*per_client, ["client_id"], figures)
+            .select("client_id", "changed", "old_total_paid", "total_paid"))
+
+
+def mart_rebuild_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [read_table(spark, data_dir, t) for t in ("user_attributes", "activity_log", "landed_lines")]
+    return mart_rebuild_changes(*tables, root=new_root(spark, "mart"))
+
+
 def spend_by_age_band(mart: DataFrame) -> DataFrame:
     """Total paid per age band over the mart, largest first, with its position.
 
@@ -421,3 +453,56 @@ SELECT client_id, session_no, min(hitdatetime) AS session_start, max(hitdatetime
        sum(hits) AS hits, sum(payments) AS payments, CAST(sum(paid) AS DECIMAL(22,2)) AS paid
 FROM n GROUP BY client_id, session_no
 """
+
+
+# ---------------------------------------------------------------------------
+# Registration cohorts
+
+
+def registration_cohorts(activity: DataFrame) -> DataFrame:
+    """Per month of registration, who comes back and pays in each month from then on.
+
+    Hits are first summed per client and month, so a busy client is one row a
+    month.  Every cohort has a row for each month up to that of the latest hit,
+    also for months without hits.  Columns: ``cohort``, ``months_since``,
+    ``cohort_size``, ``n_active``, ``n_paying`` and ``paid``.
+    """
+    clients = (client_activity_summary(activity).where(F.col("registration_date").isNotNull())
+               .select("client_id", F.trunc("registration_date", "month").alias("cohort")))
+    sizes = clients.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    between = F.months_between(F.col("month"), F.col("cohort")).cast("int")
+    latest = activity.agg(F.trunc(F.to_date(F.max("hitdatetime")), "month")).scalar()
+    grid = sizes.withColumn("month", F.explode(F.sequence(F.col("cohort"), latest, F.expr("interval 1 month"))))
+    payment = F.col("action") == "payment"
+    monthly = (activity.where(F.col("hitdatetime").isNotNull())
+               .groupBy("client_id", F.trunc(F.to_date("hitdatetime"), "month").alias("month"))
+               .agg(F.max(F.coalesce(payment, F.lit(False)).cast("int")).alias("paying"),
+                    F.sum(F.when(payment, F.col("payment_amount"))).alias("paid")))
+    active = monthly.join(clients, "client_id").groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("n_active"), F.sum("paying").alias("n_paying"), F.sum("paid").alias("paid"))
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    return grid.join(active, ["cohort", "month"], "left").select(
+        "cohort", between.alias("months_since"), "cohort_size", zero("n_active").alias("n_active"),
+        zero("n_paying").alias("n_paying"), zero("paid").cast("decimal(22,2)").alias("paid"))
+
+
+def registration_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registration_cohorts(read_table(spark, data_dir, "activity_log"))
+
+
+REGISTRATION_COHORTS_SQL = """
+WITH c AS (SELECT client_id, date_trunc('month', min(hitdatetime)) AS cohort FROM activity_log
+           WHERE action = 'registration' AND client_id IS NOT NULL AND hitdatetime IS NOT NULL GROUP BY 1),
+g AS (SELECT cohort, count(*) AS cohort_size,
+             unnest(generate_series(cohort, (SELECT date_trunc('month', max(hitdatetime)) FROM activity_log),
+                                    INTERVAL 1 MONTH)) AS month
+      FROM c GROUP BY cohort),
+a AS (SELECT c.cohort, date_trunc('month', l.hitdatetime) AS month, count(DISTINCT l.client_id) AS n_active,
+             count(DISTINCT CASE WHEN l.action = 'payment' THEN l.client_id END) AS n_paying,
+             sum(CASE WHEN l.action = 'payment' THEN l.payment_amount END) AS paid
+      FROM activity_log l JOIN c USING (client_id) WHERE l.hitdatetime IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(g.cohort AS DATE) AS cohort, CAST(date_diff('month', g.cohort, g.month) AS INTEGER) AS months_since,
+       cohort_size, coalesce(n_active, 0) AS n_active, coalesce(n_paying, 0) AS n_paying,
+       CAST(coalesce(paid, 0) AS DECIMAL(22,2)) AS paid
+FROM g LEFT JOIN a ON a.cohort = g.cohort AND a.month = g.month
+"""

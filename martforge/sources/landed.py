@@ -130,12 +130,18 @@ def split_address(text: Column) -> tuple[Column, Column, Column]:
     return F.when(has_comma, city).otherwise(F.nullif(F.trim(text), F.lit(""))), building, street
 
 
-def parse_staff_sheet(lines: DataFrame) -> DataFrame:
+def without_blanks(column: str) -> Column:
+    """The text of a number without blanks between its digits."""
+    return F.regexp_replace(F.col(column), r"[\s\p{Z}]", "")
+
+
+def parse_staff_sheet(lines: DataFrame, *also: Column) -> DataFrame:
     """Typed staff sheet rows from :func:`staff_sheet_lines`.
 
     Names split at the first blank; dates are strict ``dd.MM.yyyy``; the period
     splits at ``' - '`` and is open when its end is ``now``; blanks are dropped
-    from salaries, which must then be all digits.
+    from salaries, which must then be all digits.  ``also`` adds columns made
+    from the lines.
     """
     name = F.col("full_name")
     blank = F.instr(name, " ")
@@ -146,7 +152,7 @@ def parse_staff_sheet(lines: DataFrame) -> DataFrame:
     sep = F.instr(F.col("period"), " - ")
     start_text = F.when(sep > 0, F.substring(F.col("period"), 1, sep - 1)).otherwise(F.col("period"))
     end_text = F.when(sep > 0, F.substring(F.col("period"), sep + 3, 1 << 30))
-    salary_text = F.regexp_replace(F.col("salary"), r"[\s\p{Z}]", "")
+    salary_text = without_blanks("salary")
     return lines.select(
         "source", "line_no",
         first.alias("first_name"), last.alias("last_name"),
@@ -158,4 +164,5 @@ def parse_staff_sheet(lines: DataFrame) -> DataFrame:
         strict_date(start_text).alias("start_date"), strict_date(end_text).alias("end_date"),
         F.coalesce(end_text == "now", F.lit(False)).alias("period_open"),
         F.when(salary_text.rlike(_WHOLE_NUMBER), salary_text.try_cast("bigint")).alias("salary"),
+        *also,
     )

@@ -106,3 +106,31 @@ def test_route_distance_keeps_null_distance_and_clamps(spark):
     assert len(got) == 2
     assert got[0].distance_km is None and got[0].verdict == A.VERDICT_ODD
     assert 0.0 <= got[1].distance_km < 1e-3 and got[1].verdict == A.VERDICT_OK
+
+
+def fewest_links(links: set[tuple]) -> list[tuple]:
+    """Breadth-first search from every city."""
+    found = []
+    for start in {a for a, _ in links}:
+        seen, front, n = {start}, {start}, 0
+        while front:
+            front, n = {b for a, b in links if a in front} - seen, n + 1
+            seen |= front
+            found += [(start, city, n) for city in front]
+    return found
+
+
+@pytest.mark.parametrize("folder", [data_dir(), odd_dir()])
+def test_city_connections(spark, folder):
+    links = {tuple(r) for r in A.city_routes_job(spark, folder).collect() if r.dep_city != r.arr_city}
+    assert_same_rows(A.city_connections_job(spark, folder), fewest_links(links))
+
+
+def test_city_connections_in_a_long_ring_and_without_flights(spark):
+    """Made-up cities: twelve in a one-way ring, one that is only left, one with a flight to itself."""
+    flights = [(f"A{n}", f"A{(n + 1) % 12}") for n in range(12)] + [("B", "A0"), ("C", "C"), ("A0", "A1")]
+    airports = spark.createDataFrame([(c, f"city {c}") for c in {a for f in flights for a in f}], "airport_code string, city string")
+    rows = spark.createDataFrame(flights, "departure_airport string, arrival_airport string")
+    links = {(f"city {a}", f"city {b}") for a, b in flights if a != b}
+    assert_same_rows(A.city_connections(rows, airports), fewest_links(links))
+    assert A.city_connections(rows.limit(0), airports).count() == 0

@@ -14,7 +14,7 @@ from martforge.functions import initcap_words
 from martforge.operators.quality import RuleViolation
 from martforge.plans import films as M
 from martforge.sources import read_table
-from martforge.sources.stored import read_stored
+from martforge.sources.stored import publish_checked, read_stored
 
 CASES = [
     ("feature_rentals_per_customer", M.feature_rentals_per_customer_job, M.FEATURE_RENTALS_PER_CUSTOMER_SQL),
@@ -28,6 +28,8 @@ CASES = [
     ("film_feature_rows", M.film_feature_rows_job, M.FILM_FEATURE_ROWS_SQL),
     ("renter_churn_days", M.renter_churn_days_job, M.RENTER_CHURN_DAYS_SQL),
     ("film_copy_utilization", M.film_copy_utilization_job, M.FILM_COPY_UTILIZATION_SQL),
+    ("films_rented_together", M.films_rented_together_job, M.FILMS_RENTED_TOGETHER_SQL),
+    ("feature_pair_demand", M.feature_pair_demand_job, M.FEATURE_PAIR_DEMAND_SQL),
 ]
 
 
@@ -158,3 +160,53 @@ def test_renters_are_stored_by_verdict(spark, scratch_dir):
     assert names("renters_rejected") == {r.name for r in renters.collect() if r.store_id in rejected}
     assert names("renters_accepted") | names("renters_rejected") == set("abcde")
     assert read_stored(spark, "renters_accepted", scratch_dir).count() + len(names("renters_rejected")) == 5
+
+
+def test_customer_of_the_whole_catalog_is_paired_in_blocks(spark):
+    """Made-up rentals: one customer rented 200 films, another two of them twice."""
+    films = spark.createDataFrame([(n, [(n * 10, 1)]) for n in range(200)], "film_id long, copies array<struct<inventory_id: long, store_id: int>>")
+    rentals = spark.createDataFrame([(1, n * 10) for n in range(200)] + [(2, 50), (2, 70)] * 2 + [(3, 999), (None, 50)],
+                                    "customer_id long, inventory_id long")
+    rows = M.films_rented_together(films, rentals).collect()
+    assert len(rows) == 2000
+    partners = {f: [(r.other_film_id, r.n_customers) for r in sorted(rows, key=lambda r: r.position) if r.film_id == f] for f in (5, 9)}
+    assert partners == {5: [(7, 2), *((n, 1) for n in (0, 1, 2, 3, 4, 6, 8, 9, 10))], 9: [(n, 1) for n in (0, 1, 2, 3, 4, 5, 6, 7, 8, 10)]}
+
+
+def test_films_from_ragged_arrays(spark, scratch_dir):
+    """Made-up records: the arrays differ in length, one is NULL and one record has none."""
+    records = spark.createDataFrame(
+        [("G", ["A", "B", None], [2000, None], [Decimal("1.50")], [90, 80, 70, 60]), ("PG", ["C"], None, None, [0]), ("R", None, [], [], None)],
+        "rating string, film_name array<string>, film_year array<int>, film_rental_rate array<decimal(4,2)>, film_duration array<int>")
+    rows = [("G", 1, "A", 2000, Decimal("1.50"), 90, True), ("G", 2, "B", None, None, 80, True), ("G", 3, None, None, None, 70, False),
+            ("G", 4, None, None, None, 60, False), ("PG", 1, "C", None, None, 0, False)]
+    assert_same_rows(M.film_array_load(records, "rating", scratch_dir), rows)
+    stored = {name: read_stored(spark, name, scratch_dir).count() for name in ("film_catalog", "film_catalog_rejects")}
+    assert stored == {"film_catalog": 2, "film_catalog_rejects": 3}
+
+
+def test_lookup_ids_stay_when_places_are_added(spark, scratch_dir):
+    renters = read_table(spark, data_dir(), "renters")
+    first = M.geography_lookup_growth(renters, dt.datetime(2022, 1, 1), scratch_dir).collect()
+    names = {(kind, r[kind]) for r in renters.select("address.*").collect() if r.city is not None and r.country is not None
+             for kind in ("city", "country")}
+    assert {(r.kind, r.name) for r in first} == names and len(first) == len(names)
+    for kind in ("city", "country"):
+        ids = [r for r in first if r.kind == kind]
+        assert len({r.id for r in ids}) == len(ids)
+        early = [r.first_id for r in ids if r.load == 1]
+        assert all(r.id == r.first_id for r in ids if r.load == 1) and early
+        assert all(r.first_id is None and r.id > max(early) for r in ids if r.load == 2)
+    again = M.geography_lookup_growth(renters, dt.datetime(2022, 1, 1), scratch_dir).collect()
+    assert {(r.kind, r.name, r.id) for r in again} == {(r.kind, r.name, r.id) for r in first}
+
+
+def test_failed_check_publishes_nothing(spark, scratch_dir):
+    renters = spark.createDataFrame([(("Rome", "Italy"),)], "address struct<city: string, country: string>")
+    M.geography_lookup_bridge(renters, scratch_dir, store=True)
+    twice = spark.createDataFrame([("Oslo", 1), ("Oslo", 2)], "city string, city_id long")
+    with pytest.raises(RuleViolation):
+        publish_checked({"country_lookup": spark.createDataFrame([("Norway", 1)], "country string, country_id long"), "city_lookup": twice},
+                        M.check_lookups, scratch_dir)
+    assert [r.city for r in read_stored(spark, "city_lookup", scratch_dir).collect()] == ["Rome"]
+    assert [r.country for r in read_stored(spark, "country_lookup", scratch_dir).collect()] == ["Italy"]

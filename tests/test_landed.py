@@ -9,12 +9,15 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, data_dir, odd_dir
 from martforge.functions import AGE_BANDS
+from martforge.operators.quality import RuleViolation
 from martforge.plans import hr as H
 from martforge.plans import marketing as K
 from martforge.sources import read_table
+from martforge.sources.stored import StoredView, committed_versions, read_stored
 
 FOLDERS = [data_dir(), odd_dir()]
 
@@ -429,3 +432,96 @@ def test_staff_sheet_normalize_has_no_orphans(spark, scratch_dir):
     summary = {r.table_name: r.n_rows for r in
                H.staff_sheet_normalize(_landed(spark, data_dir()), root=scratch_dir).collect()}
     assert set(summary) == set(H.PRIMARY_KEYS) and all(v > 0 for v in summary.values())
+
+
+# ---------------------------------------------------------------------------
+# Rebuilt mart, cohorts, column declarations, headcount
+
+
+def test_registration_cohorts_sql(spark, duck, duck_odd):
+    for folder, con in ((data_dir(), duck), (odd_dir(), duck_odd)):
+        assert_same_rows(K.registration_cohorts_job(spark, folder), con.execute(K.REGISTRATION_COHORTS_SQL).fetchall())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_mart_rebuild_changes(spark, folder, scratch_dir):
+    until = dt.datetime(2025, 12, 1)
+    attributes, activity, landed = (read_table(spark, folder, t) for t in ("user_attributes", "activity_log", "landed_lines"))
+    figures = ["first_visit", "registration_date", "is_registration", "total_paid"]
+    old, new = ({r.client_id: r for r in K.build_customer_mart(attributes, hits, landed).collect()}
+                for hits in (activity.where(F.col("hitdatetime") < F.lit(until)), activity))
+    expected = []
+    for client, row in new.items():
+        changed = [c for c in figures if row[c] != old[client][c]]
+        if changed:
+            expected.append((client, changed, old[client].total_paid, row.total_paid))
+    assert_same_rows(K.mart_rebuild_changes(attributes, activity, landed, until, scratch_dir), expected)
+    versions = [spark.read.parquet(v).columns for v in committed_versions(spark, "customer_mart", scratch_dir)]
+    assert versions == [K.MART_COLUMNS[:-1], K.MART_COLUMNS]
+
+
+def test_view_keeps_its_version_until_the_new_one_is_complete(spark, scratch_dir):
+    view = StoredView(spark, "numbers", lambda: spark.range(3), scratch_dir)
+    view.refresh()
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        view.rebuild(lambda: spark.range(3).selectExpr("id", "1 div (id - 2) AS more"))
+    assert (view.read().columns, view.refresh().count()) == (["id"], 3)
+    before, after = view.rebuild(lambda: spark.range(4).selectExpr("id", "id + 1 AS more"))
+    assert (before.columns, after.columns, view.read().count()) == (["id"], ["id", "more"], 4)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_hr_column_check(spark, folder, scratch_dir):
+    landed = _landed(spark, folder)
+    lines = {(r.source, r.line_no): r.salary for r in H.staff_sheet_load(landed).collect()}
+    rows = [r.asDict() | {"pay": lines[r.source, r.line_no]} for r in H.parse(landed).collect()]
+    digits = lambda text: re.sub(r"\s", "", text or "")
+    declared = [(f"address_{t}", name, True, f"{t}_{source}", size) for t in ("home", "dep")
+                for name, source, size in (("city", "city", 50), ("street", "street", 100), ("building_no", "building", 10))]
+    declared += [("person", "first_name", True, "first_name", 250), ("person", "last_name", True, "last_name", 250),
+                 ("department", "title", True, "department", 100), ("position", "title", False, "position", 100),
+                 ("employee", "email", False, "email", 100), ("employee_salary", "effective_date", True, "start_date", None)]
+    expected = []
+    for table, name, required, source, size in declared:
+        values = [r[source] for r in rows if not table.startswith("address") or r[source.split("_")[0] + "_city"] is not None]
+        expected.append((table, name, required, len(values), values.count(None), sum(size is not None and v is not None and len(v) > size for v in values)))
+    pay = [digits(r["pay"]) for r in rows]
+    whole = [p for p in pay if re.fullmatch("[0-9]+", p)]
+    expected.append(("employee_salary", "salary", True, len(pay), len(pay) - len(whole), sum(int(p) > 9999999999 for p in whole)))
+    assert_same_rows(H.hr_column_check(landed, scratch_dir), expected)
+
+
+def test_lines_that_do_not_fit_are_set_aside(spark, scratch_dir):
+    """Made-up lines: the second has a long building number and a salary of eleven digits, the third no last name."""
+    values = ["Ann Lee;01.02.1990;a@b.c;Oslo, 1 High;Clerk;Sales;Oslo, 2 Low;Bo Li;01.01.2020 - now;00000012 000",
+              "Ann Lee;01.02.1990;a@b.c;Oslo, 12345678901 High;Clerk;Sales;Oslo, 2 Low;Bo Li;01.01.2020 - now;12345678901",
+              "Ann;01.02.1990;;Oslo, 1 High;;Sales;Oslo, 2 Low;Bo Li;01.01.2020 - now;10"]
+    landed = spark.createDataFrame([("staff_sheet-1.csv", n + 1, line) for n, line in enumerate(["header", *values])],
+                                   "source string, line_no long, line string")
+    H.hr_column_check(landed, scratch_dir)
+    faults = {r.line_no: r.faults for r in read_stored(spark, "staff_lines_quarantine", scratch_dir).collect()}
+    assert faults == {3: ["address_home.building_no", "employee_salary.salary"], 4: ["person.last_name"]}
+    with pytest.raises(RuleViolation):
+        H.hr_column_check(landed, scratch_dir, strict=True)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_department_headcount(spark, folder):
+    """Each month counted by itself from all periods."""
+    landed = _landed(spark, folder)
+    bad = {(r.source, r.line_no) for r in H.period_validation(landed).collect()}
+    rows = [r for r in H.parse(landed).collect() if (r.source, r.line_no) not in bad]
+    person = lambda r: (r.first_name, r.last_name, r.dob, r.email)
+    month = lambda day: day.replace(day=1)
+    expected = []
+    for department in {r.department for r in rows}:
+        own = [r for r in rows if r.department == department]
+        for m in {month(r.start_date) for r in own} | {month(r.end_date) for r in own if not r.period_open}:
+            following = (m + dt.timedelta(days=32)).replace(day=1)
+            there = {}
+            for r in sorted(own, key=lambda r: (r.start_date, r.source, r.line_no)):
+                if r.start_date < following and (r.period_open or r.end_date >= following):
+                    there[person(r)] = r.salary or 0
+            expected.append((department, m, len({person(r) for r in own if month(r.start_date) == m}),
+                             len({person(r) for r in own if not r.period_open and month(r.end_date) == m}), len(there), sum(there.values())))
+    assert_same_rows(H.department_headcount(landed), expected)
