@@ -32,7 +32,7 @@ from martforge.operators.ordered import ScanSpec, ordered_scan
 from martforge.operators.quality import fail_if_any, length_violations
 from martforge.sources import read_table
 from martforge.sources.landed import CLIENT_COLUMNS, client_lines, client_rows, staging_ages
-from martforge.sources.stored import StoredView, new_root, publish
+from martforge.sources.stored import StoredView, new_root, publish, publish_checked, staging_table
 
 # Declared sizes of the client columns (characters); client_phone is unbounded.
 CLIENT_FIELD_LIMITS = {"client_firstname": 100, "client_lastname": 100, "client_email": 100, "client_city": 100}
@@ -123,13 +123,12 @@ def staging_by_client(landed: DataFrame) -> DataFrame:
         "client_id", "n_lines", F.when(F.col("n_lines") == 1, F.col("_age")).alias("staging_age"))
 
 
-def backfill_ages(clients: DataFrame, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def backfill_ages(clients: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clients with ``age`` filled from staging, and the staging ids rejected for repeating.
 
     ``ALTER TABLE ADD COLUMN age`` then ``UPDATE .. FROM`` the staging rows
     whose id is on exactly one line; other clients keep a NULL age.
     """
-    staged = staging_by_client(landed)
     repeated = staged.where(F.col("n_lines") > 1).select("client_id", "n_lines")
     single = staged.where(F.col("n_lines") == 1).select("client_id", F.col("staging_age").alias("age"))
     with_age = update_from(add_column(clients, "age", "int"), single, ["client_id"], ["age"])
@@ -138,7 +137,7 @@ def backfill_ages(clients: DataFrame, landed: DataFrame) -> tuple[DataFrame, Dat
 
 def client_age_backfill(landed: DataFrame) -> DataFrame:
     """Loaded clients with their backfilled ages."""
-    return backfill_ages(client_csv_load(landed), landed)[0]
+    return backfill_ages(client_csv_load(landed), staging_by_client(landed))[0]
 
 
 def client_age_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,13 +145,12 @@ def client_age_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_backfilled_clients(read_table(spark, data_dir, "landed_lines"))
 
 
-def client_age_mismatches(clients_with_age: DataFrame, landed: DataFrame) -> DataFrame:
+def client_age_mismatches(clients_with_age: DataFrame, staged: DataFrame) -> DataFrame:
     """Every client or staging id whose ages disagree or lack a partner.
 
     Reasons: ``repeated_in_staging``, ``missing_in_staging``,
     ``missing_in_clients`` and ``different`` (NULL equals NULL).
     """
-    staged = staging_by_client(landed)
     c = clients_with_age.select("client_id", F.col("age").alias("client_age"), F.lit(True).alias("_client"))
     joined = c.join(staged, "client_id", "full")
     reason = (F.when(F.col("n_lines") > 1, F.lit("repeated_in_staging"))
@@ -165,22 +163,25 @@ def client_age_mismatches(clients_with_age: DataFrame, landed: DataFrame) -> Dat
 
 def client_age_mismatches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_table(spark, data_dir, "landed_lines")
-    return client_age_mismatches(client_age_backfill(landed), landed)
+    return client_age_mismatches(client_age_backfill(landed), staging_by_client(landed))
 
 
 def store_backfilled_clients(landed: DataFrame, root: str | None = None) -> DataFrame:
-    """Backfill ages and write the updated clients table once the comparison passes.
+    """Backfill ages from a staging table and replace the clients table once both agree.
 
-    Rejected staging ids are written as ``client_ages_rejected``.  The stored
-    clients table is replaced only when no backfilled age differs from its
-    single staging line; the staging data is then no longer needed (the
-    landed files themselves are left to their owner).
+    The landed ages are stored as ``client_ages_staging``; rejected ids are written
+    as ``client_ages_rejected``.  If a backfilled age differs from its single
+    staging line, the job fails and the clients stay as they were.  The staging
+    table is dropped after the comparison has passed.
     """
-    clients, repeated = backfill_ages(client_csv_load(landed), landed)
-    publish(repeated, "client_ages_rejected", root)
-    mismatches = client_age_mismatches(clients, landed)
-    fail_if_any(mismatches.where(F.col("reason") == "different"), "backfilled ages differ from staging")
-    return publish(clients, "clients_with_age", root)
+    def check(written: dict[str, DataFrame]) -> None:
+        mismatches = client_age_mismatches(written["clients_with_age"], staged)
+        fail_if_any(mismatches.where(F.col("reason") == "different"), "backfilled ages differ from staging")
+
+    with staging_table(staging_by_client(landed), "client_ages_staging", root) as staged:
+        clients, repeated = backfill_ages(client_csv_load(landed), staged)
+        publish(repeated, "client_ages_rejected", root)
+        return publish_checked({"clients_with_age": clients}, check, root)["clients_with_age"]
 
 
 # ---------------------------------------------------------------------------

@@ -65,3 +65,10 @@ def drop_table(spark: SparkSession, name: str) -> None:
     if spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is a managed table; dropping it would delete its files")
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+
+
+def drop_namespace(spark: SparkSession, name: str) -> None:
+    """Drop a namespace with its external tables, whose files stay."""
+    for table in list_tables(spark, name):
+        drop_table(spark, f"{name}.{table}")
+    spark.sql(f"DROP DATABASE IF EXISTS {_quote(name)}")

@@ -25,7 +25,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -130,6 +131,19 @@ def publish_checked(tables: dict[str, DataFrame], check: Callable[[dict[str, Dat
     return written
 
 
+@contextmanager
+def staging_table(df: DataFrame, name: str, root: str | None = None) -> Iterator[DataFrame]:
+    """Store ``df`` for the duration of a ``with`` block; drop it when the block has succeeded.
+
+    Store results that depend on the table inside the block.  If the block
+    fails, the rows stay to be looked at.
+    """
+    spark, path = df.sparkSession, stage(df, name, root)
+    yield spark.read.schema(df.schema).parquet(path)
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def read_appended(spark: SparkSession, name: str, schema: StructType, root: str | None = None) -> DataFrame:
     """All rows of an appended table; none if nothing has been appended yet."""
     versions = committed_versions(spark, name, root)

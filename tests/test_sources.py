@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, data_dir, duck_for, odd_dir
 from martforge.operators.changes import apply_change_batch, rows_from_arrays
+from martforge.operators.quality import RuleViolation
 from martforge.plans import airline as A
 from martforge.plans import payments as P
+from martforge.plans import restore
 from martforge.sources import read_table
 from martforge.sources.catalog import append_rows, create_namespace, create_table, drop_table, list_tables
 from martforge.sources.files import load_csv, load_padded_sheet
+from martforge.sources.stored import staging_table
 
 SCHEMA = "id INT, name STRING, price DECIMAL(6,2), day DATE"
 
@@ -178,3 +181,36 @@ def test_previous_payment_case_form(spark, folder):
                COALESCE(LAG(amount) OVER (PARTITION BY customer_id ORDER BY payment_date, payment_id), 0.00)
         FROM payments""").fetchall()
     assert_same_rows(got.select("customer_id", "payment_id", "payment_date", "amount", "last_amount"), rows)
+
+
+def test_restore_replaces_the_one_before_only_when_it_passes(spark, monkeypatch):
+    """Made-up tables with nested values, repeated rows and no rows."""
+    kept = spark.createDataFrame([(1, [("x", 1)]), (1, [("x", 1)]), (None, None)], "a int, b array<struct<c: string, d: int>>")
+    backup = {"kept": kept, "none": kept.limit(0)}
+    namespaces = lambda: {d.name: list_tables(spark, d.name) for d in spark.catalog.listDatabases() if d.name.startswith("trial_")}
+    for _ in range(2):
+        rows = restore.restore_tables(spark, backup, "trial").collect()
+        assert sorted(map(tuple, rows)) == [("kept", ["a", "b"], 3), ("none", ["a", "b"], 0)]
+    before = namespaces()
+    assert sorted(before.values()) == [[], ["kept", "none"]]
+    monkeypatch.setattr(restore, "fingerprint", lambda table: object())
+    with pytest.raises(RuleViolation):
+        restore.restore_tables(spark, backup, "trial")
+    assert namespaces() == before
+
+
+def test_fingerprints_tell_tables_apart(spark):
+    table = lambda rows: restore.fingerprint(spark.createDataFrame(rows, "a string, b string"))
+    same = table([("x", None), ("y", "z")])
+    assert same == table([("y", "z"), ("x", None)])
+    assert same not in [table(r) for r in ([(None, "x"), ("y", "z")], [("x", None)], [("x", None), ("y", "z"), ("y", "z")], [("x", "z"), ("y", None)])]
+
+
+def test_staging_table_is_dropped_after_success_only(spark, scratch_dir):
+    folders = lambda: len(os.listdir(os.path.join(scratch_dir, "staged"))) if os.path.exists(os.path.join(scratch_dir, "staged")) else 0
+    with staging_table(spark.range(3), "staged", scratch_dir) as rows:
+        assert (rows.count(), folders()) == (3, 1)
+    assert folders() == 0
+    with pytest.raises(ValueError), staging_table(spark.range(3), "staged", scratch_dir):
+        raise ValueError
+    assert folders() == 1
