@@ -25,6 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.llm.words import text_lists
 from martforge.sources.tables import read_table
 
 #: How byte-level vocabularies split text into words before merging.
@@ -32,7 +33,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_S
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 BLANK = re.compile(r" (?=\S)")
 #: Pieces of text whose tokens a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -53,8 +54,8 @@ class Codec:
         self.tokens = tokens
         self.ids = {t.decode("latin-1"): i for i, t in tokens.items()}
         pairs = [tuple(m.split(" ") if isinstance(m, str) else m) for m in file["model"]["merges"]]
-        self.merged = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self.parts = {new: (rank, *pair) for pair, (rank, new) in self.merged.items()}
+        self.ranks = {ids[a] << 32 | ids[b]: rank for rank, (a, b) in enumerate(pairs)}
+        self.parts = {ids[a + b]: (rank, ids[a], ids[b]) for rank, (a, b) in enumerate(pairs)}
         self.special = special
         self.stops = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         self.automaton = ahocorasick.Automaton()
@@ -69,7 +70,10 @@ class Codec:
         self.lengths = np.array([len(t) for t in table])
         self.offsets = np.cumsum(self.lengths) - self.lengths
         self.data = np.frombuffer(b"".join(table), np.uint8)
-        self.compatible: dict[tuple[int, int], bool] = {}
+        #: Whether two tokens can be neighbours, by the number that both make together.
+        self.compatible: dict[int, bool] = {}
+        #: Tokens of the words and of the pieces of text met before.
+        self.words: dict[str, array] = {}
         self.known: dict[str, bytes] = {}
 
     def stay_apart(self, left: int, right: int) -> bool:
@@ -79,55 +83,65 @@ class Codec:
         tokens that touch at the border must not have a merge that ranks before
         the one just undone.
         """
-        answer = self.compatible.get((left, right))
-        if answer is None:
-            a, b, answer, next_rank = left, right, True, float("inf")
-            while True:
-                rank = self.merged.get((a, b), (float("inf"),))[0]
-                if rank < next_rank:
-                    answer = False
-                    break
-                rank_a, rank_b = self.parts.get(a, (-1,))[0], self.parts.get(b, (-1,))[0]
-                if max(rank_a, rank_b) < 0:
-                    break
-                # of equal merges the left one happens first, so the right one is undone first
-                if rank_a > rank_b:
-                    a, next_rank = self.parts[a][2], rank_a
-                else:
-                    b, next_rank = self.parts[b][1], rank_b + 0.5
-            self.compatible[left, right] = answer
-        return answer
+        ranks, parts, single = self.ranks, self.parts, (-1, -1, -1)
+        a, b, next_rank = left, right, float("inf")
+        parts_a, parts_b = parts.get(a, single), parts.get(b, single)
+        while True:
+            rank = ranks.get(a << 32 | b)
+            if rank is not None and rank < next_rank:
+                return False
+            if parts_a[0] < 0 and parts_b[0] < 0:
+                return True
+            # of equal merges the left one happens first, so the right one is undone first
+            if parts_a[0] > parts_b[0]:
+                next_rank, a = parts_a[0], parts_a[2]
+                parts_a = parts.get(a, single)
+            else:
+                next_rank, b = parts_b[0] + 0.5, parts_b[1]
+                parts_b = parts.get(b, single)
 
     def encode_word(self, word: str) -> list[int]:
         """Tokens of one word, given as one character per byte."""
+        compatible, shorter, longest = self.compatible, self.shorter, self.automaton.iter_long
         path: list[int] = []
         dead: set[int] = set()
         size, at, left = len(word), 0, -1
-        match = next(self.automaton.iter_long(word))[1] if word else None
+        match = next(longest(word))[1] if word else None
         while at < size:
             while match:
                 length, token = match
-                if at + length not in dead and (left < 0 or self.compatible.get((left, token))
-                                                or self.stay_apart(left, token)):
-                    break
-                match = self.shorter[token]
+                if at + length not in dead:
+                    if left < 0:
+                        break
+                    pair = left << 32 | token
+                    apart = compatible.get(pair)
+                    if apart is None:
+                        apart = compatible[pair] = self.stay_apart(left, token)
+                    if apart:
+                        break
+                match = shorter[token]
             if match:
                 path.append(token)
                 at, left = at + length, token
                 if at < size:
-                    match = next(self.automaton.iter_long(word, at))[1]  # the longest token that starts here
+                    match = next(longest(word, at))[1]  # the longest token that starts here
             else:
                 dead.add(at)
-                match = self.shorter[path.pop()]
+                match = shorter[path.pop()]
                 at -= len(self.tokens[left])
                 left = path[-1] if path else -1
         return path
 
     def encode_piece(self, piece: str) -> bytes:
         """Tokens of a stretch of text as 32-bit integers."""
-        tokens = array("i")
+        tokens, known = array("i"), self.words
         for word in WORDS.findall(piece):
-            tokens.extend(self.encode_word(word.encode("utf-8", "surrogatepass").decode("latin-1")))
+            found = known.get(word)
+            if found is None:
+                if len(known) >= REMEMBERED:
+                    known.clear()
+                found = known[word] = array("i", self.encode_word(word.encode("utf-8", "surrogatepass").decode("latin-1")))
+            tokens.extend(found)
         return tokens.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
@@ -167,14 +181,18 @@ def codec(vocabulary: str) -> Codec:
     return Codec(vocabulary)
 
 
+def _lists(found: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, found)], dtype=np.int64).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([*found, np.zeros(0, np.int32)]))
+
+
 def encode(text: Column, vocabulary: str) -> Column:
     """Token ids of each text as an array column; null counts as empty."""
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        found = [codec(vocabulary).encode(t) for t in texts.fill_null("").to_pylist()]
-        offsets = np.cumsum([0, *map(len, found)], dtype=np.int64).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([*found, np.zeros(0, np.int32)]))
+        known = codec(vocabulary)
+        return _lists([known.encode(t) for part in text_lists(texts) for t in part])
 
     return ids(text)
 
@@ -184,12 +202,25 @@ def decode(ids: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("string")
     def text(rows: pa.Array) -> pa.Array:
-        offsets, values = rows.offsets.to_numpy(), rows.values.to_numpy()
-        return pa.array([codec(vocabulary).decode(values[a:b]) for a, b in zip(offsets, offsets[1:])], pa.string())
+        known, offsets, values = codec(vocabulary), rows.offsets.to_numpy(), rows.values.to_numpy()
+        return pa.array([known.decode(values[a:b]) for a, b in zip(offsets, offsets[1:])], pa.string())
 
     return text(ids)
 
 
+def encode_and_decode(text: Column, vocabulary: str) -> Column:
+    """The token ids of each text and the text they decode to, as a struct of ``ids`` and ``decoded``."""
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        known = codec(vocabulary)
+        found = [known.encode(t) for part in text_lists(texts) for t in part]
+        decoded = pa.array([known.decode(ids) for ids in found], pa.string())
+        return pa.StructArray.from_arrays([_lists(found), decoded], names=["ids", "decoded"])
+
+    return both(text)
+
+
 def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """The text of a byte-level BPE ``tokenizer.json``; ``folder`` defaults to the TOKENIZER_DIR setting."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -197,19 +228,19 @@ def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json")
 
 
 def encoded_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode every whole text: ``doc_id``, ``ids`` and ``n_tokens``.
+    """Encode every whole text and decode it again: ``doc_id``, ``ids``, ``n_tokens`` and ``decoded``.
 
     Null and empty texts have no tokens. The result has one row per input row,
-    repeated ones included; other columns are not read.
+    repeated ones included. An empty table gives no rows. Other columns are not
+    read.
     """
-    return (docs.select(F.col(id_col).alias("doc_id"), encode(F.col(text_col), vocabulary).alias("ids"))
-            .select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens")))
+    return (docs.select(F.col(id_col).alias("doc_id"), encode_and_decode(F.col(text_col), vocabulary).alias("found"))
+            .select("doc_id", "found.ids", F.size("found.ids").cast("long").alias("n_tokens"), "found.decoded"))
 
 
 def bpe_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the number of tokens and digests of the token ids and of the text decoded from them."""
-    vocabulary = read_vocabulary()
-    tokens = encoded_documents(read_table(spark, data_dir, "documents"), vocabulary)
+    tokens = encoded_documents(read_table(spark, data_dir, "documents"), read_vocabulary())
     return tokens.select("doc_id", "n_tokens",
                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                         F.sha2(decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+                         F.sha2("decoded", 256).alias("decoded_sha256"))

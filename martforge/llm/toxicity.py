@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.llm.words import text_lists
 from martforge.sources.tables import read_tables
 
 SAMPLE_ROWS = 20_000
@@ -164,7 +165,7 @@ def score(text: Column, model: Classifier) -> Column:
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array([model.score(t) for t in texts.to_pylist()], pa.float64())
+        return pa.array([model.score(t) for part in text_lists(texts) for t in part], pa.float64())
 
     return scores(text)
 

@@ -42,6 +42,16 @@ def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int
         first = end
 
 
+def text_lists(column: pa.Array) -> Iterator[list[str]]:
+    """The texts of a column as lists of Python strings of about ``CHUNK_BYTES`` bytes each; null counts as empty."""
+    _, offsets = text_bytes(column)
+    first = 0
+    while first < len(column):
+        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
+        yield column.slice(first, end - first).fill_null("").to_pylist()
+        first = end
+
+
 def words(data: np.ndarray, offsets: np.ndarray,
           inner: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the number of words before each row (with the total at the end).
