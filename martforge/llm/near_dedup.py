@@ -10,10 +10,10 @@ position with exactly the probability of their weighted Jaccard similarity.
 Bands of the signature put texts into buckets. Within a bucket texts are not
 compared pair by pair at first: all are held against the most central one, those that
 match leave, and the rest goes on with more centres. What these links join needs
-no further comparison. Then every text is held against those of its buckets that
-still lie in another component. Signatures rule out pairs that are far from
-similar, such as short texts around the same passage. Every other link is
-confirmed on the full texts before it counts.
+no further comparison. Texts whose buckets still hold several components then
+meet over their rarest shingles, of which two similar texts always share one.
+Texts that only have a common passage do not meet. Every link is confirmed on the
+full texts before it counts.
 """
 
 from __future__ import annotations
@@ -195,22 +195,60 @@ def central_links(buckets: DataFrame, texts: DataFrame, size: int, similarity: f
     return found
 
 
-def open_pairs(buckets: DataFrame, labels: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Pairs of texts that share a bucket, may be similar and lie in different components ``a`` and ``b``.
+def shingle_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A key for every shingle of each text; the n-th repeat of a shingle has a key of its own."""
+    for batch in batches:
+        for first, end, data, offsets in chunks(batch.column("text")):
+            starts, ends, word_offsets = words(data, offsets)
+            shingle, row, _ = shingles(word_hashes(data, starts, ends), word_offsets)
+            row, shingle, weight = multisets(row, shingle)
+            repeat = np.arange(int(weight.sum())) - np.repeat(np.cumsum(weight) - weight, weight)
+            keys = mix(np.repeat(shingle, weight) + repeat.astype(np.uint64) * _U(0x9E3779B97F4A7C15)).view(np.int64)
+            bounds = np.searchsorted(np.repeat(row, weight), np.arange(end - first + 1)).astype(np.int32)
+            yield pa.record_batch([batch.column("node").slice(first, end - first), pa.ListArray.from_arrays(bounds, keys)],
+                                  names=["node", "keys"])
+
 
-    In each bucket the texts outside its largest component are held against all
-    others, so a large component is never held against itself.
+def rare_keys(texts: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each text (``node``, ``key``), so many that two similar texts share one.
+
+    Texts of n shingles that are similar enough have at least ``similarity`` * n in
+    common. So if all texts order their shingles alike, here from rare to common,
+    two of them share one of the first n - similarity * n + 1. A passage that many
+    texts hold comes last and does not bring them together.
+    """
+    keys = written(texts.mapInArrow(shingle_keys, "node binary, keys array<bigint>"), "keys")
+    each = keys.select("node", F.explode("keys").alias("key"))
+    common = each.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    # shingles of one text only are rarest; they lead nowhere, so their number is enough
+    known = each.join(common, "key").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("common"))
+    size = F.size("keys")
+    first = size - F.ceil(size * similarity - 1e-9).cast("int") + 1
+    needed = F.greatest(first - (size - F.size("common")), F.lit(0))
+    return (keys.join(known, "node").select("node", F.explode(F.slice("common", F.lit(1), needed)).alias("rare"))
+            .select("node", F.col("rare.key").alias("key")))
+
+
+def open_pairs(buckets: DataFrame, labels: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Pairs of texts that may be similar and lie in different components ``a`` and ``b``.
+
+    These are texts from buckets with several components that share one of their
+    rarest shingles. For each shingle the texts outside its largest component are
+    held against all others, so a large component is never held against itself.
     """
     placed = written(buckets.join(labels, "node").select("bucket", "node", "marks", "label"), "placed")
-    largest = (placed.groupBy("bucket", "label").count().groupBy("bucket")
+    mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high")
+    nodes = written(placed.join(mixed, "bucket", "left_semi").select("node", "label", "marks").dropDuplicates(["node"]), "open")
+    shared = written(rare_keys(texts.join(nodes, "node", "left_semi"), similarity).join(nodes, "node"), "rare")
+    largest = (shared.groupBy("key", "label").count().groupBy("key")
                .agg(F.max(F.struct("count", "label")).alias("largest"), F.count("*").alias("components"))
-               .filter("components > 1").select("bucket", F.col("largest.label").alias("main")))
-    # stored, so that the join below sees the sizes of both sides and can split a large bucket
-    mixed = written(placed.join(largest, "bucket"), "mixed")
+               .filter("components > 1").select("key", F.col("largest.label").alias("main")))
+    # stored, so that the join below sees the sizes of both sides and can split a large group
+    mixed = written(shared.join(largest, "key"), "mixed")
     outside = mixed.filter("label <> main").select(
-        F.col("bucket").alias("shared"), F.col("node").alias("centre"), F.col("marks").alias("centre_marks"),
+        F.col("key").alias("shared"), F.col("node").alias("centre"), F.col("marks").alias("centre_marks"),
         F.col("label").alias("centre_label"))
-    across = ((F.col("bucket") == F.col("shared")) & (F.col("label") != F.col("centre_label"))
+    across = ((F.col("key") == F.col("shared")) & (F.col("label") != F.col("centre_label"))
               & ((F.col("label") == F.col("main")) | (F.col("centre") < F.col("node")))
               & may_match(F.col("marks"), F.col("centre_marks"), size, similarity))
     return (mixed.join(outside, across)
@@ -228,7 +266,7 @@ def linked(buckets: DataFrame, texts: DataFrame, size: int, similarity: float) -
     found = components(near.select(F.col("centre").alias("a"), F.col("node").alias("b")))
     labels = written(buckets.select("node").distinct().join(found, "node", "left")
                      .select("node", F.coalesce("label", "node").alias("label")), "labels")
-    pairs, tests = written(open_pairs(buckets, labels, size, similarity), "pairs"), TEXTS_PER_CENTRE
+    pairs, tests = written(open_pairs(buckets, labels, texts, size, similarity), "pairs"), TEXTS_PER_CENTRE
     while not pairs.isEmpty():
         drawn = F.pmod(F.xxhash64("centre", "node"), F.ceil(F.col("count") / tests)) == 0
         pairs = written(pairs.join(pairs.groupBy("a", "b").count(), ["a", "b"]).withColumn("drawn", drawn), "drawn")

@@ -154,8 +154,11 @@ def test_bpe_equals_the_tokenizers_library(docs):
         assert codec.encode(text).tolist() == ids
         assert codec.decode(np.array(ids, int)) == library.decode(ids, skip_special_tokens=False)
     tokens = bpe.encoded_documents(docs, bpe.read_vocabulary())
-    back = tokens.select("doc_id", bpe.decode(F.col("ids"), bpe.read_vocabulary()).alias("text"))
-    assert sorted(map(repr, back.collect())) == sorted(map(repr, docs.selectExpr("doc_id", "coalesce(text, '') text").collect()))
+    wanted = sorted(map(repr, docs.selectExpr("doc_id", "coalesce(text, '') text").collect()))
+    alone = bpe.encoded_documents(docs, bpe.read_vocabulary()).select("doc_id", bpe.decode(F.col("ids"), bpe.read_vocabulary()).alias("text"))
+    assert sorted(map(repr, tokens.select("doc_id", F.col("decoded").alias("text")).collect())) == wanted
+    assert sorted(map(repr, alone.collect())) == wanted
+    assert bpe.encoded_documents(docs.filter("false"), bpe.read_vocabulary()).count() == 0
 
 
 def test_token_ids_decode_to_the_text(spark):
@@ -315,3 +318,34 @@ def test_preference_pairs_share_their_prompt(spark):
     found = preference_turns(spark.createDataFrame(rows, "pair_id int, preferred boolean, turn int, role string, text string")).collect()
     assert sorted((r.pair_id, r.part, r.turn) for r in found) == [(1, "chosen", 3), (1, "prompt", 0), (1, "prompt", 1), (1, "prompt", 2), (1, "rejected", 3)]
     assert {r.part: r.rendered[r.learn_from:r.learn_to] for r in found if r.learn_from} == {"chosen": "so<|end|>", "rejected": "no<|end|>"}
+
+
+def test_near_duplicates_lose_no_link_of_all_pairs(spark):
+    """Made-up texts: families of copies with growing changes, and many texts around one common passage."""
+    draw, texts = random.Random(12), []
+    for family in range(12):
+        words = prose(200 + family, draw.choice([40, 90, 160])).split()
+        for changes in range(6):
+            copy = list(words)
+            for at in draw.sample(range(len(words)), changes * len(words) // 160):
+                copy[at] = f"new{draw.randrange(10**6)}"
+            texts.append(" ".join(copy))
+    texts += [f"{prose(300, 60)} {prose(400 + n, 12)}" for n in range(40)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
+    links = [(a, b) for a in range(len(texts)) for b in range(a) if similarity(texts[a], texts[b]) >= 0.8]
+    wanted = list(range(len(texts)))
+    for _ in texts:
+        for a, b in links:
+            wanted[a] = wanted[b] = min(wanted[a], wanted[b])
+    assert links and found == dict(enumerate(wanted))
+
+
+def test_similar_texts_share_a_rare_shingle(spark):
+    texts = [prose(n // 3, 60) + " " + prose(500 + n, 6) + " river" * (n % 7) for n in range(60)]
+    rows = spark.createDataFrame([(str(n).encode(), t) for n, t in enumerate(texts)], "node binary, text string")
+    keys: dict[int, set] = {n: set() for n in range(60)}
+    for r in near_dedup.rare_keys(rows, 0.8).collect():
+        keys[int(r.node)].add(r.key)
+    close = [(a, b) for a in range(60) for b in range(a) if similarity(texts[a], texts[b]) >= 0.8]
+    assert close and all(keys[a] & keys[b] for a, b in close)
