@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.bpe import decode, encode, read_vocabulary
+from martforge.llm.bpe import encode_and_decode, read_vocabulary
 from martforge.llm.decontaminate import drop_contaminated
 from martforge.llm.exact_dedup import drop_copies
 from martforge.llm.near_dedup import drop_near_duplicates
@@ -36,10 +36,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with their token ids in place of the text, and a digest of the text that the ids decode to."""
-    vocabulary = read_vocabulary()
-    tokens = docs.select("doc_id", "lang", "source", encode(F.col("text"), vocabulary).alias("ids"))
-    return (tokens.withColumn("n_tokens", F.size("ids"))
-            .withColumn("decoded_sha256", F.sha2(decode(F.col("ids"), vocabulary), 256)))
+    tokens = docs.select("doc_id", "lang", "source", encode_and_decode(F.col("text"), read_vocabulary()).alias("found"))
+    return tokens.select("doc_id", "lang", "source", "found.ids", F.size("found.ids").alias("n_tokens"),
+                         F.sha2("found.decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
