@@ -210,12 +210,15 @@ def shingle_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def rare_keys(texts: DataFrame, similarity: float) -> DataFrame:
-    """The rarest shingles of each text (``node``, ``key``), so many that two similar texts share one.
-
-    Texts of n shingles that are similar enough have at least ``similarity`` * n in
-    common. So if all texts order their shingles alike, here from rare to common,
-    two of them share one of the first n - similarity * n + 1. A passage that many
-    texts hold comes last and does not bring them together.
+    """The rarest shingles of each text: ``node``, ``size`` (shingles in all), ``key``, its ``place`` and ``leads``.
+
+    All texts order their shingles alike, from rare to common. Texts of n
+    shingles that are similar enough have at least ``similarity`` * n in common, so two
+    of them share one of the first n - similarity * n + 1. Of two such texts, the
+    one with fewer shingles even has it among those that ``leads`` marks: what comes
+    before the first shared shingle is missing in the other text, so with more of
+    it the two would be too different. A passage that many texts hold comes last in
+    each of them and does not bring them together.
     """
     keys = written(texts.mapInArrow(shingle_keys, "node binary, keys array<bigint>"), "keys")
     each = keys.select("node", F.explode("keys").alias("key"))
@@ -223,37 +226,40 @@ def rare_keys(texts: DataFrame, similarity: float) -> DataFrame:
     # shingles of one text only are rarest; they lead nowhere, so their number is enough
     known = each.join(common, "key").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("common"))
     size = F.size("keys")
-    first = size - F.ceil(size * similarity - 1e-9).cast("int") + 1
-    needed = F.greatest(first - (size - F.size("common")), F.lit(0))
-    return (keys.join(known, "node").select("node", F.explode(F.slice("common", F.lit(1), needed)).alias("rare"))
-            .select("node", F.col("rare.key").alias("key")))
+    first = lambda share: size - F.ceil(size * share - 1e-9).cast("int") + 1
+    alone = size - F.size("common")
+    placed = keys.join(known, "node").select("node", size.alias("size"), alone.alias("alone"), first(2 * similarity / (1 + similarity)).alias("lead"),
+                                             F.posexplode(F.slice("common", F.lit(1), F.greatest(first(similarity) - alone, F.lit(0)))).alias("at", "rare"))
+    place = F.col("alone") + F.col("at")
+    return placed.select("node", "size", F.col("rare.key").alias("key"), place.alias("place"), (place < F.col("lead")).alias("leads"))
 
 
 def open_pairs(buckets: DataFrame, labels: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
     """Pairs of texts that may be similar and lie in different components ``a`` and ``b``.
 
     These are texts from buckets with several components that share one of their
-    rarest shingles. For each shingle the texts outside its largest component are
-    held against all others, so a large component is never held against itself.
+    rarest shingles, the smaller text as a leading one. For each shingle the
+    texts of its largest component are only held against those outside of it.
     """
     placed = written(buckets.join(labels, "node").select("bucket", "node", "marks", "label"), "placed")
     mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high")
     nodes = written(placed.join(mixed, "bucket", "left_semi").select("node", "label", "marks").dropDuplicates(["node"]), "open")
     shared = written(rare_keys(texts.join(nodes, "node", "left_semi"), similarity).join(nodes, "node"), "rare")
-    largest = (shared.groupBy("key", "label").count().groupBy("key")
-               .agg(F.max(F.struct("count", "label")).alias("largest"), F.count("*").alias("components"))
-               .filter("components > 1").select("key", F.col("largest.label").alias("main")))
-    # stored, so that the join below sees the sizes of both sides and can split a large group
-    mixed = written(shared.join(largest, "key"), "mixed")
-    outside = mixed.filter("label <> main").select(
-        F.col("key").alias("shared"), F.col("node").alias("centre"), F.col("marks").alias("centre_marks"),
-        F.col("label").alias("centre_label"))
-    across = ((F.col("key") == F.col("shared")) & (F.col("label") != F.col("centre_label"))
-              & ((F.col("label") == F.col("main")) | (F.col("centre") < F.col("node")))
-              & may_match(F.col("marks"), F.col("centre_marks"), size, similarity))
-    return (mixed.join(outside, across)
-            .select(F.least("centre", "node").alias("centre"), F.greatest("centre", "node").alias("node"),
-                    F.least("label", "centre_label").alias("a"), F.greatest("label", "centre_label").alias("b")).distinct())
+    largest = (shared.groupBy("key", "label").agg(F.count("*").alias("count"), F.max("leads").alias("leads")).groupBy("key")
+               .agg(F.max(F.struct("count", "label")).alias("largest"), F.count("*").alias("components"), F.max("leads").alias("leads"))
+               .filter("components > 1 and leads").select("key", F.col("largest.label").alias("main")))
+    # stored, so that the joins below see the sizes of both sides and can split a large group
+    mixed = written(shared.join(largest, "key").withColumn("inside", F.col("label") == F.col("main")), "mixed")
+    smaller = mixed.filter("leads").select(*[F.col(c).alias(f"other_{c}") for c in ("key", "node", "size", "place", "marks", "label", "inside")])
+    # what follows the first shared shingle is all that two texts can have in common
+    both = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    near = ((F.col("key") == F.col("other_key")) & (F.col("label") != F.col("other_label"))
+            & (F.struct("other_size", "other_node") < F.struct("size", "node"))
+            & (both >= similarity * (F.col("size") + F.col("other_size") - both) - 1e-9)
+            & may_match(F.col("marks"), F.col("other_marks"), size, similarity))
+    pairs = mixed.join(smaller.filter("not other_inside"), near).unionByName(mixed.filter("not inside").join(smaller.filter("other_inside"), near))
+    return pairs.select(F.least("node", "other_node").alias("centre"), F.greatest("node", "other_node").alias("node"),
+                        F.least("label", "other_label").alias("a"), F.greatest("label", "other_label").alias("b")).distinct()
 
 
 def linked(buckets: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:

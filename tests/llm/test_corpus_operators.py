@@ -344,8 +344,8 @@ def test_near_duplicates_lose_no_link_of_all_pairs(spark):
 def test_similar_texts_share_a_rare_shingle(spark):
     texts = [prose(n // 3, 60) + " " + prose(500 + n, 6) + " river" * (n % 7) for n in range(60)]
     rows = spark.createDataFrame([(str(n).encode(), t) for n, t in enumerate(texts)], "node binary, text string")
-    keys: dict[int, set] = {n: set() for n in range(60)}
-    for r in near_dedup.rare_keys(rows, 0.8).collect():
-        keys[int(r.node)].add(r.key)
-    close = [(a, b) for a in range(60) for b in range(a) if similarity(texts[a], texts[b]) >= 0.8]
-    assert close and all(keys[a] & keys[b] for a, b in close)
+    found = near_dedup.rare_keys(rows, 0.8).collect()
+    keys = {(n, leads): {r.key for r in found if int(r.node) == n and r.leads >= leads} for n in range(60) for leads in (False, True)}
+    sizes = [max(len(t.split()) - 4, 1) for t in texts]
+    close = [(a, b) for a in range(60) for b in range(60) if a != b and sizes[a] <= sizes[b] and similarity(texts[a], texts[b]) >= 0.8]
+    assert close and all(keys[a, True] & keys[b, False] for a, b in close)
