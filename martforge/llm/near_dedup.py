@@ -7,9 +7,8 @@ and a height. A shingle that occurs w times keeps the points below height w,
 and each signature position keeps its earliest point. Two texts then agree in a
 position with exactly the probability of their weighted Jaccard similarity.
 
-Bands of the signature put texts into buckets. Within a bucket texts are not
-compared pair by pair at first: all are held against the most central one, those that
-match leave, and the rest goes on with more centres. What these links join needs
+Bands of the signature put texts into buckets. Within a bucket all texts are held
+against the most central one, not against each other. What these links join needs
 no further comparison. Texts whose buckets still hold several components then
 meet over their rarest shingles, of which two similar texts always share one.
 Texts that only have a common passage do not meet. Every link is confirmed on the
@@ -22,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm.components import components
@@ -35,8 +34,8 @@ BANDS = 32
 BAND_ROWS = 5
 #: Texts that one task compares with one centre before the centre is handed out again.
 TEXTS_PER_CENTRE = 256
-#: Centres of the second pass over a bucket; also, so many times as many pairs between two components are tested each time.
-MORE_CENTRES = 64
+#: So many times as many pairs between two components are tested each time.
+MORE_TESTS = 64
 _U = np.uint64
 
 
@@ -169,30 +168,17 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def central_links(buckets: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Confirmed links to the central texts of each bucket (``bucket``, ``node``, ``weight`` and ``marks``).
+    """Confirmed links to the most central text of each bucket (``bucket``, ``node``, ``weight`` and ``marks``).
 
     ``weight`` is the total size of a text's buckets. Heavy texts are central: an
     original shares more bands with its copies than they share with each other.
-    Texts that do not match the first centre meet ``MORE_CENTRES`` others.
     """
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
-    found, waiting = None, buckets
-    for centres in (1, MORE_CENTRES):
-        # stored, so that the join below sees the sizes of both sides and can split a large bucket
-        ranked = written(waiting.withColumn("place", place), "ranked")
-        heads = ranked.filter(F.col("place") <= centres).select(
-            F.col("bucket").alias("shared"), F.col("node").alias("centre"), F.col("marks").alias("centre_marks"),
-            F.col("place").alias("centre_place"))
-        near_centre = ((F.col("bucket") == F.col("shared")) & (F.col("centre_place") < F.col("place"))
-                       & may_match(F.col("marks"), F.col("centre_marks"), size, similarity))
-        met = written(ranked.join(heads, near_centre).select("bucket", "centre", "node"), "met")
-        near = written(confirmed(met.select("centre", "node").distinct(), texts)
-                       .filter(F.col("similarity") >= similarity), "near")
-        found = near if found is None else found.unionByName(near)
-        # the centres have met each other already
-        waiting = (ranked.filter(F.col("place") > centres).drop("place")
-                   .join(met.join(near, ["centre", "node"]), ["bucket", "node"], "left_anti"))
-    return found
+    heads = written(buckets.groupBy("bucket").agg(F.max(F.struct("weight", "node", "marks")).alias("head"))
+                    .select(F.col("bucket").alias("shared"), F.col("head.node").alias("centre"), F.col("head.marks").alias("centre_marks")), "heads")
+    near_centre = ((F.col("bucket") == F.col("shared")) & (F.col("centre") != F.col("node"))
+                   & may_match(F.col("marks"), F.col("centre_marks"), size, similarity))
+    met = buckets.join(heads, near_centre).select("centre", "node").distinct()
+    return written(confirmed(written(met, "met"), texts).filter(F.col("similarity") >= similarity), "near")
 
 
 def shingle_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,7 +271,7 @@ def linked(buckets: DataFrame, texts: DataFrame, size: int, similarity: float) -
                         .select("centre", "node", F.coalesce("a_now", "a").alias("a"), F.coalesce("b_now", "b").alias("b"))
                         .filter("a <> b").select("centre", "node", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
                         "pairs")
-        tests *= MORE_CENTRES
+        tests *= MORE_TESTS
     return labels
 
 
