@@ -364,3 +364,50 @@ SELECT m.store_id, m.month, m.staff_id, m.takings, m.n_payments,
 FROM m LEFT JOIN m p ON p.store_id IS NOT DISTINCT FROM m.store_id AND p.staff_id IS NOT DISTINCT FROM m.staff_id
                     AND p.month + INTERVAL 1 MONTH = m.month
 """
+
+
+# ---------------------------------------------------------------------------
+# Reconciliation with rentals
+
+
+def rental_payment_reconciliation(rentals: DataFrame, payments: DataFrame, films: DataFrame) -> DataFrame:
+    """Every rental that is not paid exactly and every payment for an unknown rental.
+
+    A rental is due the rate of the film whose copy was rented; ``due`` is NULL if
+    the copy or its rate is unknown. ``issue`` says what is wrong. Payments are
+    totalled per rental before they meet the rentals; those without a rental id
+    settle nothing and are left out.
+    """
+    rates = (films.select("film_id", "rental_rate", F.explode("copies.inventory_id").alias("inventory_id"))
+             .groupBy("inventory_id").agg(F.min(F.struct("film_id", "rental_rate"))["rental_rate"].alias("due")))
+    owed = (rentals.select("rental_id", "customer_id", "inventory_id").join(rates, "inventory_id", "left")
+            .select("rental_id", "customer_id", "due", F.lit(True).alias("known")))
+    taken = (payments.where(F.col("rental_id").isNotNull()).groupBy("rental_id")
+             .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n_payments")))
+    paid = F.coalesce("total", F.lit(0)).cast("decimal(15,2)")
+    issue = (F.when(F.col("known").isNull(), "unknown_rental").when(F.col("due").isNull(), "no_price")
+             .when(F.col("paid") == 0, "unpaid").when(F.col("paid") < F.col("due"), "underpaid").otherwise("overpaid"))
+    return (owed.join(taken, "rental_id", "full").withColumn("paid", paid)
+            .where(F.col("due").isNull() | (F.col("paid") != F.col("due")))
+            .select("rental_id", "customer_id", "due", "paid", F.coalesce("n_payments", F.lit(0)).alias("n_payments"),
+                    issue.alias("issue")))
+
+
+def rental_payment_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rental_payment_reconciliation(*[read_table(spark, data_dir, t) for t in ("rentals", "payments", "films")])
+
+
+RENTAL_PAYMENT_RECONCILIATION_SQL = """
+WITH copies AS (SELECT rental_rate, unnest(copies).inventory_id AS inventory_id FROM films),
+ids AS (SELECT rental_id FROM rentals UNION SELECT rental_id FROM payments WHERE rental_id IS NOT NULL),
+found AS (
+  SELECT i.rental_id, r.rental_id IS NOT NULL AS known, r.customer_id,
+         (SELECT max(rental_rate) FROM copies c WHERE c.inventory_id = r.inventory_id) AS due,
+         coalesce((SELECT sum(amount) FROM payments p WHERE p.rental_id = i.rental_id), 0) AS paid,
+         (SELECT count(*) FROM payments p WHERE p.rental_id = i.rental_id) AS n_payments
+  FROM ids i LEFT JOIN rentals r ON r.rental_id = i.rental_id)
+SELECT rental_id, customer_id, due, paid, n_payments,
+       CASE WHEN NOT known THEN 'unknown_rental' WHEN due IS NULL THEN 'no_price' WHEN paid = 0 THEN 'unpaid'
+            WHEN paid < due THEN 'underpaid' ELSE 'overpaid' END AS issue
+FROM found WHERE paid IS DISTINCT FROM due
+"""

@@ -37,7 +37,7 @@ import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.operators.changes import latest_per_key
@@ -394,3 +394,39 @@ def salary_employee_guard(feed: DataFrame, register: DataFrame, root: str | None
     record_history(audit_rows(apply_feed(applied)), root)
     append_rows(unknown.drop("outcome"), "salary_unknown_employees", root)
     return judged.select("seq", "op", "order_id", "emp_id", "outcome")
+
+
+# ---------------------------------------------------------------------------
+# Corrections of past months
+
+
+def payroll_corrections(feed: DataFrame) -> DataFrame:
+    """Months in which employees were paid too much or too little, as orders were changed afterwards.
+
+    ``paid`` is the salary in force on the month's last day by what was recorded
+    before the next month began, ``due`` the one by the whole feed. An order has at
+    most one state a month, valid until the month of its next change, so it counts in
+    one stretch of months. Equal stretches of an employee are reduced to the
+    order in force before they are laid out by month. Commit times rise with ``seq``.
+    """
+    span = feed.agg(F.min(F.trunc("changed_at", "month")).alias("first"), F.max(F.trunc("changed_at", "month")).alias("last")).first()
+    first, last = (F.lit(span[n]).cast("date") for n in ("first", "last"))
+    applied = apply_feed(feed).applied.withColumn("month", F.trunc("changed_at", "month"))
+    states = latest_per_key(applied, ["order_id", "month"], [F.col("seq")], ["op", "order_emp", "salary", "effective_date"])
+    until = F.lead("month").over(Window.partitionBy("order_id").orderBy("month"))  # one row a month
+    in_force = (states.withColumn("until", until).where((F.col("op") != "DELETE") & F.col("effective_date").isNotNull())
+                .withColumn("starts", F.trunc("effective_date", "month")))
+    recorded = F.struct(F.lit("paid").alias("part"), F.greatest("month", "starts").alias("begins"),
+                        F.coalesce(F.add_months("until", -1), last).alias("ends"))
+    final = F.when(F.col("until").isNull(), F.struct(F.lit("due").alias("part"), F.greatest(first, "starts").alias("begins"), last.alias("ends")))
+    stretches = (in_force.select(F.col("order_emp").alias("emp_id"), F.struct("effective_date", "order_id", "salary").alias("order"),
+                                 F.inline(F.array_compact(F.array(recorded, final))))
+                 .where("begins <= ends").groupBy("emp_id", "part", "begins", "ends").agg(F.max("order").alias("order")))
+    monthly = stretches.select("emp_id", "part", "order", F.explode(F.expr("sequence(begins, ends, INTERVAL 1 MONTH)")).alias("month"))
+    pay = lambda part: F.coalesce(F.max(F.when(F.col("part") == part, F.col("order")))["salary"], F.lit(ZERO)).cast("decimal(12,2)")
+    return (monthly.groupBy("emp_id", "month").agg(pay("paid").alias("paid"), pay("due").alias("due")).where("paid <> due")
+            .withColumn("difference", (F.col("due") - F.col("paid")).cast("decimal(13,2)")))
+
+
+def payroll_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payroll_corrections(read_table(spark, data_dir, "salary_changes"))

@@ -24,6 +24,7 @@ CASES = [
     ("every_nth_payment", P.every_nth_payment_job, P.EVERY_NTH_PAYMENT_SQL),
     ("country_top_customers", P.country_top_customers_job, P.COUNTRY_TOP_CUSTOMERS_SQL),
     ("staff_monthly_ranking", P.staff_monthly_ranking_job, P.STAFF_MONTHLY_RANKING_SQL),
+    ("rental_payment_reconciliation", P.rental_payment_reconciliation_job, P.RENTAL_PAYMENT_RECONCILIATION_SQL),
 ]
 
 
@@ -130,3 +131,16 @@ def test_days_do_not_depend_on_the_local_time_zone(spark, monkeypatch):
         monkeypatch.undo()
         time.tzset()
     assert [r.payment_id for r in kept] == [1]
+
+
+def test_reconciliation_names_what_is_wrong(spark):
+    """Made-up rentals: free, paid in parts, unpaid, without a price, and payments that settle nothing."""
+    films = spark.createDataFrame([(1, Decimal("3.00"), [(10,), (11,)]), (2, None, [(20,)]), (3, Decimal("0.00"), [(30,)])],
+                                  "film_id long, rental_rate decimal(4,2), copies array<struct<inventory_id:long>>")
+    copies = {1: 10, 2: 10, 3: 11, 4: 20, 5: 99, 6: 30, 7: 30, 8: 10}
+    rentals = spark.createDataFrame([(r, 100 + r, c) for r, c in copies.items()], "rental_id long, customer_id long, inventory_id long")
+    paid = [(1, "1.00"), (1, "2.00"), (2, "2.00"), (3, None), (3, "0.00"), (4, "1.00"), (7, "1.00"), (50, "0.00"), (None, "9.00")]
+    payments = spark.createDataFrame([(r, a and Decimal(a)) for r, a in paid], "rental_id long, amount decimal(5,2)")
+    got = {r.rental_id: (r.issue, r.n_payments) for r in P.rental_payment_reconciliation(rentals, payments, films).collect()}
+    assert got == {2: ("underpaid", 1), 3: ("unpaid", 2), 4: ("no_price", 1), 5: ("no_price", 0), 7: ("overpaid", 1),
+                   8: ("unpaid", 0), 50: ("unknown_rental", 1)}

@@ -284,3 +284,55 @@ def test_changes_of_unknown_employees_are_undone(spark, scratch_dir):
     with pytest.raises(RuleViolation):
         S.salary_employee_guard(feed, register, f"{scratch_dir}/strict", strict=True)
     assert committed_versions(spark, S.HISTORY, f"{scratch_dir}/strict") == []
+
+
+def _corrections_by_hand(rows: list) -> list[tuple]:
+    """Apply the feed anew for every month and look up each employee's pay."""
+    if not rows:
+        return []
+    following = lambda day: (day.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+
+    def pay(changes, end):
+        live, found = {}, {}
+        for r in sorted(set(changes), key=lambda r: r.seq):
+            if r.op == "INSERT" and r.order_id not in live:
+                live[r.order_id] = (r.emp_id, r.salary, r.effective_date)
+            elif r.op == "UPDATE" and r.order_id in live:
+                live[r.order_id] = (live[r.order_id][0], r.salary, r.effective_date)
+            elif r.op == "DELETE":
+                live.pop(r.order_id, None)
+        for order, (emp, salary, day) in live.items():
+            if day is not None and day < end:
+                found[emp] = max(found.get(emp, (dt.date.min, 0, 0)), (day, order, salary or Decimal(0)))
+        return {emp: best[2] for emp, best in found.items()}
+
+    month, last, out = min(r.changed_at for r in rows).date().replace(day=1), max(r.changed_at for r in rows).date(), []
+    while month <= last:
+        end = following(month)
+        paid, due = pay([r for r in rows if r.changed_at.date() < end], end), pay(rows, end)
+        for emp in paid.keys() | due.keys():
+            a, b = paid.get(emp, Decimal(0)), due.get(emp, Decimal(0))
+            if a != b:
+                out.append((emp, month, a, b, b - a))
+        month = end
+    return out
+
+
+@pytest.mark.parametrize("folder", [data_dir("0.001"), data_dir(), odd_dir()])
+def test_payroll_corrections(spark, folder):
+    assert_same_rows(S.payroll_corrections_job(spark, folder), _corrections_by_hand(read_table(spark, folder, "salary_changes").collect()))
+
+
+def test_payroll_corrections_of_often_changed_orders(spark):
+    """A made-up feed: few orders, changed in most months, with dates missing or far away."""
+    draw = random.Random(12)
+    rows = [(seq, draw.choice(["INSERT", "UPDATE", "UPDATE", "DELETE"]), draw.randint(1, 8), draw.randint(1, 3),
+             draw.choice([None, *(Decimal(n * 100) for n in range(1, 9))]),
+             draw.choice([None, dt.date(2019, 5, 31), dt.date(2031, 1, 1), *(dt.date(2025, m, 28) for m in range(1, 13))]),
+             dt.datetime(2024, 11, 1) + dt.timedelta(days=2 * seq)) for seq in range(200)]
+    feed = spark.createDataFrame(rows + rows[:20], "seq long, op string, order_id long, emp_id long, salary decimal(12,2), "
+                                                   "effective_date date, changed_at timestamp_ntz")
+    expected = _corrections_by_hand(feed.collect())
+    assert len(expected) > 10
+    assert_same_rows(S.payroll_corrections(feed), expected)
+    assert S.payroll_corrections(feed.limit(0)).collect() == []

@@ -13,6 +13,7 @@ from table_checks import assert_same_rows, data_dir, odd_dir
 from martforge.plans import marketing as K
 from martforge.plans import salary as S
 from martforge.sources import read_table
+from martforge.streaming import hits as H
 from martforge.streaming import mart as M
 from martforge.streaming import salary as T
 
@@ -130,3 +131,29 @@ def test_mart_stream_restart_does_not_double_count(spark, scratch_dir):
             os.link(act_files[1], os.path.join(source, os.path.basename(act_files[1])))
     expected = K.build_customer_mart(attributes, activity, read_table(spark, folder, "landed_lines")).collect()
     assert_same_rows(job.publish(), expected)
+
+
+@pytest.mark.parametrize("folder", [data_dir(), odd_dir()])
+def test_hits_count_once_however_they_arrive(spark, duck, duck_odd, folder, scratch_dir):
+    """Half of the log arrives again in other files, and the streams stop and start in between."""
+    log = read_table(spark, folder, "activity_log")
+    files = _split_into_files(spark, log.unionByName(log.sample(0.5, seed=4)), os.path.join(scratch_dir, "staged"), "log", 3, seed=3)
+    source, root = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    os.makedirs(source)
+    for arriving in (files[:1], files[1:], []):
+        for f in arriving:
+            os.link(f, os.path.join(source, os.path.basename(f)))
+        for query in H.start_hit_streams(spark, source, root, max_files_per_trigger=1, parts_per_day=2):
+            query.awaitTermination()
+    assert_same_rows(H.read_hits(spark, root), (duck if folder == data_dir() else duck_odd).execute(H.SITE_HITS_SQL).fetchall())
+    assert set(os.listdir(os.path.join(root, "hits"))) >= {f"hit_date={r.hit_date}" for r in H.read_hits(spark, root).collect()}
+    aside = H.read_quarantine(spark, root)
+    assert_same_rows(aside.distinct(), H.rejected_hits(log).distinct().collect())
+
+
+def test_names_of_actions(spark):
+    """Made-up spellings: only blanks at the ends and the case of A-Z are ignored."""
+    texts = {"visit": "visit", "  Add_To_Cart ": "add_to_cart", "LOGOUT": "logout", "visit\t": None, "view item": None,
+             "v\u0130sit": None, "": None, None: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.n for r in rows.select("t", H.action_name(rows.t).alias("n")).collect()} == texts
