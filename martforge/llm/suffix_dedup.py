@@ -7,6 +7,10 @@ positions, its anchor: the one whose next 16 bytes have the smallest hash. Equal
 windows name the same position, so it is enough to compare suffixes that start
 at anchors, and only those whose 16 bytes occur more than once.
 
+A passage that many documents share has the same bytes around its anchors in all of
+them. Tasks send such an anchor only for the smallest id among their texts; the
+others are covered whatever the rest of the corpus holds.
+
 Tasks sort their suffixes and send them as front-coded runs: each suffix as the
 length of the prefix it shares with the one before it, and the rest. The
 receiving task merges the runs with a loser tree that remembers these lengths
@@ -57,7 +61,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     up, down = powers(len(data))
     total = np.append(_U(0), np.cumsum((data.astype(np.uint64) + _U(1)) * up[:len(data)]))
     gram = mix((total[GRAM:] - total[:-GRAM]) * down[:len(data) - GRAM + 1])
-    low = _U((1 << len(data).bit_length()) - 1)
+    low = _U((1 << 32) - 1)  # the same share of the hash decides in every chunk, then the place
     ranked = (gram & ~low) | np.arange(len(gram), dtype=np.uint64)
     blocks = np.concatenate([ranked, np.full(-len(ranked) % SPAN, ~_U(0))]).reshape(-1, SPAN)
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
@@ -94,39 +98,64 @@ def suffix_runs(repeated: np.ndarray, buckets: int) -> Callable[[Iterator[pa.Rec
                 hit = np.flatnonzero(repeated[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
                 if not len(hit):
                     continue
-                at, first, last = at[hit], first[hit], last[hit]
+                at, far, near = at[hit], (at - first)[hit], (at - last)[hit]
+                row = first_row + np.searchsorted(offsets, at, "right") - 1
+                begin = offsets[row - first_row]
                 bucket = ((gram[hit] >> _U(32)) % _U(buckets)).astype(np.int64)
                 padded = np.concatenate([np.zeros(SPAN, np.uint8), data, np.zeros(LENGTH, np.uint8)])
-                right = padded[at[:, None] + np.arange(SPAN, SPAN + LENGTH)]
-                right[np.arange(LENGTH) >= (last + LENGTH - at)[:, None]] = 0
-                left = padded[at[:, None] + np.arange(SPAN - 1, 0, -1)]
-                wide = np.zeros((len(at), 56), np.uint8)
-                wide[:, :LENGTH] = right
-                order = np.lexsort([*wide.view(">u8").T[::-1], bucket])
-                at, first, last, bucket, right, left = (x[order] for x in (at, first, last, bucket, right, left))
+                right, left = np.zeros((len(at), 56), np.uint8), np.zeros((len(at), 40), np.uint8)
+                right[:, :LENGTH] = padded[at[:, None] + np.arange(SPAN, SPAN + LENGTH)]
+                right[np.arange(56) >= (LENGTH - near)[:, None]] = 0
+                left[:, :SPAN - 1] = padded[at[:, None] + np.arange(SPAN - 1, 0, -1)]
+                left[np.arange(40) >= far[:, None]] = 0
+                left[:, -2], left[:, -1] = far, near
+                around = mix(left.view(np.uint64)) @ powers(5)[0][:5]
+                order = np.lexsort([ids[row], around, *right.view(">u8").T[::-1], bucket])
+                at, far, near, row, begin, bucket, right, left = (
+                    x[order] for x in (at, far, near, row, begin, bucket, right, left))
+
+                alike = (right[1:].view(np.uint64) == right[:-1].view(np.uint64)).all(1)
+                alike &= (left[1:].view(np.uint64) == left[:-1].view(np.uint64)).all(1) & (bucket[1:] == bucket[:-1])
+                leaders = np.flatnonzero(np.concatenate([[True], ~alike]))
+                settled = ids[row] > np.repeat(ids[row[leaders]], np.diff(np.append(leaders, len(at))))
+                if settled.any():
+                    yield settled_ranges(keys, *(x[settled] for x in (row, begin, at - far, at - near + LENGTH)))
+                at, far, near, row, begin, bucket, right, left = (
+                    x[~settled] for x in (at, far, near, row, begin, bucket, right[:, :LENGTH], left[:, :SPAN - 1]))
                 same = np.zeros(len(at), np.int64)
                 differs = right[1:] != right[:-1]
                 same[1:] = np.where(differs.any(1), differs.argmax(1), LENGTH)
                 starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
                 same[starts] = 0
-                row = np.searchsorted(offsets, at, "right") - 1
-                farthest, nearest = at - first, at - last
                 rest = np.arange(LENGTH) >= same[:, None]
-                reach = np.arange(SPAN - 1) < farthest[:, None]
+                reach = np.arange(SPAN - 1) < far[:, None]
                 out = []
                 for a, b in zip(starts, np.append(starts[1:], len(at))):
                     out.append((int(bucket[a]), same[a:b].astype(np.uint8).tobytes(), right[a:b][rest[a:b]].tobytes(),
-                                left[a:b][reach[a:b]].tobytes(), farthest[a:b].astype(np.uint8).tobytes(),
-                                nearest[a:b].astype(np.uint8).tobytes(), ids[first_row + row[a:b]].tobytes(),
-                                keys[first_row + row[a:b]].tobytes(), (at - offsets[row])[a:b].astype(np.int64).tobytes()))
-                yield pa.record_batch([pa.array(c) for c in zip(*out)], schema=pa.schema(
-                    [("bucket", pa.int64()), *[(n, pa.binary()) for n in RUN]]))
+                                left[a:b][reach[a:b]].tobytes(), far[a:b].astype(np.uint8).tobytes(),
+                                near[a:b].astype(np.uint8).tobytes(), ids[row[a:b]].tobytes(),
+                                keys[row[a:b]].tobytes(), (at - begin)[a:b].astype(np.int64).tobytes(), None))
+                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*out), RUN_SCHEMA)], schema=RUN_SCHEMA)
     return runs
 
 
 #: Columns of a run: shared prefix lengths, what follows them, bytes to the left of the anchor, how far left the
-#: farthest and nearest window starts, and id, row key and position of each suffix.
-RUN = ["same", "rest", "left", "farthest", "nearest", "ids", "keys", "at"]
+#: farthest and nearest window starts, and id, row key and position of each suffix. Settled ranges have only row keys,
+#: starts (``at``) and ends, in negative buckets of their own.
+RUN = ["same", "rest", "left", "farthest", "nearest", "ids", "keys", "at", "ends"]
+RUN_SCHEMA = pa.schema([("bucket", pa.int64()), *[(n, pa.binary()) for n in RUN]])
+
+
+def settled_ranges(keys: np.ndarray, row: np.ndarray, begin: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    """Byte ranges that are covered for certain, overlapping ones united; positions count from the start of the chunk."""
+    order = np.argsort(start, kind="stable")
+    row, begin, start, end = row[order], begin[order], start[order], np.maximum.accumulate(end[order])
+    first = np.flatnonzero(np.concatenate([[True], start[1:] >= end[:-1]]))
+    row, begin, start, end = row[first], begin[first], start[first], end[np.append(first[1:], len(end)) - 1]
+    packed = {"keys": keys[row], "at": start - begin, "ends": end - begin}
+    bucket = -1 - (int(keys[row[0]]) & (2**62 - 1))
+    return pa.record_batch([pa.array([bucket]), *[pa.array([packed[n].astype(np.int64).tobytes() if n in packed else None], pa.binary())
+                                                 for n in RUN]], schema=RUN_SCHEMA)
 
 
 def merge(runs: list[list[tuple[int, bytes]]]) -> tuple[list[tuple[int, int]], list[int]]:
@@ -225,6 +254,10 @@ def merge_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     bucket, rows = None, []
     for batch in batches:
         for row in batch.to_pylist():
+            if row["ends"] is not None:
+                yield pa.record_batch([pa.array(np.frombuffer(row[n], np.int64)) for n in ("keys", "at", "ends")],
+                                      names=["key", "start", "end"])
+                continue
             if row["bucket"] != bucket and rows:
                 yield repeats(rows)
                 rows = []

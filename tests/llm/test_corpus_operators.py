@@ -300,6 +300,24 @@ def test_repeated_passages(docs, texts):
     assert sorted((repr(r.doc_id), r.n_bytes, r.n_removed, bytes(r.kept)) for r in found) == sorted(expected)
 
 
+def test_a_common_passage_is_sent_once_a_chunk(spark):
+    """Made-up texts, a third of which share one passage: few of its suffixes are exchanged, all copies but one go."""
+    passage = prose(50, 40)
+    rows = [(n, f"{prose(100 + n, 20)} {passage} {prose(900 + n, 20)}" if n % 3 == 0 else prose(100 + n, 50)) for n in range(600)]
+    found = suffix_dedup.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)).collect()
+    assert {r.doc_id for r in found if r.n_removed} == {n for n in range(3, 600, 3)}
+    assert all(r.n_removed >= len(passage) for r in found if r.n_removed)
+    batch = pa.record_batch({"id": pa.array(range(600)), "key": pa.array(range(600)), "text": [t for _, t in rows]})
+    every = np.full(suffix_dedup.ANCHOR_BITS // 8, 255, np.uint8)
+    runs = [r for b in suffix_dedup.suffix_runs(every, 1)(iter([batch])) for r in b.to_pylist()]
+    numbers = lambda name, settled: [int(x) for r in runs if (r["ends"] is not None) == settled for x in np.frombuffer(r[name], np.int64)]
+    assert set(numbers("keys", True)) == set(range(3, 600, 3))
+    begin = {n: text.index(passage) for n, text in rows if n % 3 == 0}
+    inside = {n for n, at in zip(numbers("ids", False), numbers("at", False))
+              if n in begin and begin[n] + 34 <= at <= begin[n] + len(passage) - 50}
+    assert inside == {0}
+
+
 def test_merge_of_front_coded_runs():
     draw = random.Random(1)
     runs = [sorted(bytes(draw.choice(b"ab") for _ in range(8)) for _ in range(draw.randint(0, 9))) for _ in range(7)]
