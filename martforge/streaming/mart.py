@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from martforge.plans.marketing import client_age_backfill, customer_mart
 from martforge.sources import read_table
 from martforge.sources.stored import publish, storage_root
+from martforge.sources.tables import FILES_PER_BATCH, stream_tables
 from martforge.streaming.batches import BatchStore
 
 AGG_SCHEMA = ("client_id bigint, _visit timestamp_ntz, _registration timestamp_ntz, is_registration int, "
@@ -93,9 +94,7 @@ def start_mart_streams(spark: SparkSession, source_dir: str, clients_with_age: D
     job = CustomerMartStream(spark, clients_with_age, root)
 
     def stream(glob):
-        schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).schema
-        return (spark.readStream.schema(schema).option("pathGlobFilter", glob)
-                .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+        return stream_tables(spark, source_dir, glob, max_files_per_trigger)
 
     def trigger(writer):
         return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -113,7 +112,7 @@ def customer_mart_stream_job(spark: SparkSession, data_dir: str, state_root: str
     root = state_root or f"{storage_root(spark)}/mart_stream/{uuid.uuid4().hex}"
     clients = client_age_backfill(read_table(spark, data_dir, "landed_lines"))
     queries, job = start_mart_streams(spark, data_dir, clients, root, "activity_log.parquet",
-                                      "user_attributes.parquet")
+                                      "user_attributes.parquet", FILES_PER_BATCH)
     for q in queries:
         q.awaitTermination()
     return job.publish()

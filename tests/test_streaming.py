@@ -151,6 +151,14 @@ def test_hits_count_once_however_they_arrive(spark, duck, duck_odd, folder, scra
     assert_same_rows(aside.distinct(), H.rejected_hits(log).distinct().collect())
 
 
+@pytest.mark.parametrize("job, batch, tables", [
+    (M.customer_mart_stream_job, K.customer_mart_refresh_job, ["activity_log", "user_attributes", "landed_lines"])])
+def test_streams_of_tables_in_several_files(spark, scratch_dir, job, batch, tables):
+    for table in tables:
+        read_table(spark, odd_dir(), table).repartition(3).write.parquet(os.path.join(scratch_dir, f"{table}.parquet"))
+    assert_same_rows(job(spark, scratch_dir), batch(spark, odd_dir()).collect())
+
+
 def test_names_of_actions(spark):
     """Made-up spellings: only blanks at the ends and the case of A-Z are ignored."""
     texts = {"visit": "visit", "  Add_To_Cart ": "add_to_cart", "LOGOUT": "logout", "visit\t": None, "view item": None,
