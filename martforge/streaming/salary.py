@@ -35,6 +35,7 @@ from martforge.operators.ordered import checkpoint
 from martforge.plans.salary import AUDIT_COLUMNS as HISTORY_COLUMNS
 from martforge.plans.salary import apply_feed, audit_rows, current_salaries, distinct_changes
 from martforge.sources.stored import storage_root
+from martforge.sources.tables import FILES_PER_BATCH, stream_tables
 from martforge.streaming.batches import BatchStore
 
 BUCKETS = 64
@@ -119,16 +120,13 @@ class SalaryHistoryStream:
 def start_salary_stream(spark: SparkSession, source_dir: str, state_root: str, file_glob: str = "*.parquet",
                         max_files_per_trigger: int = 1, available_now: bool = True,
                         schema=None) -> tuple[StreamingQuery, SalaryHistoryStream]:
-    """Start the stream over the Parquet files in ``source_dir`` matching ``file_glob``.
+    """Start the stream over the Parquet files, or folders of them, in ``source_dir`` that match ``file_glob``.
 
     Progress is checkpointed in ``<state_root>/checkpoint``; starting again
     with the same ``state_root`` resumes where the last run stopped.
     """
     job = SalaryHistoryStream(spark, state_root)
-    if schema is None:
-        schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+    stream = stream_tables(spark, source_dir, file_glob, max_files_per_trigger, schema)
     writer = (stream.writeStream.foreachBatch(job.process)
               .option("checkpointLocation", f"{state_root.rstrip('/')}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -138,7 +136,7 @@ def start_salary_stream(spark: SparkSession, source_dir: str, state_root: str, f
 def salary_scd4_stream_job(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
     """Stream ``salary_changes`` of a data set folder to the end; return the final current table."""
     root = state_root or f"{storage_root(spark)}/salary_stream/{uuid.uuid4().hex}"
-    query, job = start_salary_stream(spark, data_dir, root, file_glob="salary_changes.parquet")
+    query, job = start_salary_stream(spark, data_dir, root, "salary_changes.parquet", FILES_PER_BATCH)
     query.awaitTermination()
     current = job.current()
     if current is None:
