@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.sources.stored import new_root
+from martforge.sources.tables import FILES_PER_BATCH, stream_tables
 
 ACTIONS = ["visit", "search", "view_item", "add_to_cart", "registration", "payment", "logout"]
 HIT_COLUMNS = ["client_id", "action", "hitdatetime", "payment_amount"]
@@ -42,16 +43,14 @@ def rejected_hits(log: DataFrame) -> DataFrame:
 
 
 def start_hit_streams(spark: SparkSession, source_dir: str, root: str, file_glob: str = "*.parquet",
-                      max_files_per_trigger: int = 1000, parts_per_day: int = 1, available_now: bool = True):
-    """Start the streams of clean and rejected hits from the Parquet files of a folder.
+                      max_files_per_trigger: int = FILES_PER_BATCH, parts_per_day: int = 1, available_now: bool = True):
+    """Start the streams of clean and rejected hits from the Parquet files of a folder, or folders of them.
 
     They write ``<root>/hits``, divided by ``hit_date``, and ``<root>/quarantine``.
     ``parts_per_day`` is the number of files that a batch writes for each day; raise it
     where one day's hits of a batch are too many for one task.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    log = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-           .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+    log = stream_tables(spark, source_dir, file_glob, max_files_per_trigger)
     part = F.pmod(F.xxhash64(*HIT_COLUMNS), F.lit(parts_per_day))
     tables = {"hits": clean_hits(log).repartition("hit_date", part), "quarantine": rejected_hits(log)}
     started = []

@@ -153,7 +153,8 @@ def test_hits_count_once_however_they_arrive(spark, duck, duck_odd, folder, scra
 
 @pytest.mark.parametrize("job, batch, tables", [
     (M.customer_mart_stream_job, K.customer_mart_refresh_job, ["activity_log", "user_attributes", "landed_lines"]),
-    (T.salary_scd4_stream_job, lambda spark, folder: S.salary_current(read_table(spark, folder, "salary_changes")), ["salary_changes"])])
+    (T.salary_scd4_stream_job, lambda spark, folder: S.salary_current(read_table(spark, folder, "salary_changes")), ["salary_changes"]),
+    (H.site_hits_stream_job, lambda spark, folder: H.clean_hits(read_table(spark, folder, "activity_log")), ["activity_log"])])
 def test_streams_of_tables_in_several_files(spark, scratch_dir, job, batch, tables):
     for table in tables:
         read_table(spark, odd_dir(), table).repartition(3).write.parquet(os.path.join(scratch_dir, f"{table}.parquet"))
