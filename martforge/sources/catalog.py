@@ -54,8 +54,11 @@ def append_rows(spark: SparkSession, name: str, rows: DataFrame) -> None:
 
 
 def list_tables(spark: SparkSession, namespace: str | None = None) -> list[str]:
-    """Names of the tables and views in a namespace (the current one by default)."""
-    return sorted(t.name for t in spark.catalog.listTables(namespace))
+    """Names of the tables and views in a namespace (the current one by default).
+
+    Spark lists the session's temporary views with those of every namespace; they are left out.
+    """
+    return sorted(t.name for t in spark.catalog.listTables(namespace) if not t.isTemporary)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

@@ -199,6 +199,16 @@ def test_restore_replaces_the_one_before_only_when_it_passes(spark, monkeypatch)
     assert namespaces() == before
 
 
+def test_restore_lists_no_temporary_views(spark):
+    """A made-up table, restored in a session that has a view of its own."""
+    spark.range(1).createOrReplaceTempView("passing_view")
+    try:
+        rows = restore.restore_tables(spark, {"kept": spark.range(2)}, "beside_view").collect()
+    finally:
+        spark.catalog.dropTempView("passing_view")
+    assert list(map(tuple, rows)) == [("kept", ["id"], 2)]
+
+
 def test_fingerprints_tell_tables_apart(spark):
     table = lambda rows: restore.fingerprint(spark.createDataFrame(rows, "a string, b string"))
     same = table([("x", None), ("y", "z")])
