@@ -26,7 +26,7 @@ versions live at the insert's seq (valid from the seq that wrote them until
 the seq that replaced or deleted them), the one with the latest effective date
 before the new date.  :func:`martforge.operators.intervals.best_covering_below`
 finds it without pairing inserts with versions; its work grows as (inserts +
-versions) x log(seq span), however busy one employee is.
+versions) x log(inserts of one employee), however long the feed is.
 
 History rows are appended to a stored table and never replaced.
 """
@@ -115,42 +115,38 @@ def _versions(applied: DataFrame) -> DataFrame:
         F.col("effective_date").alias("v_date"), F.col("seq").alias("v_from"), F.col("next_seq").alias("v_to"))
 
 
-def _prior_by_stabbing(inserts: DataFrame, versions: DataFrame) -> DataFrame:
-    """The best prior version per insert, by a segment-tree stabbing query over seq positions.
-
-    A version written at ``v_from`` and replaced at ``v_to`` is live for the
-    inserts with ``v_from < seq < v_to``: the interval ``[v_from + 1, v_to - 1]``
-    of seq positions, open-ended versions reaching the last insert.  Positions
-    are shifted so that the first insert is at 1.
-    """
-    span = inserts.agg(F.coalesce(F.min("seq"), F.lit(0)).alias("lo"), F.coalesce(F.max("seq"), F.lit(0)).alias("hi")).first()
-    first, last = span["lo"], span["hi"]
-
-    def pos(c: F.Column) -> F.Column:
-        return (c - F.lit(first) + 1).cast("long")
-
-    points = inserts.select(F.col("seq").alias("point_id"), F.col("emp_id").alias("key"),
-                            pos(F.col("seq")).alias("pos"), F.col("effective_date").alias("value"))
-    lo = F.greatest(F.col("v_from") + 1, F.lit(first))
-    hi = F.least(F.coalesce(F.col("v_to") - 1, F.lit(last)), F.lit(last))
-    intervals = (versions.where(lo <= hi)
-                 .select(F.col("v_emp").alias("key"), pos(lo).alias("lo"), pos(hi).alias("hi"),
-                         F.col("v_date").alias("value"), F.col("v_order").alias("tie"),
-                         F.col("v_salary").alias("payload")))
-    best = best_covering_below(points, intervals, "key", "value", "tie", "payload")
-    return best.select(F.col("point_id").alias("seq"), F.col("payload").alias("prior_salary"))
-
-
 def previous_in_effect(inserts: DataFrame, versions: DataFrame) -> DataFrame:
     """For each insert, the salary of the employee's order in effect before its date.
 
     Among the employee's order versions live just before the insert's seq,
     the one with the latest effective date strictly before the new date, ties
     going to the largest order id.  Returns (seq, prior_salary, _has_prior);
-    inserts with no such order get no row.  The work is (inserts + versions) x
-    log(seq span), however many orders one employee has.
+    inserts with no such order get no row.
+
+    An insert's position is the number of the employee's inserts from it to the
+    end of the feed.  So the inserts that meet a version are a range of positions,
+    which begins at 1 while the version is still live.  The work is (inserts +
+    versions) x log(inserts of one employee), however long the feed is.
     """
-    return _prior_by_stabbing(inserts, versions).withColumn("_has_prior", F.lit(True))
+    def event(kind: int, key: str, at: str, id_: str, *values: str) -> list[F.Column]:
+        return [F.lit(kind).alias("kind"), F.col(key).alias("key"), F.col(at).alias("at"), F.col(id_).alias("id"),
+                *[F.col(c).alias(name) for c, name in zip(values, ("value", "tie", "payload"))]]
+
+    begins, ends, arrives = 0, 1, 2
+    events = (versions.select(*event(begins, "v_emp", "v_from", "v_from", "v_date", "v_order", "v_salary"))
+              .unionByName(versions.where(F.col("v_to").isNotNull()).select(*event(ends, "v_emp", "v_to", "v_from")), True)
+              .unionByName(inserts.select(*event(arrives, "emp_id", "seq", "seq", "effective_date")), True)
+              .withColumn("_insert", (F.col("kind") == arrives).cast("long")))
+    # at one seq the insert comes last, so that an order does not meet the insert that made it
+    counted = ordered_scan(events, ["key"], [F.col("at").desc(), F.col("kind").asc(), F.col("id").asc()],
+                           ScanSpec(running_sums=[("pos", "_insert")]))
+    points = counted.where(F.col("kind") == arrives).select(F.col("id").alias("point_id"), "key", "pos", "value")
+    ended = counted.where(F.col("kind") == ends).select("id", (F.col("pos") + 1).alias("lo"))
+    intervals = (counted.where((F.col("kind") == begins) & (F.col("pos") > 0)).join(ended, "id", "left")
+                 .select("key", F.coalesce("lo", F.lit(1).cast("long")).alias("lo"), F.col("pos").alias("hi"),
+                         "value", "tie", "payload").where("lo <= hi"))
+    best = best_covering_below(points, intervals, "key", "value", "tie", "payload")
+    return best.select(F.col("point_id").alias("seq"), F.col("payload").alias("prior_salary"), F.lit(True).alias("_has_prior"))
 
 
 def audit_rows(result: FeedResult) -> DataFrame:

@@ -211,6 +211,22 @@ def test_order_in_effect_equals_a_range_join(spark, folder):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, by_join.collect()))
 
 
+def test_positions_do_not_grow_with_the_feed(spark, monkeypatch):
+    """Made-up feed: 40 employees with three orders each, far apart in the feed."""
+    rows = [(1000 * (n * 40 + emp), "INSERT", n * 40 + emp, emp, Decimal(100 + n), dt.date(2025, 1, 1 + n), dt.datetime(2025, 1, 1))
+            for n in range(3) for emp in range(40)]
+    highest = []
+
+    def spy(points, intervals, *columns, run=S.best_covering_below):
+        highest.extend([points.agg(F.max("pos")).first()[0], intervals.agg(F.max("hi")).first()[0]])
+        return run(points, intervals, *columns)
+
+    monkeypatch.setattr(S, "best_covering_below", spy)
+    audit = S.salary_change_audit(spark.createDataFrame(rows, FEED_SCHEMA)).collect()
+    assert {(r.salary_old, r.salary_new) for r in audit} == {(ZERO, Decimal(100)), (Decimal(100), Decimal(101)), (Decimal(101), Decimal(102))}
+    assert highest == [3, 2]
+
+
 FEED_SCHEMA = ("seq long, op string, order_id long, emp_id long, salary decimal(12,2), effective_date date, "
                "changed_at timestamp_ntz")
 
