@@ -17,6 +17,7 @@ import corpus_pipeline
 from martforge.llm import bpe, decontaminate, exact_dedup, near_dedup, personal_data, secret_scan, suffix_dedup, toxicity
 from martforge.llm.components import components
 from martforge.llm.preference_chats import preference_turns
+from martforge.llm.shared import BATCH_BYTES, written
 from martforge.llm.spans import listed
 from martforge.llm.url_filters import judge
 
@@ -367,3 +368,15 @@ def test_similar_texts_share_a_rare_shingle(spark):
     sizes = [max(len(t.split()) - 4, 1) for t in texts]
     close = [(a, b) for a in range(60) for b in range(60) if a != b and sizes[a] <= sizes[b] and similarity(texts[a], texts[b]) >= 0.8]
     assert close and all(keys[a, True] & keys[b, False] for a, b in close)
+
+
+def test_written_tables_pass_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], names=["size"])
+
+    texts = spark.range(0, 200, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    found = [r["size"] for r in written(texts.mapInArrow(sizes, "size bigint"), "sizes").collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 2 * BATCH_BYTES
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
