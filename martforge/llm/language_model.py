@@ -98,17 +98,32 @@ class CountFilter:
     bits: np.ndarray
 
     def levels(self, key: np.ndarray) -> np.ndarray:
-        level, open_, slices = np.zeros(len(key), np.int64), np.arange(len(key)), len(self.bits) * 8 // SLICE_BITS
+        """The level of each key. Most keys that are missing lack their first bit, so the other places of :func:`_bits` are seldom worked out."""
+        slices = len(self.bits) * 8 // SLICE_BITS
+        level, open_, asked = np.zeros(len(key), np.int64), np.arange(len(key)), 0
+        word, start = key.view(np.uint64), key % slices * SLICE_BITS
         while len(open_):
-            at = _bits(key[open_], int(level[open_[0]]) + 1, slices)
-            open_ = open_[((self.bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=0)]
-            level[open_] += 1
+            asked += 1
+            place = mix(word ^ mix(np.array([asked], np.uint64)))
+            on = np.flatnonzero(self._set(place, start))
+            open_, word, start, place = open_.take(on), word.take(on), start.take(on), place.take(on)
+            step, found = mix(place) | _U(1), np.ones(len(on), bool)
+            for _ in range(1, HASHES):
+                place = place + step
+                found &= self._set(place, start)
+            on = np.flatnonzero(found)
+            open_, word, start = open_.take(on), word.take(on), start.take(on)
+            level[open_] = asked
         return level
 
+    def _set(self, place: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Whether the bits at these places of the slices that begin at ``start`` are set."""
+        at = (place & _U(SLICE_BITS - 1)).view(np.int64) + start
+        return self.bits.take(at >> 3) << (at & 7).astype(np.uint8) >= 128
+
     def values(self, key: np.ndarray) -> np.ndarray:
         """The estimated count of each key."""
-        once, back = np.unique(key, return_inverse=True)
-        return LEVEL_VALUES[self.levels(once)][back]
+        return LEVEL_VALUES[self.levels(key)]
 
 
 @dataclass
@@ -184,20 +199,24 @@ def pair_scores(part: int, model_parts: int, total: int, distinct: int, shared)
         for batch in batches:
             for first, end, data, offsets in chunks(batch.column("text")):
                 token, row = tokens(data, offsets)
-                pair = pairs(token)
-                high, low = (pair >> 32) & _LOW, pair & _LOW
-                by_context, by_word = high % model_parts == part, low % model_parts == part
+                word, at = np.unique(token >> _U(32), return_inverse=True)
+                before, word = np.roll(at, 1), word.astype(np.int64)  # the last token is an end, which is also the first context
+                mine = word % model_parts == part
+                count, left = np.zeros(len(word)), np.ones(len(word))
+                count[mine] = known.values(word[mine])
+                often = mine & (count >= 1)
+                left[often] = known.values(word[often] << 32) / (count[often] + 0.5)
+                by_context, by_word = mine[before], mine[at]
                 here = by_context | by_word
-                pair, high, low, row, by_context, by_word = (x[here] for x in (pair, high, low, row, by_context, by_word))
-                level = known.levels(pair)
-                score = np.zeros(len(pair))
-                context = known.values(high[by_context])
-                once = known.values(high[by_context] << 32)
-                left = np.where(context < 1, 1.0, once / (context + 0.5))
-                share = np.where(level[by_context] > 0, LEVEL_VALUES[level[by_context]] / (context + 0.5), left)
+                before, at, row, by_context, by_word = (x[here] for x in (before, at, row, by_context, by_word))
+                pair, back = np.unique(word[before] << 32 | word[at], return_inverse=True)
+                level = known.levels(pair)[back]
+                score = np.zeros(len(level))
+                context, level_here = before[by_context], level[by_context]
+                share = np.where(level_here > 0, LEVEL_VALUES[level_here] / (count[context] + 0.5), left[context])
                 score[by_context] = np.log10(np.minimum(share, 1))
                 alone = by_word & (level == 0)
-                score[alone] += np.log10((known.values(low[alone]) + 1) / (total + distinct + 1))
+                score[alone] += np.log10((count[at[alone]] + 1) / (total + distinct + 1))
                 yield pa.record_batch([batch.column("location").slice(first, end - first),
                                        pa.array(np.bincount(row, score, end - first).astype(float))], names=["location", "score"])
     return found

@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 600_000
+#: Longer words are hashed apart, byte by byte.
+SHORT_WORD = 16
 _U = np.uint64
 _PLACES = np.random.default_rng(7).integers(0, 2**63, 4096, dtype=np.uint64) * _U(2) + _U(1)
 
@@ -70,15 +72,20 @@ def words(data: np.ndarray, offsets: np.ndarray,
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's bytes."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
+    """A 64-bit hash of each word's bytes, summed up place by place for short words."""
     lengths = ends - starts
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-    byte = data[place + np.repeat(starts, lengths)].astype(np.uint64) + _U(1)
-    return mix(np.add.reduceat(byte * _PLACES[place & 4095] + (place >> 12).astype(np.uint64), first)
-               + lengths.astype(np.uint64))
+    total = lengths.astype(np.uint64)
+    left = np.flatnonzero(lengths <= SHORT_WORD)
+    for place in range(SHORT_WORD):
+        left = left[lengths[left] > place]
+        total[left] += (data[starts[left] + place].astype(np.uint64) + _U(1)) * _PLACES[place]
+    long = np.flatnonzero(lengths > SHORT_WORD)
+    if len(long):
+        first = np.cumsum(lengths[long]) - lengths[long]
+        place = np.arange(int(lengths[long].sum())) - np.repeat(first, lengths[long])
+        byte = data[place + np.repeat(starts[long], lengths[long])].astype(np.uint64) + _U(1)
+        total[long] += np.add.reduceat(byte * _PLACES[place & 4095] + (place >> 12).astype(np.uint64), first)
+    return mix(total)
 
 
 def shingles(hashes: np.ndarray, word_offsets: np.ndarray,

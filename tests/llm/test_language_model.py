@@ -8,9 +8,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from martforge.llm import language_model
+from martforge.llm.words import word_hashes
 
 VOCABULARY = [f"{a}{b}" for a in ("ka", "Lo", "mi", "nu", "é") for b in ("ra", "te", "ZU", "po-")]
 
@@ -87,3 +89,40 @@ def test_held_out_texts_are_likelier_by_the_model(spark):
     model = language_model.fit(docs.filter("doc_id < 300"))
     found = language_model.score(docs.filter("doc_id >= 300"), model).collect()
     assert len(found) == 100 and all(r.score > r.base_score + 10 for r in found)
+
+
+def test_a_missing_key_costs_the_filter_hardly_more_than_one_bit():
+    class Counted:
+        """Bits that count how often they are read."""
+
+        def __init__(self, bits):
+            self.bits, self.reads = bits, 0
+
+        def __len__(self):
+            return len(self.bits)
+
+        def __getitem__(self, at):
+            self.reads += at.size
+            return self.bits[at]
+
+        take = __getitem__
+
+    rng = np.random.default_rng(3)
+    known, missing = rng.integers(0, 2**62, (2, 20_000))
+    level = rng.integers(1, 6, len(known))
+    entries = pa.table({"part": np.zeros(len(known), int), "slice": np.zeros(len(known), int), "key": known, "level": level})
+    bits = Counted(np.frombuffer(language_model.fill(entries)["bits"][0].as_py(), np.uint8))
+    count_filter = language_model.CountFilter(bits)
+    found = count_filter.levels(known)
+    assert (found >= level).all() and (found == level).mean() > 0.99
+    bits.reads = 0
+    assert (count_filter.levels(missing) == 0).mean() > 0.99 and bits.reads < 1.5 * len(missing)
+
+
+def test_long_and_short_words_have_hashes_of_their_own():
+    words = [b"a" * n for n in range(1, 40)] + [b"b" + b"a" * n for n in range(39)] + [b"a" * n + b"b" for n in range(1, 39)]
+    ends = np.cumsum([len(w) for w in words])
+    starts = ends - [len(w) for w in words]
+    together = word_hashes(np.frombuffer(b"".join(words), np.uint8), starts, ends)
+    alone = [word_hashes(np.frombuffer(w, np.uint8), np.array([0]), np.array([len(w)]))[0] for w in words]
+    assert len(set(alone)) == len(set(words)) and together.tolist() == alone
