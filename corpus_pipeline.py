@@ -14,6 +14,10 @@ from martforge.llm.toxicity import drop_toxic
 from martforge.sources.tables import read_table
 
 
+#: Words whose tokens a worker remembers. Executors that ran all stages have little memory left for the last one.
+REMEMBERED = 100_000
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that do not read as toxic, judged by a classifier learned from the ``labels`` table."""
     return drop_toxic(docs, read_table(spark, data_dir, "labels"))
@@ -36,9 +40,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with their token ids in place of the text, and a digest of the text that the ids decode to."""
-    tokens = docs.select("doc_id", "lang", "source", encode_and_decode(F.col("text"), read_vocabulary()).alias("found"))
-    return tokens.select("doc_id", "lang", "source", "found.ids", F.size("found.ids").alias("n_tokens"),
-                         F.sha2("found.decoded", 256).alias("decoded_sha256"))
+    found = encode_and_decode(F.col("text"), read_vocabulary(), REMEMBERED)
+    tokens = docs.select("doc_id", "lang", "source", found.alias("found"))
+    return written(tokens.select("doc_id", "lang", "source", "found.ids", F.size("found.ids").alias("n_tokens"),
+                                 F.sha2("found.decoded", 256).alias("decoded_sha256")), "tokens")
 
 
 STAGES = [

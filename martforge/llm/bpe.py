@@ -16,7 +16,6 @@ import json
 import os
 import re
 from array import array
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -25,6 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.llm.shared import kept_by_worker
 from martforge.llm.words import text_lists
 from martforge.sources.tables import read_table
 
@@ -32,7 +32,7 @@ from martforge.sources.tables import read_table
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 BLANK = re.compile(r" (?=\S)")
-#: Pieces of text whose tokens a worker remembers before it starts afresh.
+#: How many pieces of text, words and pairs of tokens a worker remembers, of each kind.
 REMEMBERED = 200_000
 
 
@@ -46,7 +46,7 @@ def byte_letters() -> dict[str, int]:
 class Codec:
     """Encoder and decoder for one byte-level BPE vocabulary (the text of a ``tokenizer.json`` file)."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, remembered: int = REMEMBERED):
         file = json.loads(vocabulary)
         letters, ids = byte_letters(), file["model"]["vocab"]
         special = {t["content"]: t["id"] for t in file["added_tokens"]}
@@ -72,9 +72,12 @@ class Codec:
         self.data = np.frombuffer(b"".join(table), np.uint8)
         #: Whether two tokens can be neighbours, by the number that both make together.
         self.compatible: dict[int, bool] = {}
-        #: Tokens of the words and of the pieces of text met before.
-        self.words: dict[str, array] = {}
+        self.remembered = remembered
+        #: Tokens of the words and of the pieces of text met lately, and of those met before them.
+        self.words: dict[str, bytes] = {}
+        self.earlier_words: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether two neighbours survive merging: no merge across their border comes first.
@@ -116,6 +119,8 @@ class Codec:
                     pair = left << 32 | token
                     apart = compatible.get(pair)
                     if apart is None:
+                        if len(compatible) >= self.remembered:
+                            compatible.clear()
                         apart = compatible[pair] = self.stay_apart(left, token)
                     if apart:
                         break
@@ -134,15 +139,19 @@ class Codec:
 
     def encode_piece(self, piece: str) -> bytes:
         """Tokens of a stretch of text as 32-bit integers."""
-        tokens, known = array("i"), self.words
+        tokens, known = [], self.words
         for word in WORDS.findall(piece):
             found = known.get(word)
             if found is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                found = known[word] = array("i", self.encode_word(word.encode("utf-8", "surrogatepass").decode("latin-1")))
-            tokens.extend(found)
-        return tokens.tobytes()
+                if len(known) >= self.remembered // 2:
+                    self.earlier_words, self.words = known, {}
+                    known = self.words
+                found = self.earlier_words.get(word)
+                if found is None:
+                    found = array("i", self.encode_word(word.encode("utf-8", "surrogatepass").decode("latin-1"))).tobytes()
+                known[word] = found
+            tokens.append(found)
+        return b"".join(tokens)
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; the strings of special tokens become their ids.
@@ -159,9 +168,12 @@ class Codec:
             for piece in rest:
                 found = self.known.get(piece)
                 if found is None:
-                    if len(self.known) >= REMEMBERED:
-                        self.known.clear()
-                    found = self.known[piece] = self.encode_piece(f" {piece}")
+                    if len(self.known) >= self.remembered // 2:
+                        self.earlier, self.known = self.known, {}
+                    found = self.earlier.get(piece)
+                    if found is None:
+                        found = self.encode_piece(f" {piece}")
+                    self.known[piece] = found
                 out.append(found)
             if stop:
                 out.append(array("i", [self.special[stop[0]]]).tobytes())
@@ -176,9 +188,9 @@ class Codec:
         return self.data[place].tobytes().decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def codec(vocabulary: str) -> Codec:
-    return Codec(vocabulary)
+@kept_by_worker
+def codec(vocabulary: str, remembered: int = REMEMBERED) -> Codec:
+    return Codec(vocabulary, remembered)
 
 
 def _lists(found: list[np.ndarray]) -> pa.ListArray:
@@ -208,12 +220,16 @@ def decode(ids: Column, vocabulary: str) -> Column:
     return text(ids)
 
 
-def encode_and_decode(text: Column, vocabulary: str) -> Column:
-    """The token ids of each text and the text they decode to, as a struct of ``ids`` and ``decoded``."""
+def encode_and_decode(text: Column, vocabulary: str, remembered: int = REMEMBERED) -> Column:
+    """The token ids of each text and the text they decode to, as a struct of ``ids`` and ``decoded``.
+
+    With a smaller number of ``remembered`` words, workers take less memory and more time.
+    """
 
     @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def both(texts: pa.Array) -> pa.Array:
-        known = codec(vocabulary)
+        pa.default_memory_pool().release_unused()  # else the buffers of earlier batches stay with the worker
+        known = codec(vocabulary, remembered)
         found = [known.encode(t) for part in text_lists(texts) for t in part]
         decoded = pa.array([known.decode(ids) for ids in found], pa.string())
         return pa.StructArray.from_arrays([_lists(found), decoded], names=["ids", "decoded"])

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm.components import components
-from martforge.llm.shared import id_order, key_filter, maybe_in, stored, with_location, without_rows, written
+from martforge.llm.shared import free_worker, id_order, key_filter, maybe_in, stored, with_location, without_rows, written
 from martforge.llm.words import chunks, mix, shingles, word_hashes, words
 from martforge.sources.tables import read_table
 
@@ -108,6 +108,7 @@ def may_match(a: Column, b: Column, size: int, similarity: float) -> Column:
 
 def sketcher(bands: int, band_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         for batch in batches:
             for first, end, data, offsets in chunks(batch.column("text")):
                 starts, ends, word_offsets = words(data, offsets)

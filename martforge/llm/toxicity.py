@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.llm.shared import free_worker
 from martforge.llm.words import text_lists
 from martforge.sources.tables import read_tables
 
@@ -44,6 +45,7 @@ def patterns(word: str) -> list[str]:
 
 def count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Toxic and other texts of the partition that hold each pattern."""
+    free_worker()
     counts: tuple[Counter, Counter] = (Counter(), Counter())
     for batch in batches:
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):

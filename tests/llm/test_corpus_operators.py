@@ -380,3 +380,18 @@ def test_written_tables_pass_long_texts_in_small_batches(spark):
     found = [r["size"] for r in written(texts.mapInArrow(sizes, "size bigint"), "sizes").collect()]
     assert sum(found) >= 20_000_000 and max(found) < 2 * BATCH_BYTES
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def test_encoder_tables_do_not_stay_in_a_worker_that_makes_signatures():
+    bpe.codec(bpe.read_vocabulary())
+    assert bpe.codec.cache_info().currsize
+    assert not [*near_dedup.sketcher(32, 5)(iter([]))]
+    assert not bpe.codec.cache_info().currsize
+
+
+def test_encoder_remembers_a_bounded_number_of_each_kind():
+    text = " ".join(f"unheard{n}of_word{n * 7919}" for n in range(500))
+    codec = bpe.Codec(bpe.read_vocabulary(), remembered=20)
+    assert codec.encode(text).tolist() == bpe.Codec(bpe.read_vocabulary()).encode(text).tolist()
+    assert len(codec.words) + len(codec.earlier_words) <= 20 and len(codec.known) + len(codec.earlier) <= 20
+    assert len(codec.compatible) <= 20
